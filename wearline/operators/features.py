@@ -24,41 +24,43 @@ from wearline.operators.curation import CHUNK
 from wearline.schema import CYCLE, ROLLING_WIDTH, UNIT, mean_col, norm_col
 
 
-def _halo(df: DataFrame, channels: list[str], width: int) -> DataFrame:
+def _halo(df: DataFrame, channels: list[str], width: int, keys: list[str]) -> DataFrame:
     """Per ``(unit_id, chunk)`` of units spanning several chunks: the last
     ``width - 1`` readings of the unit before the chunk, as an array of
     structs in cycle order.  Units held in one chunk (ordinary lives) need
     no halo and are filtered out first by a small per-unit aggregate."""
     spanning = (
-        df.select(UNIT, CHUNK).distinct()
-        .groupBy(UNIT)
+        df.select(*keys, CHUNK).distinct()
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_chunks"))
         .where(F.col("_chunks") > 1)
-        .select(UNIT)
+        .select(*keys)
     )
-    order = Window.partitionBy(UNIT, CHUNK).orderBy(CYCLE)
+    order = Window.partitionBy(*keys, CHUNK).orderBy(CYCLE)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = (
-        df.join(spanning, UNIT, "left_semi")
+        df.join(spanning, keys, "left_semi")
         .withColumns({f"_v_{c}": present(c) for c in channels})
         .withColumns({"_rn": F.row_number().over(order), "_cnt": F.count(F.lit(1)).over(whole)})
     )
     tail_rows = step.where(F.col("_cnt") - F.col("_rn") < width - 1)
-    tails = tail_rows.groupBy(UNIT, CHUNK).agg(
+    tails = tail_rows.groupBy(*keys, CHUNK).agg(
         F.sort_array(F.collect_list(F.struct(F.col(CYCLE), *[F.col(f"_v_{c}").alias(c) for c in channels]))).alias(
             "_tail"
         )
     )
-    by_chunk = Window.partitionBy(UNIT).orderBy(CHUNK)
+    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
     elem = tails.schema["_tail"].dataType
     before = F.concat(
         *[F.coalesce(F.lag("_tail", k).over(by_chunk), F.array().cast(elem)) for k in range(width - 1, 0, -1)]
     )
     halo = F.slice(before, F.greatest(F.size(before) - (width - 2), F.lit(1)), width - 1)
-    return tails.select(UNIT, CHUNK, halo.alias("_halo"))
+    return tails.select(*keys, CHUNK, halo.alias("_halo"))
 
 
-def rolling_means(df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH) -> DataFrame:
+def rolling_means(
+    df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH, keys: list[str] | None = None
+) -> DataFrame:
     """Add ``<channel>_rollingmean_<width>`` for each channel.
 
     ``df`` must carry ``unit_id``, ``chunk`` and ``cycle_time``, one row per
@@ -67,7 +69,8 @@ def rolling_means(df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    order = Window.partitionBy(UNIT, CHUNK).orderBy(CYCLE)
+    keys = list(keys or [UNIT])
+    order = Window.partitionBy(*keys, CHUNK).orderBy(CYCLE)
     frame = order.rowsBetween(-(width - 1), 0)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = df.withColumns({f"_v_{c}": present(c) for c in channels})
@@ -80,8 +83,8 @@ def rolling_means(df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH
         means = {mean_col(c, width): F.col(f"_v_{c}") for c in channels}
         return step.withColumns(means).drop(*[c for c in step.columns if c.startswith("_") and c not in df.columns])
 
-    halo = _halo(df, channels, width)
-    joined = step.join(halo, [UNIT, CHUNK], "left")
+    halo = _halo(df, channels, width, keys)
+    joined = step.join(halo, [*keys, CHUNK], "left")
     # The j-th last borrowed reading (j = 1 is the latest) belongs to the
     # frame of the chunk's rows 1 .. width - j.
     borrowed = [F.try_element_at(F.col("_halo"), F.lit(-j)) for j in range(1, width)]
@@ -98,18 +101,21 @@ def rolling_means(df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH
     return joined.withColumns(means).drop(*helpers)
 
 
-def minmax_per_unit(df: DataFrame, columns: list[str], suffix: str = "_norm") -> DataFrame:
+def minmax_per_unit(
+    df: DataFrame, columns: list[str], suffix: str = "_norm", keys: list[str] | None = None
+) -> DataFrame:
     """Add ``<column><suffix> = (x - min) / (max - min)`` over the unit's
     non-NULL values; NULL when max equals min or x is NULL."""
-    per_chunk = df.groupBy(UNIT, CHUNK).agg(
+    keys = list(keys or [UNIT])
+    per_chunk = df.groupBy(*keys, CHUNK).agg(
         *[F.min(c).alias(f"_lo_{c}") for c in columns], *[F.max(c).alias(f"_hi_{c}") for c in columns]
     )
-    per_unit = per_chunk.groupBy(UNIT).agg(
+    per_unit = per_chunk.groupBy(*keys).agg(
         *[F.min(f"_lo_{c}").alias(f"_lo_{c}") for c in columns],
         *[F.max(f"_hi_{c}").alias(f"_hi_{c}") for c in columns],
     )
-    bounds = per_chunk.select(UNIT, CHUNK).join(per_unit, UNIT)
-    joined = df.join(bounds, [UNIT, CHUNK], "left")
+    bounds = per_chunk.select(*keys, CHUNK).join(per_unit, keys)
+    joined = df.join(bounds, [*keys, CHUNK], "left")
     scaled = {
         f"{c}{suffix}": F.try_divide(
             F.col(c) - F.col(f"_lo_{c}"),
@@ -120,10 +126,12 @@ def minmax_per_unit(df: DataFrame, columns: list[str], suffix: str = "_norm") ->
     return joined.withColumns(scaled).drop(*[f"_lo_{c}" for c in columns], *[f"_hi_{c}" for c in columns])
 
 
-def smooth_and_scale(df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH) -> DataFrame:
+def smooth_and_scale(
+    df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH, keys: list[str] | None = None
+) -> DataFrame:
     """Rolling means of the channels, then their per-unit min-max scaling."""
-    rolled = rolling_means(df, channels, width)
-    return minmax_per_unit(rolled, [mean_col(c, width) for c in channels])
+    rolled = rolling_means(df, channels, width, keys)
+    return minmax_per_unit(rolled, [mean_col(c, width) for c in channels], keys=keys)
 
 
 def wide_feature_columns(channels: list[str], width: int = ROLLING_WIDTH) -> list[str]:
