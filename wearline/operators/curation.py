@@ -81,3 +81,31 @@ def registered_units(fleet_units: DataFrame) -> DataFrame:
         fleet_code("fleet_code").alias("fleet"),
         split_name("split").alias("split"),
     )
+
+
+def merge_readings(current: DataFrame | None, ledger: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge delivered readings into the curated table.
+
+    ``current`` holds one row per (unit_id, cycle_time) with
+    ``n_deliveries``; ``ledger`` the distinct (unit_id, cycle_time,
+    reading_id) seen so far.  Rows without a cycle are set aside.  The
+    result depends only on the set of deliveries seen, so replaying a batch,
+    reordering batches or splitting them differently gives the same table.
+    """
+    fresh = batch.where(F.col(CYCLE).isNotNull())
+    keys = fresh.select(UNIT, CYCLE, "reading_id")
+    all_keys = keys if ledger is None else ledger.unionByName(keys)
+    new_ledger = all_keys.distinct()
+    candidates = fresh if current is None else current.drop("n_deliveries").unionByName(fresh)
+    winners = current_readings(candidates, keep_chunk=False)
+    counts = new_ledger.groupBy(UNIT, CYCLE).agg(F.count(F.lit(1)).alias("n_deliveries"))
+    return winners.join(counts, [UNIT, CYCLE]), new_ledger
+
+
+def merge_truth(current: DataFrame | None, ledger: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge truth reports into one current value per unit; ``ledger`` keeps
+    the distinct (unit_id, reported_at, rul) reports with a value."""
+    reports = batch.where(F.col("rul").isNotNull()).select(UNIT, "reported_at", "rul")
+    everything = reports if ledger is None else ledger.unionByName(reports)
+    new_ledger = everything.distinct()
+    return current_truth(new_ledger).select(UNIT, "rul", "reported_at", "n_reports"), new_ledger

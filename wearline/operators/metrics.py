@@ -157,6 +157,9 @@ def running_means(per_unit: DataFrame, group_cols: list[str], order_col: str, me
 
 def medians(per_unit: DataFrame, group_cols: list[str], metrics: list[str], count_name: str = "n_units") -> DataFrame:
     """Exact median of each metric per group, with the group's row count."""
+    if not group_cols:
+        keyed = per_unit.withColumn("_all", F.lit(0))
+        return medians(keyed, ["_all"], metrics, count_name).drop("_all")
     entries = F.array(*[F.struct(F.lit(m).alias("_metric"), F.col(m).cast("double").alias("_value")) for m in metrics])
     long = per_unit.select(*group_cols, F.inline(entries))
     med = exact_median(long, "_value", group_cols + ["_metric"])

@@ -1,0 +1,53 @@
+"""A table kept as numbered Parquet snapshots, committed by an append-only log.
+
+Each merge writes the complete next snapshot of every part (for example
+the current rows and a ledger of seen deliveries) and then appends one
+row to the commit log.  Readers take the greatest committed version, so a
+merge that dies half-way leaves the previous version current, and its
+partial files are ignored.  Only Spark reads and writes are used, so the
+table lives on any storage the cluster can reach.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, parts: tuple[str, ...] = ("data",)):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.parts = parts
+
+    def _commits(self) -> str:
+        return f"{self.path}/_commits"
+
+    def version(self) -> int | None:
+        """The greatest committed version, None for a new table."""
+        try:
+            row = self.spark.read.parquet(self._commits()).agg(F.max("version").alias("v")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def part_path(self, part: str, version: int) -> str:
+        return f"{self.path}/{part}/v={version:08d}"
+
+    def read(self, part: str = "data") -> DataFrame | None:
+        """The committed snapshot of one part, None for a new table."""
+        v = self.version()
+        if v is None:
+            return None
+        return self.spark.read.parquet(self.part_path(part, v))
+
+    def commit(self, frames: dict[str, DataFrame]) -> int:
+        """Write every part as the next version, then record the commit."""
+        current = self.version()
+        nxt = 0 if current is None else current + 1
+        for part in self.parts:
+            frames[part].write.mode("overwrite").parquet(self.part_path(part, nxt))
+        log = self.spark.range(1).select(F.lit(nxt).alias("version"), F.current_timestamp().alias("committed_at"))
+        log.write.mode("append").parquet(self._commits())
+        return nxt
