@@ -639,3 +639,20 @@ SELECT CAST(bucket AS INTEGER) AS bucket, label, n_readings,
        sum(n_readings) OVER (ORDER BY bucket) / sum(n_readings) OVER () AS cum_share
 FROM j
 """
+
+
+CORRELATION_MATRIX_SQL = f"""
+WITH f AS ({_feature_wide_sql()}),
+vars AS (
+  SELECT DISTINCT split, unit_id, cycle_time, 'rul' AS variable, CAST(rul AS DOUBLE) AS x FROM f
+  UNION ALL SELECT split, unit_id, cycle_time, channel, {clean('value')} FROM f
+  UNION ALL SELECT split, unit_id, cycle_time, channel || '_rollingmean_4', mean4 FROM f
+  UNION ALL SELECT split, unit_id, cycle_time, channel || '_rollingmean_4_norm', norm FROM f),
+pairs AS (SELECT a.split, a.variable AS var_a, b.variable AS var_b, a.x AS xa, b.x AS xb
+          FROM vars a JOIN vars b ON a.split = b.split AND a.unit_id = b.unit_id AND a.cycle_time = b.cycle_time)
+SELECT split, var_a, var_b,
+       CASE WHEN count(*) FILTER (WHERE xa IS NOT NULL AND xb IS NOT NULL) >= 2
+            THEN covar_samp(xa, xb) / nullif(stddev_samp(CASE WHEN xb IS NOT NULL THEN xa END)
+                                             * stddev_samp(CASE WHEN xa IS NOT NULL THEN xb END), 0) END AS corr
+FROM pairs GROUP BY split, var_a, var_b
+"""

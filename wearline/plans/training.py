@@ -308,3 +308,44 @@ def compare_alarm_models(spark: SparkSession, root: str, folds: dict | None = No
 def load_model(path: str) -> PipelineModel:
     """A saved pipeline (assembler and model) for scoring."""
     return PipelineModel.load(path)
+
+
+def _linear_sql_parts() -> str:
+    from wearline.plans.sql_parts import FEATURES_LONG
+
+    x1, x2 = REGRESSION_CHANNELS
+    return f"""
+WITH f AS ({FEATURES_LONG}),
+w AS (SELECT unit_id, split, cycle_time, any_value(rul) AS rul,
+             max(norm) FILTER (WHERE channel = '{x1}') AS x1, max(norm) FILTER (WHERE channel = '{x2}') AS x2
+      FROM f GROUP BY unit_id, split, cycle_time),
+tr AS (SELECT * FROM w WHERE split = 'train' AND x1 IS NOT NULL AND x2 IS NOT NULL),
+m AS (SELECT count(*) AS n, var_samp(x1) AS a, var_samp(x2) AS b, covar_samp(x1, x2) AS c,
+             covar_samp(x1, rul) AS p, covar_samp(x2, rul) AS q, avg(x1) AS m1, avg(x2) AS m2, avg(rul) AS my FROM tr),
+co AS (SELECT n, (p * b - q * c) / (a * b - c * c) AS w1, (q * a - p * c) / (a * b - c * c) AS w2, m1, m2, my FROM m),
+model AS (SELECT n, w1, w2, my - w1 * m1 - w2 * m2 AS b0 FROM co),
+te AS (SELECT w.unit_id, w.cycle_time, w.rul, model.b0 + model.w1 * w.x1 + model.w2 * w.x2 AS prediction
+       FROM w, model WHERE w.split = 'test' AND w.x1 IS NOT NULL AND w.x2 IS NOT NULL)
+"""
+
+
+FIT_LINEAR_RUL_SQL = _linear_sql_parts() + f"""
+SELECT 'intercept' AS term, b0 AS coefficient, n AS n_rows FROM model
+UNION ALL SELECT '{REG_FEATURES[0]}', w1, n FROM model
+UNION ALL SELECT '{REG_FEATURES[1]}', w2, n FROM model
+"""
+
+PREDICT_RUL_SQL = _linear_sql_parts() + "SELECT unit_id, cycle_time, rul, prediction FROM te"
+
+PREDICT_RUL_LAST_CYCLE_SQL = _linear_sql_parts() + """
+, last_ AS (SELECT unit_id, max(cycle_time) AS last_cycle, arg_max(prediction, cycle_time) AS predicted_rul,
+                   arg_max(rul, cycle_time) AS truth_rul FROM te GROUP BY unit_id)
+SELECT unit_id, last_cycle, predicted_rul, truth_rul, predicted_rul - truth_rul AS error FROM last_
+"""
+
+SWEEP_LINEAR_RUL_SQL = _linear_sql_parts() + """
+, e AS (SELECT avg((rul - prediction) * (rul - prediction)) AS mse, var_pop(rul) AS v FROM te WHERE rul IS NOT NULL)
+SELECT 0.0::DOUBLE AS reg_param, 0.0::DOUBLE AS elastic_net_param, b0 AS intercept, w1 AS w_sensor12, w2 AS w_sensor7,
+       sqrt(e.mse) AS rmse, 1 - e.mse / nullif(e.v, 0) AS r2
+FROM model, e
+"""
