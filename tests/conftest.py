@@ -13,7 +13,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="wearline-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app="wearline-tests", driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

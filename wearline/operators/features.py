@@ -29,17 +29,18 @@ def _halo(df: DataFrame, channels: list[str], width: int, keys: list[str]) -> Da
     ``width - 1`` readings of the unit before the chunk, as an array of
     structs in cycle order.  Units held in one chunk (ordinary lives) need
     no halo and are filtered out first by a small per-unit aggregate."""
+    chunks = df.select(*keys, CHUNK).distinct()
     spanning = (
-        df.select(*keys, CHUNK).distinct()
-        .groupBy(*keys)
+        chunks.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_chunks"))
         .where(F.col("_chunks") > 1)
         .select(*keys)
+        .join(chunks, keys)
     )
     order = Window.partitionBy(*keys, CHUNK).orderBy(CYCLE)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = (
-        df.join(spanning, keys, "left_semi")
+        df.join(spanning, [*keys, CHUNK], "left_semi")
         .withColumns({f"_v_{c}": present(c) for c in channels})
         .withColumns({"_rn": F.row_number().over(order), "_cnt": F.count(F.lit(1)).over(whole)})
     )

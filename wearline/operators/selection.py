@@ -56,9 +56,12 @@ def channels_to_keep(
     one schema.  This is the one eager step of the feature chain: it
     collects at most ``len(channels) * groups`` numbers.
     """
-    variances = channel_variances(df, channels, group).cache()
-    flat = {r["channel"] for r in low_variance(variances, threshold).select("channel").distinct().collect()}
-    report = low_variance(variances, threshold).select(group, "channel", "variance")
+    rows = low_variance(channel_variances(df, channels, group), threshold).select(group, "channel", "variance").collect()
+    flat = {r["channel"] for r in rows}
+    schema = T.StructType(
+        [df.schema[group], T.StructField("channel", T.StringType()), T.StructField("variance", T.DoubleType())]
+    )
+    report = df.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
     return [c for c in channels if c not in flat], report
 
 
