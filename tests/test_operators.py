@@ -263,3 +263,52 @@ def test_two_subsets_keep_their_own_units_and_truth(spark):
     assert test[("A_b1", 3)] == 7 and test[("A_b1", 1)] == 9
     assert test[("B_b1", 4)] == 11 and test[("B_b1", 1)] == 14
     assert kept
+
+
+@pytest.mark.parametrize("chunk_cycles", [4, 65536])
+def test_chunked_minmax_matches_brute_force(spark, chunk_cycles):
+    """Per-unit scaling is the same whether a history is one chunk or many."""
+    rnd = random.Random(11)
+    rows = [(u, c, rnd.choice([None, float(rnd.randint(0, 30))])) for u in (1, 2) for c in range(1, 40)]
+    rows += [(3, c, 5.0) for c in range(1, 10)]
+    df = clustered_by_chunk(spark.createDataFrame(rows, "unit_id long, cycle_time int, x double"), chunk_cycles)
+    got = {(r["unit_id"], r["cycle_time"]): r["x_norm"] for r in minmax_per_unit(df, ["x"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["unit_id", "cycle_time", "x"])
+    lo = pdf.groupby("unit_id")["x"].transform("min")
+    hi = pdf.groupby("unit_id")["x"].transform("max")
+    for (u, c, x), l, h in zip(rows, lo, hi):
+        expected = None if x is None or h == l else (x - l) / (h - l)
+        assert got[(u, c)] == (pytest.approx(expected) if expected is not None else None)
+
+
+def test_truth_value_order_is_an_option(spark):
+    from wearline.plans.logs import truth_values
+
+    lines = [("RUL_A_b1.txt", 1, "40"), ("RUL_A_b1.txt", 2, "5"), ("RUL_A_b1.txt", 3, "29")]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    by_value = {r["engine"]: r["rul"] for r in truth_values(df, order="value").collect()}
+    assert by_value == {1: 5, 2: 29, 3: 40}
+
+
+def test_cast_columns_through_double(spark):
+    from wearline.functions.columns import cast_columns
+
+    df = spark.createDataFrame([("1.5", "2.25"), ("x", "7")], "a string, b string")
+    got = cast_columns(df, ["a"], ["b"]).collect()
+    assert [(r["a"], r["b"]) for r in got] == [(1, 2.25), (None, 7.0)]
+
+
+def test_drop_low_variance_on_one_table(spark):
+    from wearline.operators.selection import drop_low_variance
+
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0)], "v double, flat double")
+    out, dropped = drop_low_variance(df, ["v", "flat"], 0.05)
+    assert dropped == ["flat"] and out.columns == ["v"]
+
+
+def test_row_folds_cover_all_folds(spark):
+    from wearline.operators.models import row_folds
+
+    df = spark.range(0, 500).select((F.col("id") % 5).alias("unit_id"), F.col("id").alias("cycle_time"))
+    folds = {r["fold"] for r in row_folds(df, 4).select("fold").distinct().collect()}
+    assert folds == {0, 1, 2, 3}

@@ -6,7 +6,7 @@ code generation and behave the same with ANSI mode on or off.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction.
@@ -72,3 +72,12 @@ def pearson(a: Column, b: Column) -> Column:
     b_a = F.when(both, b)
     den = F.stddev_samp(a_b) * F.stddev_samp(b_a)
     return F.when(F.count(F.when(both, F.lit(1))) >= 2, safe_ratio(F.covar_samp(a, b), den))
+
+
+def cast_columns(df: DataFrame, int_cols=(), double_cols=()) -> DataFrame:
+    """Cast one list of columns to int and another to double in one
+    projection.  Values that do not parse become NULL; text goes through
+    double first, so '1.5' and 1.5 both give 1 as an int."""
+    casts = {c: F.col(c).try_cast("double").try_cast("int") for c in int_cols}
+    casts |= {c: F.col(c).try_cast("double") for c in double_cols}
+    return df.withColumns(casts)

@@ -29,14 +29,7 @@ def _halo(df: DataFrame, channels: list[str], width: int, keys: list[str]) -> Da
     ``width - 1`` readings of the unit before the chunk, as an array of
     structs in cycle order.  Units held in one chunk (ordinary lives) need
     no halo and are filtered out first by a small per-unit aggregate."""
-    chunks = df.select(*keys, CHUNK).distinct()
-    spanning = (
-        chunks.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_chunks"))
-        .where(F.col("_chunks") > 1)
-        .select(*keys)
-        .join(chunks, keys)
-    )
+    spanning = spanning_chunks(df, keys)
     order = Window.partitionBy(*keys, CHUNK).orderBy(CYCLE)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = (
@@ -102,29 +95,44 @@ def rolling_means(
     return joined.withColumns(means).drop(*helpers)
 
 
+def spanning_chunks(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``(keys, chunk)`` of the units whose history spans several chunks."""
+    chunks = df.select(*keys, CHUNK).distinct()
+    spanning = chunks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_chunks")).where(F.col("_chunks") > 1)
+    return spanning.select(*keys).join(chunks, keys)
+
+
 def minmax_per_unit(
     df: DataFrame, columns: list[str], suffix: str = "_norm", keys: list[str] | None = None
 ) -> DataFrame:
     """Add ``<column><suffix> = (x - min) / (max - min)`` over the unit's
-    non-NULL values; NULL when max equals min or x is NULL."""
+    non-NULL values; NULL when max equals min or x is NULL.
+
+    Minimum and maximum per ``(unit, chunk)`` come from a window over the
+    rows' own clustering, in the same pass; only units spanning several
+    chunks combine their chunks through a small aggregate.
+    """
     keys = list(keys or [UNIT])
-    per_chunk = df.groupBy(*keys, CHUNK).agg(
-        *[F.min(c).alias(f"_lo_{c}") for c in columns], *[F.max(c).alias(f"_hi_{c}") for c in columns]
+    whole = Window.partitionBy(*keys, CHUNK)
+    local = df.withColumns(
+        {f"_lo_{c}": F.min(c).over(whole) for c in columns} | {f"_hi_{c}": F.max(c).over(whole) for c in columns}
     )
-    per_unit = per_chunk.groupBy(*keys).agg(
-        *[F.min(f"_lo_{c}").alias(f"_lo_{c}") for c in columns],
-        *[F.max(f"_hi_{c}").alias(f"_hi_{c}") for c in columns],
+    spanning = spanning_chunks(df, keys)
+    across = (
+        local.join(spanning, [*keys, CHUNK], "left_semi")
+        .groupBy(*keys)
+        .agg(*[F.min(f"_lo_{c}").alias(f"_ulo_{c}") for c in columns],
+             *[F.max(f"_hi_{c}").alias(f"_uhi_{c}") for c in columns])
     )
-    bounds = per_chunk.select(*keys, CHUNK).join(per_unit, keys)
-    joined = df.join(bounds, [*keys, CHUNK], "left")
-    scaled = {
-        f"{c}{suffix}": F.try_divide(
-            F.col(c) - F.col(f"_lo_{c}"),
-            F.when(F.col(f"_hi_{c}") != F.col(f"_lo_{c}"), F.col(f"_hi_{c}") - F.col(f"_lo_{c}")),
-        )
-        for c in columns
-    }
-    return joined.withColumns(scaled).drop(*[f"_lo_{c}" for c in columns], *[f"_hi_{c}" for c in columns])
+    bounds = spanning.join(across, keys)
+    joined = local.join(bounds, [*keys, CHUNK], "left")
+    scaled = {}
+    for c in columns:
+        lo = F.coalesce(F.col(f"_ulo_{c}"), F.col(f"_lo_{c}"))
+        hi = F.coalesce(F.col(f"_uhi_{c}"), F.col(f"_hi_{c}"))
+        scaled[f"{c}{suffix}"] = F.try_divide(F.col(c) - lo, F.when(hi != lo, hi - lo))
+    helpers = [h for c in columns for h in (f"_lo_{c}", f"_hi_{c}", f"_ulo_{c}", f"_uhi_{c}")]
+    return joined.withColumns(scaled).drop(*helpers)
 
 
 def smooth_and_scale(

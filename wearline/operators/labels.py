@@ -65,8 +65,11 @@ def label_readings(
         )
     )
     chunk_info = chunks.select(UNIT, CHUNK).join(unit_info, UNIT)
+    # The readings stay the streamed side of the join, so their clustering
+    # by (unit, chunk) survives whichever side the planner would broadcast.
     return (
-        current.join(chunk_info, [UNIT, CHUNK])
+        current.join(chunk_info, [UNIT, CHUNK], "left")
+        .where(F.col("split").isNotNull())
         .withColumn("rul", (F.col("_life") - F.col(CYCLE)).cast("int"))
         .withColumn("classification", alarm_zone("rul", window))
         .drop("_life")

@@ -109,6 +109,13 @@ def auc_evaluator(label: str = "label") -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label, metricName="areaUnderROC")
 
 
+def row_folds(df: DataFrame, k: int, seed: int = SEED, keys: tuple[str, ...] = (UNIT, "cycle_time")) -> DataFrame:
+    """Rows dealt into ``k`` folds by a seeded hash of their key, so readings
+    of one unit can land on both sides of a split (leaky for overlapping
+    rolling windows; kept for comparison with unit-wise folds)."""
+    return df.withColumn(FOLD, F.pmod(F.xxhash64(*[F.col(c) for c in keys], F.lit(seed)), F.lit(k)).cast("int"))
+
+
 def unit_folds(df: DataFrame, k: int, seed: int = SEED, unit: str = UNIT) -> DataFrame:
     """``(unit, fold)``: units in a seeded hash order, dealt round-robin into
     ``k`` folds, so folds differ in size by at most one unit and none is
@@ -139,11 +146,12 @@ def cross_validate(
     label: str = "label",
     seed: int = SEED,
     parallelism: int = 2,
+    fold_by: str = "unit",
 ) -> TuningResult:
-    """Mean k-fold AUC of each grid point, folds drawn by unit, and the
-    best point refitted on all rows."""
-    folds = unit_folds(rows, k, seed)
-    data = assembler(columns).transform(rows.join(folds, UNIT)).select(FEATURES, F.col(label).cast("double").alias(label), FOLD)
+    """Mean k-fold AUC of each grid point, folds drawn by unit (or by row
+    with ``fold_by="row"``), and the best point refitted on all rows."""
+    folded = rows.join(unit_folds(rows, k, seed), UNIT) if fold_by == "unit" else row_folds(rows, k, seed)
+    data = assembler(columns).transform(folded).select(FEATURES, F.col(label).cast("double").alias(label), FOLD)
     data = data.persist()
     maps = [{estimator.getParam(name): value for name, value in point.items()} for point in grid]
     cv = CrossValidator(

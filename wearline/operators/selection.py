@@ -65,6 +65,17 @@ def channels_to_keep(
     return [c for c in channels if c not in flat], report
 
 
+def drop_low_variance(
+    df: DataFrame, channels: list[str], threshold: float = VARIANCE_THRESHOLD
+) -> tuple[DataFrame, list[str]]:
+    """Drop the channels that are flat in this table alone (the single-table
+    form of the pruning); returns the table and the dropped names."""
+    keyed = df.withColumn("_all", F.lit("all"))
+    kept, _ = channels_to_keep(keyed, channels, threshold, group="_all")
+    dropped = [c for c in channels if c not in kept]
+    return df.drop(*dropped), dropped
+
+
 def target_correlations(df: DataFrame, target: str, variables: list[str], group: str = "split") -> DataFrame:
     """``(group, variable, corr, rank)``: Pearson correlation of each variable
     with the target over rows where both are present; ``rank`` orders
@@ -116,20 +127,25 @@ def _gram_partials(group: str, variables: list[str], shifts: dict):
     return run
 
 
-def correlation_matrix(df: DataFrame, variables: list[str], group: str = "split") -> DataFrame:
+def correlation_matrix(
+    df: DataFrame, variables: list[str], group: str = "split", shifts: dict | None = None
+) -> DataFrame:
     """``(group, var_a, var_b, corr)`` for every ordered pair, diagonal
     included, each over the rows where both are present.
 
     Executors reduce their rows to one Gram matrix per group (size grows
     with the number of variables, not rows); Spark sums them; the driver
-    turns the bounded sums into coefficients.
+    turns the bounded sums into coefficients.  Each variable is shifted by
+    ``shifts[(group, variable)]`` (default: its mean) before squaring, which
+    keeps the sums well conditioned; any shift gives the same coefficients.
     """
     spark: SparkSession = df.sparkSession
     k = len(variables)
     cols = [F.col(group)] + [present(F.col(v).cast("double")).alias(v) for v in variables]
     data = df.select(*cols)
-    means = data.groupBy(group).agg(*[F.avg(v).alias(v) for v in variables]).collect()
-    shifts = {(r[group], v): r[v] for r in means for v in variables}
+    if shifts is None:
+        means = data.groupBy(group).agg(*[F.avg(v).alias(v) for v in variables]).collect()
+        shifts = {(r[group], v): r[v] for r in means for v in variables}
     schema = T.StructType([df.schema[group], T.StructField("gram", T.ArrayType(T.DoubleType()))])
     partials = data.mapInPandas(_gram_partials(group, variables, shifts), schema)
     totals = (

@@ -43,6 +43,7 @@ class FeatureRows:
     kept: list[str]
     dropped: DataFrame
     width: int
+    labelled: DataFrame | None = None
 
     @property
     def feature_columns(self) -> list[str]:
@@ -70,7 +71,7 @@ def feature_rows(
     kept, dropped = channels_to_keep(labelled, CHANNELS, threshold)
     base = labelled.select(*LABEL_KEYS, CHUNK, *CHANNELS)
     wide = smooth_and_scale(base, kept, width)
-    return FeatureRows(wide=wide, kept=kept, dropped=dropped, width=width)
+    return FeatureRows(wide=wide, kept=kept, dropped=dropped, width=width, labelled=labelled)
 
 
 def write_feature_table(features: FeatureRows, path: str, fmt: str = "parquet") -> None:

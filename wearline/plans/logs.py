@@ -194,12 +194,19 @@ WHERE rn_ = 1
 )
 
 
-def truth_values(lines: DataFrame) -> DataFrame:
+def truth_values(lines: DataFrame, order: str = "line") -> DataFrame:
     """``(subset, engine, rul)`` from truth files: non-empty lines in
     line_no order are engines 1, 2, ...; a non-integer line keeps its number
-    but yields no value."""
+    but yields no value.
+
+    ``order="value"`` numbers the lines by ascending value instead, which
+    reproduces files whose engines were sorted by remaining life; line
+    order is the only link a keyless file really has to its engines.
+    """
     c = classify_lines(lines).where((F.col("role") == "truth") & (F.col("line_class") != "empty"))
-    numbered = ordered_positions(c.select("file_name", "subset", "line_no", "line_class", "_text"), ["line_no"], ["file_name"])
+    c = c.withColumn("_value", F.col("_text").try_cast("int"))
+    by = ["line_no"] if order == "line" else ["_value", "line_no"]
+    numbered = ordered_positions(c.select("file_name", "subset", "line_no", "line_class", "_text", "_value"), by, ["file_name"])
     return numbered.where(F.col("line_class") == "good").select(
         "subset", F.col("position").cast("int").alias("engine"), F.col("_text").try_cast("int").alias("rul")
     )
@@ -261,7 +268,7 @@ def log_feature_rows(lines: DataFrame, threshold: float = VARIANCE_THRESHOLD, wi
     )
     chunk_info = chunks.select(*LOG_UNIT, CHUNK).join(info, LOG_UNIT)
     labelled = (
-        rows.join(chunk_info, [*LOG_UNIT, CHUNK])
+        rows.join(chunk_info, [*LOG_UNIT, CHUNK], "left")
         .withColumn("rul", (F.col("_life") - F.col(CYCLE)).cast("int"))
         .withColumn("classification", alarm_zone("rul"))
         .select(*LOG_UNIT, CYCLE, "rul", "classification", CHUNK, *CHANNELS)

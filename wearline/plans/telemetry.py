@@ -362,7 +362,25 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Per split, Pearson correlation of every pair of remaining life and
     raw, smoothed and scaled features, over rows where both are present."""
     features, variables = _correlation_inputs(spark, root)
-    return corr_matrix(features.wide, variables)
+    return corr_matrix(features.wide, variables, shifts=_level_shifts(features))
+
+
+def _level_shifts(features) -> dict:
+    """Per split, the level of each variable taken from the labelled rows:
+    a channel's mean for its raw and smoothed columns, 0.5 for its scaled
+    column.  One small aggregate over the materialised labels."""
+    cols = ["rul"] + features.kept
+    means = features.labelled.groupBy("split").agg(
+        *[F.avg(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(c) for c in cols]
+    ).collect()
+    shifts = {}
+    for r in means:
+        shifts[(r["split"], "rul")] = r["rul"]
+        for c in features.kept:
+            shifts[(r["split"], c)] = r[c]
+            shifts[(r["split"], mean_col(c))] = r[c]
+            shifts[(r["split"], norm_col(c))] = 0.5
+    return shifts
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:

@@ -16,12 +16,23 @@ from pyspark.sql import functions as F
 from wearline.operators import metrics as M
 from wearline.operators import models as ML
 from wearline.plans.feature_chain import FeatureRows, feature_rows
-from wearline.schema import CLASSIFICATION_CHANNELS, CYCLE, REGRESSION_CHANNELS, UNIT, norm_col
+from wearline.schema import CLASSIFICATION_CHANNELS, CYCLE, REGRESSION_CHANNELS, UNIT, mean_col, norm_col
 from wearline.session import scratch_path
 
 REG_FEATURES = [norm_col(c) for c in REGRESSION_CHANNELS]
 CLS_FEATURES = [norm_col(c) for c in CLASSIFICATION_CHANNELS]
 
+
+def feature_set(channels: list[str], stage: str = "norm") -> list[str]:
+    """Model inputs for the channels: the per-unit scaled means (``norm``,
+    the default) or the unscaled rolling means (``mean``), which do not
+    look ahead in a unit's history."""
+    if stage == "norm":
+        return [norm_col(c) for c in channels]
+    if stage == "mean":
+        return [mean_col(c) for c in channels]
+    raise ValueError(f"unknown feature stage {stage!r}")
+
 # Grids of the tuned models.
 LINEAR_GRID = [{"regParam": 0.0, "elasticNetParam": 0.0}]
 TREE_RUL_GRID = [{"maxDepth": d, "maxBins": b} for d in (5, 10) for b in (4, 8)]
@@ -49,15 +60,17 @@ def _rows(features: FeatureRows, split: str, columns: list[str], label: str | No
 
 # ------------------------------------------------------------ regression
 
-def fit_linear_model(features: FeatureRows, reg_param: float = 0.0, elastic_net: float = 0.0):
+def fit_linear_model(features: FeatureRows, reg_param: float = 0.0, elastic_net: float = 0.0,
+                     columns: list[str] | None = None):
     """The linear remaining-life model fitted on train rows, or None when
     its features were pruned or it is not identified."""
-    if not _has(features, REG_FEATURES):
+    columns = columns or REG_FEATURES
+    if not _has(features, columns):
         return None, None
-    train = _rows(features, "train", REG_FEATURES)
-    if reg_param == 0.0 and not ML.linear_is_identified(train, REG_FEATURES):
+    train = _rows(features, "train", columns)
+    if reg_param == 0.0 and not ML.linear_is_identified(train, columns):
         return None, train
-    return ML.linear_pipeline(REG_FEATURES, "rul", reg_param, elastic_net).fit(train), train
+    return ML.linear_pipeline(columns, "rul", reg_param, elastic_net).fit(train), train
 
 
 def fit_linear_rul(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -180,17 +193,19 @@ def sweep_tree_rul(spark: SparkSession, root: str, grid: list[dict] | None = Non
     return out
 
 
-def compare_rul_models(spark: SparkSession, root: str) -> DataFrame:
+def compare_rul_models(spark: SparkSession, root: str, stage: str = "norm") -> DataFrame:
     """Linear and tree regressors trained on train units: per-unit, median
-    and mean test metrics side by side."""
+    and mean test metrics side by side.  ``stage="mean"`` uses the unscaled
+    rolling means instead of the per-unit scaled ones."""
     features = feature_rows(spark, root)
-    if not _has(features, REG_FEATURES):
+    columns = feature_set(REGRESSION_CHANNELS, stage)
+    if not _has(features, columns):
         schema = "model string, scope string, unit_id long, n_rows long, mse double, rmse double, mae double, r2 double"
         return spark.createDataFrame([], schema)
-    train = _rows(features, "train", REG_FEATURES)
-    test = _rows(features, "test", REG_FEATURES)
-    linear, _ = fit_linear_model(features)
-    tree = ML.tree_regressor_pipeline(REG_FEATURES).fit(train)
+    train = _rows(features, "train", columns)
+    test = _rows(features, "test", columns)
+    linear, _ = fit_linear_model(features, columns=columns)
+    tree = ML.tree_regressor_pipeline(columns).fit(train)
     parts = [_per_unit_report(tree.transform(test), [("model", "tree")])]
     if linear is not None:
         parts.insert(0, _per_unit_report(linear.transform(test), [("model", "linear")]))
@@ -209,13 +224,15 @@ _ESTIMATORS = {
 }
 
 
-def tune_alarm_model(features: FeatureRows, kind: str, folds: int | None = None) -> ML.TuningResult | None:
+def tune_alarm_model(features: FeatureRows, kind: str, folds: int | None = None,
+                     columns: list[str] | None = None, fold_by: str = "unit") -> ML.TuningResult | None:
     """Cross-validate one classifier over its grid on train rows, folds by unit."""
-    if not _has(features, CLS_FEATURES):
+    columns = columns or CLS_FEATURES
+    if not _has(features, columns):
         return None
     make, grid = _ESTIMATORS[kind]
-    train = _rows(features, "train", CLS_FEATURES).withColumn("label", F.col("classification").cast("double"))
-    return ML.cross_validate(train, CLS_FEATURES, make(), grid, folds or ALARM_FOLDS[kind])
+    train = _rows(features, "train", columns).withColumn("label", F.col("classification").cast("double"))
+    return ML.cross_validate(train, columns, make(), grid, folds or ALARM_FOLDS[kind], fold_by=fold_by)
 
 
 def _tuning_report(spark: SparkSession, kind: str, result: ML.TuningResult | None) -> DataFrame:
@@ -282,19 +299,21 @@ def _alarm_report(scored: DataFrame, kind: str) -> DataFrame:
     return unit_rows.unionByName(fleet_rows)
 
 
-def compare_alarm_models(spark: SparkSession, root: str, folds: dict | None = None) -> DataFrame:
+def compare_alarm_models(spark: SparkSession, root: str, folds: dict | None = None, stage: str = "norm") -> DataFrame:
     """Logistic, tree and forest classifiers tuned by unit-fold AUC: per-unit
     accuracy and macro metrics on test units (rounded) and their fleet means,
-    with each model's cross-validated AUC."""
+    with each model's cross-validated AUC.  ``stage="mean"`` uses the
+    unscaled rolling means."""
     features = feature_rows(spark, root)
+    columns = feature_set(CLASSIFICATION_CHANNELS, stage)
     schema = ("model string, scope string, unit_id long, accuracy double, precision double, recall double, "
               "f1 double, cv_auc double, params string")
-    if not _has(features, CLS_FEATURES):
+    if not _has(features, columns):
         return spark.createDataFrame([], schema)
-    test = _rows(features, "test", CLS_FEATURES, label=None)
+    test = _rows(features, "test", columns, label=None)
     out = None
     for kind in ("logistic", "tree", "forest"):
-        result = tune_alarm_model(features, kind, (folds or {}).get(kind))
+        result = tune_alarm_model(features, kind, (folds or {}).get(kind), columns)
         scored = ML.alarm_probability(result.model.transform(test))
         best = result.grid[result.best_index]
         report = _alarm_report(scored, kind).withColumns(

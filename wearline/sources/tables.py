@@ -33,3 +33,11 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_feature_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read an exported feature table written as CSV with a header; the
+    schema is inferred unless given (giving it avoids a second pass)."""
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
