@@ -1,4 +1,4 @@
-"""Curated tables: merges match the reference SQL and are idempotent and
+"""Curated tables: merges match the SQL statements and are idempotent and
 independent of how deliveries are batched."""
 
 import pytest

@@ -1,4 +1,4 @@
-"""Landed-log jobs against their reference SQL in DuckDB."""
+"""Landed-log jobs against their SQL statements in DuckDB."""
 
 import pytest
 
@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, request, folder_name, name, job, sql):
+def test_matches_sql_statement(spark, request, folder_name, name, job, sql):
     folder = request.getfixturevalue(folder_name)
     assert_same_rows(job(spark, folder), duck_for(folder).sql(sql))

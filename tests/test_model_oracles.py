@@ -18,5 +18,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, job, sql):
+def test_matches_sql_statement(spark, sf01, name, job, sql):
     assert_same_rows(job(spark, sf01), duck_for(sf01).sql(sql), rel=1e-6, abs_tol=1e-7)

@@ -26,6 +26,16 @@ def chunk_of(cycle: str = CYCLE, chunk_cycles: int = CHUNK_CYCLES):
     return F.floor(F.col(cycle) / F.lit(chunk_cycles)).cast("int")
 
 
+def collapse_copies(readings: DataFrame) -> DataFrame:
+    """One row per ``reading_id``: rows sharing a record id are copies.
+
+    The aggregate combines copies on the map side before anything is
+    shuffled, so even a record delivered a huge number of times never
+    lands in one task as a whole.
+    """
+    return readings.dropDuplicates(["reading_id"])
+
+
 def clustered_by_chunk(readings: DataFrame, chunk_cycles: int = CHUNK_CYCLES) -> DataFrame:
     """Readings with a known cycle, tagged with their chunk and hash-clustered
     by ``(unit_id, chunk)``."""
@@ -45,11 +55,11 @@ def current_readings(
     """One row per ``(unit_id, cycle_time)``: the delivery with the greatest
     ``received_at``, ties broken by the greatest ``reading_id``.
 
-    Rows without a cycle are set aside.  The winning row is returned with
+    Copies of a record are collapsed first; rows without a cycle are set aside.  The winning row is returned with
     all its columns unchanged.  ``n_deliveries`` (optional) counts distinct
     reading ids of the key, so exact re-deliveries count once.
     """
-    clustered = clustered_by_chunk(readings, chunk_cycles)
+    clustered = clustered_by_chunk(collapse_copies(readings), chunk_cycles)
     key = Window.partitionBy(UNIT, CHUNK, CYCLE)
     latest = key.orderBy(F.col("received_at").desc(), F.col("reading_id").desc())
     out = clustered.withColumn("_rank", F.row_number().over(latest))

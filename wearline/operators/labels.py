@@ -74,3 +74,13 @@ def label_readings(
         .withColumn("classification", alarm_zone("rul", window))
         .drop("_life")
     )
+
+
+def attach_unit_info(current: DataFrame, info: DataFrame) -> DataFrame:
+    """Add per-unit columns of ``info`` (one row per unit) to readings
+    clustered by (unit, chunk), through the small per-chunk table, so the
+    readings are neither reshuffled nor joined on a skewed unit key.
+    Readings of units missing from ``info`` are dropped."""
+    marker = "_known"
+    chunk_info = unit_chunks(current).select(UNIT, CHUNK).join(info.withColumn(marker, F.lit(True)), UNIT)
+    return current.join(chunk_info, [UNIT, CHUNK], "left").where(F.col(marker)).drop(marker)

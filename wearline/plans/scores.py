@@ -25,7 +25,9 @@ MODEL = "model_name"
 def latest_scores(model_scores: DataFrame) -> DataFrame:
     """One score per (model, unit, cycle): greatest scored_at, then score_id."""
     key = Window.partitionBy(MODEL, UNIT, CYCLE).orderBy(F.col("scored_at").desc(), F.col("score_id").desc())
-    return model_scores.withColumn("_rank", F.row_number().over(key)).where("_rank = 1").drop("_rank")
+    # Rows sharing a score_id are copies; collapse them map-side first.
+    unique = model_scores.dropDuplicates(["score_id"])
+    return unique.withColumn("_rank", F.row_number().over(key)).where("_rank = 1").drop("_rank")
 
 
 def scored_test_rows(spark: SparkSession, root: str) -> DataFrame:

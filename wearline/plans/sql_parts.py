@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that tests run in DuckDB to check
+"""Shared fragments of the SQL statements that tests run in DuckDB to check
 the Spark jobs.  Each fragment is a CTE body over the delivered tables
 registered as views under their own names."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import fleet_code, split_name
 from wearline.operators.curation import current_readings, current_truth
+from wearline.operators.labels import attach_unit_info
 from wearline.operators.ordering import ordered_positions
 from wearline.operators.profile import describe_columns as describe
 from wearline.operators.profile import equal_width_histogram
@@ -338,7 +339,7 @@ def low_variance_by_fleet(spark: SparkSession, root: str) -> DataFrame:
     0.05 or undefined, with the number of present values."""
     t = Tables(spark, root)
     units = t.fleet_units.select(UNIT, fleet_code("fleet_code").alias("fleet"))
-    cur = _current(spark, root).join(units, UNIT)
+    cur = attach_unit_info(current_readings(t.cycle_readings), units)
     return low_variance(channel_variances(cur, CHANNELS, "fleet")).select("fleet", "channel", "variance", "n_values")
 
 
@@ -554,45 +555,55 @@ FROM fleet_catalog c LEFT JOIN per p ON p.fleet = c.fleet_code
 
 def readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per fleet: repeated rows, corrected keys, missing cycles, missing
-    channel values and late arrivals of the delivered readings."""
+    channel values and late arrivals of the delivered readings.
+
+    Everything is first aggregated per unit (map-side combined), and only
+    the per-unit table meets ``fleet_units``, so a unit with a huge history
+    costs no skewed join.
+    """
     t = Tables(spark, root)
-    units = t.fleet_units.select(UNIT, fleet_code("fleet_code").alias("fleet"))
-    readings = t.cycle_readings.join(units, UNIT, "left")
-    rows = readings.groupBy("fleet").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col(CYCLE).isNull()).alias("n_null_cycle"),
+    readings = t.cycle_readings
+    per_unit_rows = readings.groupBy(UNIT).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(CYCLE).isNull()).alias("n_null_cycle")
     )
     missing_cells = sum(
         (F.when(F.col(c).isNull() | F.isnan(F.col(c)), 1).otherwise(0) for c in CHANNELS), F.lit(0)
     )
     records = readings.dropDuplicates(["reading_id"])
-    per_record = records.groupBy("fleet").agg(
+    per_unit_records = records.groupBy(UNIT).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum(missing_cells).alias("n_missing_cells"),
         F.count_if(F.col("received_at") > F.col("recorded_at") + F.expr("INTERVAL 1 HOUR")).alias("n_late"),
     )
-    corrected = (
+    per_unit_corrected = (
         records.where(F.col(CYCLE).isNotNull())
-        .groupBy("fleet", UNIT, CYCLE)
+        .groupBy(UNIT, CYCLE)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
-        .groupBy("fleet")
+        .groupBy(UNIT)
         .agg(F.count(F.lit(1)).alias("n_corrected_keys"))
     )
-    per_record = per_record.withColumnRenamed("fleet", "_f1")
-    corrected = corrected.withColumnRenamed("fleet", "_f2")
-    return (
-        rows.join(per_record, rows["fleet"].eqNullSafe(per_record["_f1"]), "left")
-        .join(corrected, rows["fleet"].eqNullSafe(corrected["_f2"]), "left")
-        .select(
-            "fleet",
-            "n_rows",
-            (F.col("n_rows") - F.col("n_records")).alias("n_repeat_rows"),
-            F.coalesce(F.col("n_corrected_keys"), F.lit(0)).cast("long").alias("n_corrected_keys"),
-            "n_null_cycle",
-            F.coalesce(F.col("n_missing_cells"), F.lit(0)).cast("long").alias("n_missing_cells"),
-            "n_late",
-        )
+    units = t.fleet_units.select(UNIT, fleet_code("fleet_code").alias("fleet"))
+    per_unit = (
+        per_unit_rows.join(per_unit_records, UNIT, "left")
+        .join(per_unit_corrected, UNIT, "left")
+        .join(units, UNIT, "left")
+    )
+    return per_unit.groupBy("fleet").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.col("n_rows") - F.col("n_records")).alias("n_repeat_rows"),
+        F.coalesce(F.sum("n_corrected_keys"), F.lit(0)).cast("long").alias("n_corrected_keys"),
+        F.sum("n_null_cycle").alias("n_null_cycle"),
+        F.coalesce(F.sum("n_missing_cells"), F.lit(0)).cast("long").alias("n_missing_cells"),
+        F.sum("n_late").alias("n_late"),
+    ).select(
+        "fleet",
+        F.col("n_rows").cast("long"),
+        F.col("n_repeat_rows").cast("long"),
+        "n_corrected_keys",
+        F.col("n_null_cycle").cast("long"),
+        "n_missing_cells",
+        F.col("n_late").cast("long"),
     )
 
 
