@@ -61,3 +61,12 @@ def test_collinear_features_give_no_coefficients(spark):
     df = spark.createDataFrame([(float(i), 2.0 * i, 3.0 * i + 1) for i in range(10)], "a double, b double, y double")
     assert not ML.linear_is_identified(df, ["a", "b"])
     assert ML.linear_is_identified(df.withColumn("b", F.col("b") + F.sin("a")), ["a", "b"])
+
+
+def test_fold_balance_report_covers_every_train_unit(spark, sf01, features):
+    report = TR.fold_balance_report(spark, sf01).collect()
+    rows = TR._rows(features, "train", TR.CLS_FEATURES)
+    assert sorted(r["fold"] for r in report) == [0, 1, 2, 3, 4]
+    assert sum(r["n_units"] for r in report) == rows.select("unit_id").distinct().count()
+    assert sum(r["n_rows"] for r in report) == rows.count()
+    assert max(r["n_units"] for r in report) - min(r["n_units"] for r in report) <= 1

@@ -18,6 +18,7 @@ CASES = [
     ("classification_report_per_unit", S.classification_report_per_unit, S.CLASSIFICATION_REPORT_PER_UNIT_SQL),
     ("classification_fleet_summary", S.classification_fleet_summary, S.CLASSIFICATION_FLEET_SUMMARY_SQL),
     ("model_quality_by_fleet", S.model_quality_by_fleet, S.MODEL_QUALITY_BY_FLEET_SQL),
+    ("rul_error_by_horizon", S.rul_error_by_horizon, S.RUL_ERROR_BY_HORIZON_SQL),
 ]
 
 

@@ -33,7 +33,8 @@ def collapse_copies(readings: DataFrame) -> DataFrame:
     shuffled, so even a record delivered a huge number of times never
     lands in one task as a whole.
     """
-    return readings.dropDuplicates(["reading_id"])
+    others = [c for c in readings.columns if c != "reading_id"]
+    return readings.groupBy("reading_id").agg(*[F.first(c).alias(c) for c in others]).select(*readings.columns)
 
 
 def clustered_by_chunk(readings: DataFrame, chunk_cycles: int = CHUNK_CYCLES) -> DataFrame:

@@ -78,7 +78,7 @@ def rolling_means(
         return step.withColumns(means).drop(*[c for c in step.columns if c.startswith("_") and c not in df.columns])
 
     halo = _halo(df, channels, width, keys)
-    joined = step.join(halo, [*keys, CHUNK], "left")
+    joined = step.join(halo.hint("shuffle_hash"), [*keys, CHUNK], "left")
     # The j-th last borrowed reading (j = 1 is the latest) belongs to the
     # frame of the chunk's rows 1 .. width - j.
     borrowed = [F.try_element_at(F.col("_halo"), F.lit(-j)) for j in range(1, width)]
@@ -125,7 +125,7 @@ def minmax_per_unit(
              *[F.max(f"_hi_{c}").alias(f"_uhi_{c}") for c in columns])
     )
     bounds = spanning.join(across, keys)
-    joined = local.join(bounds, [*keys, CHUNK], "left")
+    joined = local.join(bounds.hint("shuffle_hash"), [*keys, CHUNK], "left")
     scaled = {}
     for c in columns:
         lo = F.coalesce(F.col(f"_ulo_{c}"), F.col(f"_lo_{c}"))

@@ -22,6 +22,13 @@ from wearline.schema import ALARM_WINDOW, CYCLE, UNIT
 SPLITS = ("train", "test")
 
 
+def build_side(small: DataFrame) -> DataFrame:
+    """Mark a per-chunk table as the hashed side of its join with the
+    readings.  The readings then stream through the join, keep their
+    clustering by (unit, chunk), and are never broadcast or re-sorted."""
+    return small.hint("shuffle_hash")
+
+
 def alarm_zone(rul: str = "rul", window: int = ALARM_WINDOW):
     """1 (alarm) when ``rul <= window``, else 0, also for a NULL ``rul``."""
     return F.when(F.col(rul) <= window, 1).otherwise(0)
@@ -65,11 +72,8 @@ def label_readings(
         )
     )
     chunk_info = chunks.select(UNIT, CHUNK).join(unit_info, UNIT)
-    # The readings stay the streamed side of the join, so their clustering
-    # by (unit, chunk) survives whichever side the planner would broadcast.
     return (
-        current.join(chunk_info, [UNIT, CHUNK], "left")
-        .where(F.col("split").isNotNull())
+        current.join(build_side(chunk_info), [UNIT, CHUNK])
         .withColumn("rul", (F.col("_life") - F.col(CYCLE)).cast("int"))
         .withColumn("classification", alarm_zone("rul", window))
         .drop("_life")
@@ -81,6 +85,5 @@ def attach_unit_info(current: DataFrame, info: DataFrame) -> DataFrame:
     clustered by (unit, chunk), through the small per-chunk table, so the
     readings are neither reshuffled nor joined on a skewed unit key.
     Readings of units missing from ``info`` are dropped."""
-    marker = "_known"
-    chunk_info = unit_chunks(current).select(UNIT, CHUNK).join(info.withColumn(marker, F.lit(True)), UNIT)
-    return current.join(chunk_info, [UNIT, CHUNK], "left").where(F.col(marker)).drop(marker)
+    chunk_info = unit_chunks(current).select(UNIT, CHUNK).join(info, UNIT)
+    return current.join(build_side(chunk_info), [UNIT, CHUNK])

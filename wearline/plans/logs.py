@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wearline.operators.curation import CHUNK, chunk_of
 from wearline.operators.features import smooth_and_scale, to_long
-from wearline.operators.labels import alarm_zone
+from wearline.operators.labels import alarm_zone, build_side
 from wearline.operators.ordering import ordered_positions
 from wearline.operators.selection import channels_to_keep
 from wearline.schema import CHANNELS, CYCLE, LOG_FIELDS, ROLLING_WIDTH, VARIANCE_THRESHOLD
@@ -268,7 +268,7 @@ def log_feature_rows(lines: DataFrame, threshold: float = VARIANCE_THRESHOLD, wi
     )
     chunk_info = chunks.select(*LOG_UNIT, CHUNK).join(info, LOG_UNIT)
     labelled = (
-        rows.join(chunk_info, [*LOG_UNIT, CHUNK], "left")
+        rows.join(build_side(chunk_info), [*LOG_UNIT, CHUNK])
         .withColumn("rul", (F.col("_life") - F.col(CYCLE)).cast("int"))
         .withColumn("classification", alarm_zone("rul"))
         .select(*LOG_UNIT, CYCLE, "rul", "classification", CHUNK, *CHANNELS)

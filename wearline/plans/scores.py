@@ -339,3 +339,39 @@ SELECT a.model_name, a.fleet, a.n_rows, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBL
 FROM acc_ a LEFT JOIN auc_ u ON u.model_name = a.model_name AND u.fleet IS NOT DISTINCT FROM a.fleet
 """
 )
+
+
+def rul_error_by_horizon(spark: SparkSession, root: str, width: int = 30) -> DataFrame:
+    """Error of each stored remaining-life model by true remaining life, in
+    buckets of ``width`` cycles (0-29, 30-59, ...): how accuracy changes as
+    failure approaches."""
+    rows = regressor_rows(spark, root)
+    bucket = F.floor(F.col("y") / F.lit(width)).cast("int")
+    err = F.col("p") - F.col("y")
+    out = rows.groupBy(MODEL, bucket.alias("horizon")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("mean_error"),
+    )
+    return out.select(
+        MODEL,
+        "horizon",
+        (F.col("horizon") * width).alias("rul_from"),
+        ((F.col("horizon") + 1) * width - 1).alias("rul_to"),
+        "n_rows",
+        "rmse",
+        "mae",
+        "mean_error",
+    )
+
+
+RUL_ERROR_BY_HORIZON_SQL = (
+    SCORED_SQL
+    + """
+, h AS (SELECT model_name, CAST(floor(y / 30) AS INTEGER) AS horizon, p - y AS e FROM reg)
+SELECT model_name, horizon, horizon * 30 AS rul_from, (horizon + 1) * 30 - 1 AS rul_to, count(*) AS n_rows,
+       sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, avg(e) AS mean_error
+FROM h GROUP BY model_name, horizon
+"""
+)

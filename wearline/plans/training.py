@@ -368,3 +368,21 @@ SELECT 0.0::DOUBLE AS reg_param, 0.0::DOUBLE AS elastic_net_param, b0 AS interce
        sqrt(e.mse) AS rmse, 1 - e.mse / nullif(e.v, 0) AS r2
 FROM model, e
 """
+
+
+def fold_balance_report(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Units, rows and alarm rows per unit-wise cross-validation fold of the
+    train feature rows, to show the folds stay balanced by unit even when one
+    unit holds a large share of the rows."""
+    features = feature_rows(spark, root)
+    rows = _rows(features, "train", CLS_FEATURES) if _has(features, CLS_FEATURES) else None
+    if rows is None:
+        return spark.createDataFrame([], "fold int, n_units long, n_rows long, n_alarm_rows long")
+    per_unit = rows.groupBy(UNIT).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("classification") == 1).alias("_alarm")
+    )
+    folded = per_unit.join(ML.unit_folds(rows, k), UNIT)
+    return folded.groupBy(ML.FOLD).agg(
+        F.count(F.lit(1)).alias("n_units"), F.sum("_rows").cast("long").alias("n_rows"),
+        F.sum("_alarm").cast("long").alias("n_alarm_rows"),
+    )
