@@ -52,15 +52,18 @@ def current_readings(
     chunk_cycles: int = CHUNK_CYCLES,
     with_deliveries: bool = False,
     keep_chunk: bool = True,
+    copies: bool = True,
 ) -> DataFrame:
     """One row per ``(unit_id, cycle_time)``: the delivery with the greatest
     ``received_at``, ties broken by the greatest ``reading_id``.
 
-    Copies of a record are collapsed first; rows without a cycle are set aside.  The winning row is returned with
+    Copies of a record are collapsed first (``copies=False`` skips that
+    shuffle for inputs known to hold each record once); rows without a
+    cycle are set aside.  The winning row is returned with
     all its columns unchanged.  ``n_deliveries`` (optional) counts distinct
     reading ids of the key, so exact re-deliveries count once.
     """
-    clustered = clustered_by_chunk(collapse_copies(readings), chunk_cycles)
+    clustered = clustered_by_chunk(collapse_copies(readings) if copies else readings, chunk_cycles)
     key = Window.partitionBy(UNIT, CHUNK, CYCLE)
     latest = key.orderBy(F.col("received_at").desc(), F.col("reading_id").desc())
     out = clustered.withColumn("_rank", F.row_number().over(latest))

@@ -58,6 +58,12 @@ def _rows(features: FeatureRows, split: str, columns: list[str], label: str | No
     return cache[key]
 
 
+def release(features: FeatureRows) -> None:
+    """Unpersist the training and test frames a job cached."""
+    for frame in features.__dict__.pop("_frames", {}).values():
+        frame.unpersist()
+
+
 # ------------------------------------------------------------ regression
 
 def fit_linear_model(features: FeatureRows, reg_param: float = 0.0, elastic_net: float = 0.0,
@@ -87,6 +93,7 @@ def fit_linear_rul(spark: SparkSession, root: str, model_path: str | None = None
     else:
         model.write().overwrite().save(model_path or scratch_path(spark, "models/linear_rul"))
         rows = [(t, w, n) for t, w in ML.linear_terms(model, REG_FEATURES)]
+    release(features)
     return spark.createDataFrame(rows, schema)
 
 
@@ -114,6 +121,7 @@ def sweep_linear_rul(spark: SparkSession, root: str, grid: list[dict] | None = N
             (float(point["regParam"]), float(point["elasticNetParam"]), terms["intercept"], terms[REG_FEATURES[0]],
              terms[REG_FEATURES[1]], fit["rmse"], fit["r2"])
         )
+    release(features)
     return spark.createDataFrame(out, schema)
 
 
@@ -172,6 +180,7 @@ def fit_tree_rul(spark: SparkSession, root: str, max_depth: int = 5, max_bins: i
     fit = _test_fit(model.transform(_rows(features, "test", REG_FEATURES)))
     imp = tree.featureImportances
     row = (max_depth, max_bins, tree.depth, tree.numNodes, float(imp[0]), float(imp[1]), train.count(), fit["rmse"], fit["r2"])
+    release(features)
     return spark.createDataFrame([row], schema)
 
 
@@ -247,9 +256,11 @@ def _tuning_report(spark: SparkSession, kind: str, result: ML.TuningResult | Non
 
 
 def _fit_alarm(spark: SparkSession, root: str, kind: str, model_path: str | None) -> DataFrame:
-    result = tune_alarm_model(feature_rows(spark, root), kind)
+    features = feature_rows(spark, root)
+    result = tune_alarm_model(features, kind)
     if result is not None:
         result.model.write().overwrite().save(model_path or scratch_path(spark, f"models/alarm_{kind}"))
+    release(features)
     return _tuning_report(spark, kind, result)
 
 
@@ -271,7 +282,10 @@ def fit_forest_alarm(spark: SparkSession, root: str, model_path: str | None = No
 def cross_validate_grid(spark: SparkSession, root: str, kind: str = "tree", folds: int = 5) -> DataFrame:
     """Mean and spread of k-fold AUC per grid point of a classifier, folds
     drawn by unit, the best point marked and refitted on all train rows."""
-    return _tuning_report(spark, kind, tune_alarm_model(feature_rows(spark, root), kind, folds))
+    features = feature_rows(spark, root)
+    report = _tuning_report(spark, kind, tune_alarm_model(features, kind, folds))
+    release(features)
+    return report
 
 
 def predict_alarm(spark: SparkSession, root: str, kind: str = "logistic") -> DataFrame:
