@@ -8,9 +8,11 @@ preceding chunks (a small "halo" table with one short array per chunk), so
 the result is exact while a long history is processed by many tasks.
 
 ``minmax_per_unit`` scales a column to ``[0, 1]`` by the unit's whole
-history.  Minimum and maximum are aggregated per chunk, then per unit, and
-joined back on ``(unit_id, chunk)``.  The scaling looks at the future of
-the unit, so it is not causal; models may use the unscaled means instead.
+history.  Minimum and maximum come from a window over each ``(unit_id,
+chunk)`` in the same pass; units spanning several chunks combine them
+through a small aggregate joined back on ``(unit_id, chunk)``.  The scaling
+looks at the future of the unit, so it is not causal; models may use the
+unscaled means instead.
 """
 
 from __future__ import annotations

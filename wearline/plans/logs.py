@@ -16,7 +16,8 @@ from wearline.operators.features import smooth_and_scale, to_long
 from wearline.operators.labels import alarm_zone, build_side
 from wearline.operators.ordering import ordered_positions
 from wearline.operators.selection import channels_to_keep
-from wearline.schema import CHANNELS, CYCLE, LOG_FIELDS, ROLLING_WIDTH, VARIANCE_THRESHOLD
+from wearline.plans.sql_parts import clean, long_channels
+from wearline.schema import CHANNELS, CYCLE, LOG_FIELDS, ROLLING_WIDTH, VARIANCE_THRESHOLD, mean_col, norm_col
 from wearline.session import checkpoint_clustered
 from wearline.sources.log_files import (
     GOOD_SENSOR_LINE,
@@ -288,8 +289,6 @@ def prepare_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _prepare_features_sql() -> str:
-    from wearline.plans.sql_parts import clean, long_channels
-
     base = CLASSIFIED_SQL.rstrip() + f"""
 , typed AS ({_TYPED_SQL}),
 ing AS (SELECT * EXCLUDE (rn_) FROM (
@@ -341,8 +340,6 @@ def ingest_folder(spark: SparkSession, input_folder: str, output: str) -> None:
 def features_from_folder(spark: SparkSession, input_folder: str, output: str, fmt: str = "csv") -> None:
     """Batch entry point: landed files to wide feature tables of both
     splits with one schema; CSV with a header by default, overwriting."""
-    from wearline.schema import mean_col, norm_col
-
     lines = read_landed_folder(spark, input_folder)
     wide, kept, dropped = log_feature_rows(lines)
     cols = ["subset", "split", "engine", CYCLE] + [x for c in kept for x in (c, mean_col(c), norm_col(c))]

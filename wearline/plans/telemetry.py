@@ -8,7 +8,7 @@ them in DuckDB against the Spark jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import fleet_code, split_name
@@ -20,8 +20,14 @@ from wearline.operators.profile import equal_width_histogram
 from wearline.operators.profile import missing_counts as missing
 from wearline.operators.selection import channel_variances, correlation_matrix as corr_matrix
 from wearline.operators.selection import low_variance, target_correlations as target_corr, top_correlated
-from wearline.plans.feature_chain import LABEL_KEYS, feature_rows, labelled_readings, sensor4_alarm_onset
-from wearline.plans.sql_parts import CURRENT_READINGS, CURRENT_TRUTH, FEATURES_LONG, LABELLED, clean
+from wearline.plans.feature_chain import (
+    LABEL_KEYS,
+    feature_rows,
+    labelled_readings,
+    sensor4_alarm_onset,
+    write_feature_table,
+)
+from wearline.plans.sql_parts import CURRENT_READINGS, CURRENT_TRUTH, FEATURES_LONG, LABELLED, clean, long_channels
 from wearline.schema import CHANNELS, CYCLE, TABLES, UNIT, mean_col, norm_col
 from wearline.session import scratch_path
 from wearline.sources.tables import Tables
@@ -80,8 +86,6 @@ FEATURE_ROWS_SQL = FEATURES_LONG
 def export_feature_table(spark: SparkSession, root: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Write the wide feature table of both splits with one schema and
     return it as read back from storage."""
-    from wearline.plans.feature_chain import write_feature_table
-
     features = feature_rows(spark, root)
     target = path or scratch_path(spark, "feature_table")
     write_feature_table(features, target, fmt)
@@ -139,8 +143,6 @@ WHERE l.unit_id = {unit}
 
 
 def _long_sql(source: str) -> str:
-    from wearline.plans.sql_parts import long_channels
-
     return long_channels(source, "unit_id, cycle_time")
 
 
@@ -326,8 +328,6 @@ WHERE v IS NULL OR v <= 0.05
 
 
 def _long_with(source: str, keys: str) -> str:
-    from wearline.plans.sql_parts import long_channels
-
     return long_channels(f"({source})", keys)
 
 
@@ -447,8 +447,6 @@ def first_units(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     lab = labelled_readings(spark, root)
     candidates = lab.where((F.col("split") == "test") & F.col("rul").isNotNull()).select(UNIT).distinct()
     top = candidates.orderBy(UNIT).limit(n)
-    from pyspark.sql import Window
-
     return top.select(F.row_number().over(Window.orderBy(UNIT)).cast("int").alias("position"), UNIT)
 
 
@@ -638,8 +636,6 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     bucket = F.when(delay < minute, 1).when(delay < hour, 2).when(delay < day, 3).otherwise(4)
     counts = records.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     grid = spark.createDataFrame(_DELAY_BUCKETS, "bucket int, label string")
-    from pyspark.sql import Window
-
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     upto = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     joined = grid.join(counts, "bucket", "left").select(
