@@ -50,12 +50,17 @@ def _has(features: FeatureRows, columns: list[str]) -> bool:
 def _rows(features: FeatureRows, split: str, columns: list[str], label: str | None = "rul") -> DataFrame:
     """Complete rows of one split with the given features, persisted once
     per job: fits, folds and evaluations all reuse them."""
-    key = (split, tuple(columns), label)
     cache = features.__dict__.setdefault("_frames", {})
+    both = ("both", tuple(columns))
+    if both not in cache:
+        # One narrow frame of both splits: the feature windows run once, not
+        # once per split (a split filter cannot pass below per-unit windows).
+        narrow = features.wide.select(UNIT, CYCLE, "split", "rul", "classification", *columns)
+        cache[both] = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    key = (split, tuple(columns), label)
     if key not in cache:
-        wide = features.wide.where(F.col("split") == split)
-        rows = ML.complete_rows(wide, columns, label).select(UNIT, CYCLE, "rul", "classification", *columns)
-        cache[key] = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = ML.complete_rows(cache[both].where(F.col("split") == split), columns, label)
+        cache[key] = rows.select(UNIT, CYCLE, "rul", "classification", *columns).persist(StorageLevel.MEMORY_AND_DISK)
     return cache[key]
 
 
