@@ -224,6 +224,7 @@ def test_positions_are_consecutive_across_partitions(spark):
 
 
 def test_line_endings_and_spacing_parse_the_same(spark):
+    # Made-up sensor lines, some deliberately corrupted, for this test only.
     fields = " ".join(["1", "7"] + [f"{i}.5" for i in range(24)])
     lines = [(f"train_X_b0001.txt", i + 1, t) for i, t in enumerate(
         [fields, fields + " ", fields + "  ", fields + "\r", fields.replace(" ", "  ", 3), fields + " NaN", fields.replace("2.5", "?")]
@@ -236,12 +237,14 @@ def test_line_endings_and_spacing_parse_the_same(spark):
 
 
 def _sensor_line(engine, cycle, base=1.0):
+    """A made-up 26-field sensor line with two trailing spaces, for tests."""
     return " ".join([str(engine), str(cycle)] + [f"{base + i * 0.25:.2f}" for i in range(24)]) + "  "
 
 
 def test_truth_lines_follow_position_not_value(spark):
     from wearline.plans.logs import truth_table
 
+    # Made-up truth lines with a carriage return, padding and a blank line.
     lines = [("RUL_A_b1.txt", 1, "40"), ("RUL_A_b1.txt", 2, "5\r"), ("RUL_A_b1.txt", 3, " 29 "), ("RUL_A_b1.txt", 4, "")]
     lines += [("test_A_b1.txt", i, _sensor_line(e, 1)) for i, e in enumerate([1, 2, 3], start=1)]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
