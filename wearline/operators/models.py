@@ -149,8 +149,18 @@ def cross_validate(
     fold_by: str = "unit",
 ) -> TuningResult:
     """Mean k-fold AUC of each grid point, folds drawn by unit (or by row
-    with ``fold_by="row"``), and the best point refitted on all rows."""
-    folded = rows.join(unit_folds(rows, k, seed), UNIT) if fold_by == "unit" else row_folds(rows, k, seed)
+    with ``fold_by="row"``), and the best point refitted on all rows.  With
+    fewer units than ``k``, every unit is its own fold."""
+    if fold_by == "unit":
+        # A unit-wise fold needs at least one unit: with fewer units than
+        # folds, use one fold per unit.
+        n_units = rows.select(UNIT).distinct().count()
+        if n_units < 2:
+            raise ValueError("unit-wise cross-validation needs at least two units")
+        k = min(k, n_units)
+        folded = rows.join(unit_folds(rows, k, seed), UNIT)
+    else:
+        folded = row_folds(rows, k, seed)
     data = assembler(columns).transform(folded).select(FEATURES, F.col(label).cast("double").alias(label), FOLD)
     data = data.persist()
     maps = [{estimator.getParam(name): value for name, value in point.items()} for point in grid]
