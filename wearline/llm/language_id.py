@@ -85,7 +85,7 @@ def _groups(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[t
     for batch in batches:
         for row in rows_of(batch, *columns):
             group.append(row)
-            size += len(row[0]) + 512
+            size += len(row[0] or "") + 512
             if size > _GROUP_LETTERS:
                 yield group
                 group, size = [], 0
@@ -135,6 +135,22 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], held_out: Column)
     return texts.mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_score: float = 0.1) -> DataFrame:
+    """The rows of ``docs`` whose text resembles a profile at least a little.
+
+    Unrelated vectors have cosines around 0.03, and short but real sentences pass 0.2.
+    """
+    matrix = np.array(list(profiles.values()), np.float32).reshape(-1, DIMENSIONS).T
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [text_vectors([text or "" for (text,) in group]) @ matrix for group in _groups([batch], "text")]
+            known = [row.max(initial=0) >= least_score for part in scores for row in part]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def is_held_out(key: str = "doc_id") -> Column:
     """One row in four, by a hash of its id."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))

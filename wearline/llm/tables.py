@@ -40,3 +40,8 @@ def rows_of(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
 
 def record_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``rejected``; a row without an id stays."""
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
