@@ -135,17 +135,21 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], held_out: Column)
     return texts.mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_score: float = 0.1) -> DataFrame:
-    """The rows of ``docs`` whose text resembles a profile at least a little.
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_score: float = 0.1, short: int = 200) -> DataFrame:
+    """The rows of ``docs`` whose text has letters and resembles a profile a little.
 
-    Unrelated vectors have cosines around 0.03, and short but real sentences pass 0.2.
+    Unrelated vectors have cosines around 0.03, and real sentences pass 0.2.  Texts of
+    fewer than ``short`` characters say too little to be judged, and stay.
     """
     matrix = np.array(list(profiles.values()), np.float32).reshape(-1, DIMENSIONS).T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [text_vectors([text or "" for (text,) in group]) @ matrix for group in _groups([batch], "text")]
-            known = [row.max(initial=0) >= least_score for part in scores for row in part]
+            known = []
+            for group in _groups([batch], "text"):
+                vectors = text_vectors([text or "" for (text,) in group])
+                best = (vectors @ matrix).max(axis=1, initial=0)
+                known += [row.any() and (len(text) < short or score >= least_score) for (text,), row, score in zip(group, vectors, best, strict=True)]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
