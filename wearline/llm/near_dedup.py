@@ -13,7 +13,8 @@ similarity of at least ``similarity``.  The steps:
    with all members.  All comparisons use the full shingle sets.
 4. Union-find turns the links into groups.
 5. Buckets that still hold several groups get an exact search: two sets as
-   similar as asked for must share one of their few rarest shingles.
+   similar as asked for must share one of their few rarest shingles, early enough
+   for the rest to make up the similarity.
 
 An upper bound on missed links is the chance that no band agrees: with 24
 bands of 4 rows, 3 in a million at a similarity of 0.8, less above.
@@ -43,6 +44,7 @@ BANDS, ROWS = 24, 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
 _SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
+_RARE = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("shingle", pa.int64()), ("left", pa.int64())])
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -168,15 +170,17 @@ def _commonness(sets: DataFrame) -> np.ndarray:
 def _rare_shingles(common: np.ndarray, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = [], []
+            ids, keys, left = [], [], []
             for doc_id, data in rows_of(batch, "doc_id", "shingles"):
                 found = np.frombuffer(data, np.uint64)
                 order = np.lexsort((found, common[(found % np.uint64(COMMONNESS_CELLS)).astype(np.int64)]))
                 first = found[order[: len(found) + (-percent * len(found)) // 100 + 1]]
-                ids += [doc_id] * len(first)
+                ids.append(np.full((len(first), 2), (doc_id, len(found))))
                 keys.append(first.view(np.int64))
-            keys = np.concatenate(keys) if keys else []
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.int64())], names=["doc_id", "shingle"])
+                left.append(len(found) - np.arange(len(first)))
+            doc_id, size = np.concatenate(ids).T if ids else ([], [])
+            keys, left = (np.concatenate(x) if x else [] for x in (keys, left))
+            yield record_batch(_RARE, [doc_id, size, keys, left])
 
     return run
 
@@ -188,15 +192,17 @@ def _rest_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     mixed = member.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     open_docs = written(member.join(mixed, "band", "left_semi").select("doc_id", "root").distinct(), "open")
     open_sets = written(sets.join(open_docs, "doc_id", "left_semi"), "open-sets")
-    rare = open_sets.mapInArrow(_rare_shingles(_commonness(open_sets), percent), "doc_id long, shingle long").join(open_docs, "doc_id")
+    rare = open_sets.mapInArrow(_rare_shingles(_commonness(open_sets), percent), "doc_id long, size long, shingle long, left long").join(open_docs, "doc_id")
     rare = written(rare, "rare")
     # the largest group of a shingle has no need to meet itself
     per_root = rare.groupBy("shingle", "root").agg(F.count("*").alias("n"))
     largest = per_root.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("roots")).where("roots > 1")
     several = rare.join(largest, "shingle")
-    few = several.where("root <> largest").select("shingle", F.col("doc_id").alias("x"), F.col("root").alias("x_root"))
-    pairs = few.join(several.select("shingle", "doc_id", "root"), "shingle").where("root <> x_root")
-    return pairs.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
+    few = several.where("root <> largest").select("shingle", *(F.col(c).alias(f"x_{c}") for c in ("doc_id", "size", "left", "root")))
+    # two sets whose first common shingle this is share at most what is left of either
+    enough = F.least("left", "x_left") * (100 + percent) >= percent * (F.col("size") + F.col("x_size"))
+    pairs = few.join(several, "shingle").where(enough & (F.col("root") != F.col("x_root")))
+    return pairs.select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
