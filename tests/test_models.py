@@ -15,21 +15,36 @@ def features(spark, sf01):
     return feature_rows(spark, sf01)
 
 
-def test_unit_folds_are_balanced_and_never_split_a_unit(spark):
-    rows = spark.range(0, 2300).select((F.col("id") % 23).alias("unit_id"), F.col("id").alias("cycle_time"))
-    folds = ML.unit_folds(rows, 5).collect()
-    assert len({r["unit_id"] for r in folds}) == len(folds) == 23
-    sizes = {}
-    for r in folds:
-        sizes[r["fold"]] = sizes.get(r["fold"], 0) + 1
-    assert sorted(sizes) == [0, 1, 2, 3, 4] and max(sizes.values()) - min(sizes.values()) <= 1
+def test_a_units_fold_is_the_same_in_any_amount_of_data(spark):
+    rows = spark.range(0, 2300).select((F.col("id") % 230).alias("unit_id"), F.col("id").alias("cycle_time"))
+    folds = {tuple(r) for r in ML.unit_folds(rows, 5).select("unit_id", "fold").distinct().collect()}
+    assert len(folds) == 230
+    assert {fold for _, fold in folds} == {0, 1, 2, 3, 4}
+    few = ML.unit_folds(rows.where("unit_id < 3"), 5).select("unit_id", "fold").distinct().collect()
+    assert len(few) == 3 and {tuple(r) for r in few} <= folds
+
+
+def test_cross_validation_with_fewer_units_than_folds(spark):
+    rows = spark.range(0, 120).select((F.col("id") % 3).alias("unit_id"), F.col("id").alias("cycle_time"), F.col("id").cast("double").alias("x"), (F.col("id") > 60).cast("double").alias("label"))
+    result = ML.cross_validate(rows, ["x"], ML.tree_classifier_estimator(), [{"maxDepth": 1}, {"maxDepth": 2}], 10)
+    assert 1 <= result.n_folds <= 3 and min(result.mean_auc) > 0.9
+    alone = ML.cross_validate(rows.where("unit_id = 0"), ["x"], ML.tree_classifier_estimator(), [{"maxDepth": 1}], 10)
+    assert alone.n_folds == 0 and alone.mean_auc[0] != alone.mean_auc[0]
+
+
+def test_every_test_row_gets_an_alarm_row(spark, features):
+    rows = TR.alarm_predictions(features, "tree")
+    test = features.wide.where("split = 'test'")
+    assert rows.count() == test.count()
+    missing = test.where(~F.coalesce(ML.is_complete(TR.CLS_FEATURES), F.lit(False))).count()
+    assert rows.where("alarm_probability is null").count() == missing
 
 
 def test_alarm_model_separates_held_out_run_to_failure_units(spark, features):
     """Fit on some run-to-failure units and score the complete histories of
     the others: the alarm zone is ranked far better than chance."""
     rows = TR._rows(features, "train", TR.CLS_FEATURES).withColumn("label", F.col("classification").cast("double"))
-    split = rows.join(ML.unit_folds(rows, 4), "unit_id")
+    split = ML.unit_folds(rows, 4)
     fit_rows, held = split.where("fold <> 0"), split.where("fold = 0")
     model = Pipeline(stages=[ML.assembler(TR.CLS_FEATURES), ML.tree_classifier_estimator()]).fit(fit_rows)
     auc = ML.auc_evaluator().evaluate(model.transform(held))
@@ -69,4 +84,5 @@ def test_fold_balance_report_covers_every_train_unit(spark, sf01, features):
     assert sorted(r["fold"] for r in report) == [0, 1, 2, 3, 4]
     assert sum(r["n_units"] for r in report) == rows.select("unit_id").distinct().count()
     assert sum(r["n_rows"] for r in report) == rows.count()
-    assert max(r["n_units"] for r in report) - min(r["n_units"] for r in report) <= 1
+    dealt = ML.unit_folds(rows.select("unit_id").distinct(), 5).groupBy("fold").count().collect()
+    assert {r["fold"]: r["n_units"] for r in report} == {r["fold"]: r["count"] for r in dealt}

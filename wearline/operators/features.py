@@ -105,14 +105,16 @@ def spanning_chunks(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def minmax_per_unit(
-    df: DataFrame, columns: list[str], suffix: str = "_norm", keys: list[str] | None = None
+    df: DataFrame, columns: list[str], suffix: str = "_norm", keys: list[str] | None = None,
+    long_histories: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``<column><suffix> = (x - min) / (max - min)`` over the unit's
     non-NULL values; NULL when max equals min or x is NULL.
 
     Minimum and maximum per ``(unit, chunk)`` come from a window over the
     rows' own clustering, in the same pass; only units spanning several
-    chunks combine their chunks through a small aggregate.
+    chunks combine their chunks through a small aggregate.  ``long_histories`` may
+    give those units' rows when they are cheaper to make than by filtering ``df``.
     """
     keys = list(keys or [UNIT])
     whole = Window.partitionBy(*keys, CHUNK)
@@ -121,10 +123,10 @@ def minmax_per_unit(
     )
     spanning = spanning_chunks(df, keys)
     across = (
-        local.join(spanning, [*keys, CHUNK], "left_semi")
+        (df.join(spanning, [*keys, CHUNK], "left_semi") if long_histories is None else long_histories)
         .groupBy(*keys)
-        .agg(*[F.min(f"_lo_{c}").alias(f"_ulo_{c}") for c in columns],
-             *[F.max(f"_hi_{c}").alias(f"_uhi_{c}") for c in columns])
+        .agg(*[F.min(c).alias(f"_ulo_{c}") for c in columns],
+             *[F.max(c).alias(f"_uhi_{c}") for c in columns])
     )
     bounds = spanning.join(across, keys)
     joined = local.join(bounds.hint("shuffle_hash"), [*keys, CHUNK], "left")
@@ -142,7 +144,11 @@ def smooth_and_scale(
 ) -> DataFrame:
     """Rolling means of the channels, then their per-unit min-max scaling."""
     rolled = rolling_means(df, channels, width, keys)
-    return minmax_per_unit(rolled, [mean_col(c, width) for c in channels], keys=keys)
+    # only units that span chunks are smoothed a second time, for their bounds
+    own = list(keys or [UNIT])
+    spanning = df.join(spanning_chunks(df, own), [*own, CHUNK], "left_semi")
+    means = [mean_col(c, width) for c in channels]
+    return minmax_per_unit(rolled, means, keys=keys, long_histories=rolling_means(spanning, channels, width, keys))
 
 
 def wide_feature_columns(channels: list[str], width: int = ROLLING_WIDTH) -> list[str]:

@@ -9,7 +9,7 @@ a per-group sort in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import ratio_or_zero, safe_ratio
@@ -134,17 +134,20 @@ def exact_auc(df: DataFrame, group_cols: list[str], label: str = "label", score:
     return ranked.groupBy(*group_cols).agg(
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("_wins"),
+        F.sum(F.col("pos").cast("double") * (below + F.col("neg") / 2.0)).alias("_wins"),
     ).select(
         *group_cols,
         F.col("n_pos").cast("long"),
         F.col("n_neg").cast("long"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).alias(
-            "auc"
-        ),
+        won_share(F.col("_wins"), F.col("n_pos"), F.col("n_neg")).alias("auc"),
     )
 
 
+def won_share(wins: Column, n_pos: Column, n_neg: Column) -> Column:
+    """The share of all pairs that were won; the number of pairs may pass a long."""
+    return F.when((n_pos > 0) & (n_neg > 0), wins / n_pos.cast("double") / n_neg.cast("double"))
+
+
 def running_means(per_unit: DataFrame, group_cols: list[str], order_col: str, metrics: list[str]) -> DataFrame:
     """Position of each row in its group by ``order_col`` and the unweighted
     mean of each metric over positions 1..position, NULLs left out."""

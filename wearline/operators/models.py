@@ -10,6 +10,9 @@ on both sides of a split.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import nan
+from multiprocessing.pool import ThreadPool
+from statistics import fmean, pstdev
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -17,11 +20,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.operators.ordering import ordered_positions
 from wearline.schema import UNIT
 
 FEATURES = "features"
@@ -33,12 +34,17 @@ def assembler(columns: list[str], handle_invalid: str = "error") -> VectorAssemb
     return VectorAssembler(inputCols=list(columns), outputCol=FEATURES, handleInvalid=handle_invalid)
 
 
-def complete_rows(df: DataFrame, columns: list[str], label: str | None = None) -> DataFrame:
-    """Rows where every feature (and the label, if given) is present."""
+def is_complete(columns: list[str]) -> Column:
+    """Whether every column is present."""
     cond = F.lit(True)
-    for c in columns + ([label] if label else []):
+    for c in columns:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    return df.where(cond)
+    return cond
+
+
+def complete_rows(df: DataFrame, columns: list[str], label: str | None = None) -> DataFrame:
+    """Rows where every feature (and the label, if given) is present."""
+    return df.where(is_complete(columns + ([label] if label else [])))
 
 
 # ------------------------------------------------------------ regression
@@ -117,12 +123,9 @@ def row_folds(df: DataFrame, k: int, seed: int = SEED, keys: tuple[str, ...] = (
 
 
 def unit_folds(df: DataFrame, k: int, seed: int = SEED, unit: str = UNIT) -> DataFrame:
-    """``(unit, fold)``: units in a seeded hash order, dealt round-robin into
-    ``k`` folds, so folds differ in size by at most one unit and none is
-    empty while there are at least ``k`` units."""
-    units = df.select(unit).distinct().withColumn("_h", F.xxhash64(F.col(unit), F.lit(seed)))
-    ranked = ordered_positions(units, ["_h", unit])
-    return ranked.select(unit, ((F.col("position") - 1) % k).cast("int").alias(FOLD))
+    """Rows dealt into ``k`` folds by a seeded hash of their unit.  A unit's fold
+    depends on nothing but the unit, so it is the same in any amount of data."""
+    return row_folds(df, k, seed, (unit,))
 
 
 @dataclass
@@ -135,6 +138,7 @@ class TuningResult:
     mean_auc: list[float]
     std_auc: list[float]
     best_index: int
+    n_folds: int
 
 
 def cross_validate(
@@ -149,36 +153,35 @@ def cross_validate(
     fold_by: str = "unit",
 ) -> TuningResult:
     """Mean k-fold AUC of each grid point, folds drawn by unit (or by row
-    with ``fold_by="row"``), and the best point refitted on all rows.  With
-    fewer units than ``k``, every unit is its own fold."""
-    if fold_by == "unit":
-        # A unit-wise fold needs at least one unit: with fewer units than
-        # folds, use one fold per unit.
-        n_units = rows.select(UNIT).distinct().count()
-        if n_units < 2:
-            raise ValueError("unit-wise cross-validation needs at least two units")
-        k = min(k, n_units)
-        folded = rows.join(unit_folds(rows, k, seed), UNIT)
-    else:
-        folded = row_folds(rows, k, seed)
+    with ``fold_by="row"``), and the best point refitted on all rows.
+
+    A fold counts when both it and the rest hold both classes; ``n_folds`` of the
+    result says how many did.  Without any, the AUC is NaN and the first grid
+    point is refitted.
+    """
+    folded = unit_folds(rows, k, seed) if fold_by == "unit" else row_folds(rows, k, seed)
     data = assembler(columns).transform(folded).select(FEATURES, F.col(label).cast("double").alias(label), FOLD)
     data = data.persist()
+    sizes = {r[FOLD]: (r["pos"], r["neg"]) for r in data.groupBy(FOLD).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")).collect()}
+    totals = [sum(size[i] for size in sizes.values()) for i in (0, 1)]
+    folds = [fold for fold, size in sorted(sizes.items()) if all(0 < own < total for own, total in zip(size, totals))]
     maps = [{estimator.getParam(name): value for name, value in point.items()} for point in grid]
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=maps,
-        evaluator=auc_evaluator(label),
-        numFolds=k,
-        foldCol=FOLD,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    fitted = cv.fit(data)
+
+    def fold_auc(task: tuple[int, int]) -> float:
+        fold, point = task
+        model = estimator.fit(data.where(F.col(FOLD) != fold), maps[point])
+        return auc_evaluator(label).evaluate(model.transform(data.where(F.col(FOLD) == fold)))
+
+    tasks = [(fold, point) for point in range(len(grid)) for fold in folds]
+    with ThreadPool(parallelism) as pool:
+        scores = pool.map(fold_auc, tasks)
+    by_point = [[auc for (_, at), auc in zip(tasks, scores) if at == point] for point in range(len(grid))]
+    means = [fmean(aucs) if aucs else nan for aucs in by_point]
+    best = max(range(len(grid)), key=lambda i: means[i]) if folds else 0
+    model = PipelineModel(stages=[assembler(columns), estimator.fit(data, maps[best])])
     data.unpersist()
-    points = [{p.name: m[p] for p in m} for m in maps]
-    best = max(range(len(fitted.avgMetrics)), key=lambda i: fitted.avgMetrics[i])
-    model = PipelineModel(stages=[assembler(columns), fitted.bestModel])
-    return TuningResult(model, points, list(fitted.avgMetrics), list(fitted.stdMetrics), best)
+    return TuningResult(model, list(grid), means, [pstdev(aucs) if aucs else nan for aucs in by_point], best, len(folds))
 
 
 def alarm_probability(scored: DataFrame) -> DataFrame:

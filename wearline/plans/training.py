@@ -132,12 +132,18 @@ def sweep_linear_rul(spark: SparkSession, root: str, grid: list[dict] | None = N
 
 
 def predict_rul(spark: SparkSession, root: str) -> DataFrame:
-    """The linear model's remaining-life prediction for every complete test row, unclipped."""
+    """The linear model's remaining-life prediction for every complete test row, unclipped.
+
+    No row is complete when a feature was pruned.  A model that the train rows do
+    not determine predicts NULL.
+    """
     features = feature_rows(spark, root)
     model, _ = fit_linear_model(features)
+    if not _has(features, REG_FEATURES):
+        return spark.createDataFrame([], f"{UNIT} long, {CYCLE} int, rul int, prediction double")
     test = _rows(features, "test", REG_FEATURES, label=None)
     if model is None:
-        return test.select(UNIT, CYCLE, "rul", F.lit(None).cast("double").alias("prediction")).limit(0)
+        return test.select(UNIT, CYCLE, "rul", F.lit(None).cast("double").alias("prediction"))
     return model.transform(test).select(UNIT, CYCLE, "rul", "prediction")
 
 
@@ -251,11 +257,11 @@ def tune_alarm_model(features: FeatureRows, kind: str, folds: int | None = None,
 
 
 def _tuning_report(spark: SparkSession, kind: str, result: ML.TuningResult | None) -> DataFrame:
-    schema = "model string, grid_point int, params string, mean_auc double, std_auc double, is_best boolean"
+    schema = "model string, grid_point int, params string, mean_auc double, std_auc double, n_folds int, is_best boolean"
     if result is None:
         return spark.createDataFrame([], schema)
     rows = [
-        (kind, i, ", ".join(f"{k}={v}" for k, v in sorted(p.items())), float(m), float(s), i == result.best_index)
+        (kind, i, ", ".join(f"{k}={v}" for k, v in sorted(p.items())), float(m), float(s), result.n_folds, i == result.best_index)
         for i, (p, m, s) in enumerate(zip(result.grid, result.mean_auc, result.std_auc))
     ]
     return spark.createDataFrame(rows, schema)
@@ -295,15 +301,22 @@ def cross_validate_grid(spark: SparkSession, root: str, kind: str = "tree", fold
 
 
 def predict_alarm(spark: SparkSession, root: str, kind: str = "logistic") -> DataFrame:
-    """Alarm probability and predicted zone of the tuned classifier for every complete test row."""
-    features = feature_rows(spark, root)
+    """Alarm probability and predicted zone of the tuned classifier for every test row,
+    NULL where a feature is missing or was pruned."""
+    return alarm_predictions(feature_rows(spark, root), kind)
+
+
+def alarm_predictions(features: FeatureRows, kind: str) -> DataFrame:
+    """Tune the classifier and score every test row of ``features``."""
+    columns = [UNIT, CYCLE, "rul", "classification", "alarm_probability", "predicted_alarm"]
     result = tune_alarm_model(features, kind)
-    test = _rows(features, "test", CLS_FEATURES, label=None)
+    test = features.wide.where(F.col("split") == "test")
+    none = {"alarm_probability": F.lit(None).cast("double"), "predicted_alarm": F.lit(None).cast("int")}
     if result is None:
-        return test.select(UNIT, CYCLE, "rul", "classification", F.lit(None).cast("double").alias("alarm_probability"),
-                           F.lit(None).cast("int").alias("predicted_alarm")).limit(0)
-    scored = ML.alarm_probability(result.model.transform(test))
-    return scored.select(UNIT, CYCLE, "rul", "classification", "alarm_probability", "predicted_alarm")
+        return test.withColumns(none).select(columns)
+    present = F.coalesce(ML.is_complete(CLS_FEATURES), F.lit(False))
+    scored = ML.alarm_probability(result.model.transform(test.where(present)))
+    return scored.select(columns).unionByName(test.where(~present).withColumns(none).select(columns))
 
 
 def _alarm_report(scored: DataFrame, kind: str) -> DataFrame:
@@ -399,7 +412,7 @@ def fold_balance_report(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     per_unit = rows.groupBy(UNIT).agg(
         F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("classification") == 1).alias("_alarm")
     )
-    folded = per_unit.join(ML.unit_folds(rows, k), UNIT)
+    folded = ML.unit_folds(per_unit, k)
     return folded.groupBy(ML.FOLD).agg(
         F.count(F.lit(1)).alias("n_units"), F.sum("_rows").cast("long").alias("n_rows"),
         F.sum("_alarm").cast("long").alias("n_alarm_rows"),

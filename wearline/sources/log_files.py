@@ -13,7 +13,7 @@ quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import trimmed_line
@@ -102,19 +102,26 @@ def quarantine(classified: DataFrame) -> DataFrame:
 def read_landed_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Read the files of a landing folder as ``(file_name, line_no, line)``.
 
-    Each file is read whole by one task and split into lines with their
-    1-based positions; a final line break adds no line.  Landed files are
-    single deliveries of bounded size.
+    Large files are read in blocks by several tasks.  Lines are numbered within
+    their block, in reading order, and blocks by the lines before them.  Only a
+    line feed ends a line, so a carriage return stays; a final one adds no line.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(folder).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("value"),
+    block = ["_path", "_start"]
+    lines = reader.text(folder).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
     )
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = files.where(F.length("value") > 0).select(
-        "file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = lines.withColumn("_row", F.row_number().over(Window.partitionBy(*block).orderBy("_at")))
+    return numbered.join(offsets, block).select(
+        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        (F.col("_before") + F.col("_row")).cast("long").alias("line_no"),
+        "line",
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
