@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
+from wearline.operators.curation import current_readings
 from wearline.plans import curated as C
 from wearline.plans import logs as L
 from wearline.sources.tables import read_table
@@ -96,3 +97,15 @@ def test_refresh_only_touched_chunks_is_exact(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_a_silent_sensor_leaves_the_last_complete_reading_scored(spark, sf001):
+    model = S.alarm_model(spark, sf001)
+    current = current_readings(spark.read.parquet(f"{sf001}/cycle_readings.parquet")).persist()
+    before = {r["unit_id"]: r["last_cycle"] for r in S.latest_alarm_state(current, model).collect()}
+    unit, last = min(before.items())
+    silent = (F.col("unit_id") == unit) & (F.col("cycle_time") > last - 4)
+    muted = current.withColumn("sensor3", F.when(~silent, F.col("sensor3")))
+    after = {r["unit_id"]: r["last_cycle"] for r in S.latest_alarm_state(muted, model).collect()}
+    current.unpersist()
+    assert after == before | {unit: last - 1}
