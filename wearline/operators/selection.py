@@ -50,18 +50,18 @@ def channels_to_keep(
     df: DataFrame, channels: list[str], threshold: float = VARIANCE_THRESHOLD, group: str = "split"
 ) -> tuple[list[str], DataFrame]:
     """Channels that are not flat in any group, in the given order, and the
-    report of dropped ``(group, channel, variance)``.
+    report of dropped ``(group, channel, variance)`` with every group's variance.
 
     A channel flat in one split is dropped from all, so every split keeps
     one schema.  This is the one eager step of the feature chain: it
     collects at most ``len(channels) * groups`` numbers.
     """
-    rows = low_variance(channel_variances(df, channels, group), threshold).select(group, "channel", "variance").collect()
-    flat = {r["channel"] for r in rows}
+    rows = channel_variances(df, channels, group).select(group, "channel", "variance").collect()
+    flat = {r["channel"] for r in rows if r["variance"] is None or r["variance"] <= threshold}
     schema = T.StructType(
         [df.schema[group], T.StructField("channel", T.StringType()), T.StructField("variance", T.DoubleType())]
     )
-    report = df.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
+    report = df.sparkSession.createDataFrame([tuple(r) for r in rows if r["channel"] in flat], schema)
     return [c for c in channels if c not in flat], report
 
 
@@ -168,11 +168,10 @@ def correlation_matrix(
             va = saa - sa * sa / n
             vb = va.T
             corr = cov / np.sqrt(va * vb)
-        # A constant variable leaves only rounding noise after the shift by
-        # its mean; treat a spread below 1e-10 of its magnitude as zero.
-        scale = np.array([max(1.0, abs(shifts.get((r[group], v)) or 0.0)) for v in variables])
-        floor_a = (1e-10 * scale[:, None]) ** 2 * n
-        flat_a = va <= floor_a
+        # A constant variable leaves only rounding noise, which grows with the
+        # squares that cancel out and with the size of the values themselves.
+        scale = np.array([abs(shifts.get((r[group], v)) or 0.0) for v in variables])
+        flat_a = va <= 1e-12 * saa + (1e-10 * scale[:, None]) ** 2 * n
         ok = (n >= 2) & ~flat_a & ~flat_a.T & np.isfinite(corr)
         for i, a in enumerate(variables):
             for j, b in enumerate(variables):

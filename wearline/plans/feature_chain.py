@@ -21,7 +21,7 @@ from wearline.operators.labels import label_readings
 from wearline.operators.selection import channels_to_keep
 from wearline.schema import CHANNELS, CYCLE, ROLLING_WIDTH, UNIT, VARIANCE_THRESHOLD, norm_col
 from wearline.session import checkpoint_clustered
-from wearline.sources.tables import Tables
+from wearline.sources.tables import Tables, saved
 
 LABEL_KEYS = [UNIT, "split", CYCLE, "rul", "classification"]
 
@@ -75,25 +75,11 @@ def feature_rows(
     return FeatureRows(wide=wide, kept=kept, dropped=dropped, width=width, labelled=labelled)
 
 
-def write_feature_table(features: FeatureRows, path: str, fmt: str = "parquet") -> None:
-    """Write both splits with one schema, partitioned by split.
-
-    ``fmt`` is ``parquet`` (default) or ``csv`` (with a header, no index),
-    always overwriting.
-    """
-    table = features.table()
-    writer = table.write.mode("overwrite").partitionBy("split")
-    if fmt == "parquet":
-        writer.parquet(path)
-    elif fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        raise ValueError(f"unknown format {fmt!r}")
-
-
-def write_labelled(spark: SparkSession, root: str, path: str) -> None:
-    """Write the labelled readings as Parquet, partitioned by split."""
-    labelled_readings(spark, root).write.mode("overwrite").partitionBy("split").parquet(path)
+def saved_features(table: DataFrame, dropped: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> DataFrame:
+    """The wide feature table of both splits, saved with one schema as ``features``
+    below ``path``, beside ``dropped_channels`` with each split's variance."""
+    saved(dropped, f"{path}/dropped_channels", mode=mode)
+    return saved(table, f"{path}/features", "split", fmt=fmt, mode=mode)
 
 
 def sensor4_alarm_onset(features: FeatureRows) -> DataFrame:

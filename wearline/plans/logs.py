@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.operators.curation import CHUNK, chunk_of
-from wearline.operators.features import smooth_and_scale, to_long
+from wearline.operators.features import smooth_and_scale, to_long, wide_feature_columns
 from wearline.operators.labels import alarm_zone, build_side
 from wearline.operators.ordering import ordered_positions
 from wearline.operators.selection import channels_to_keep
+from wearline.plans.feature_chain import saved_features
 from wearline.plans.sql_parts import clean, long_channels
-from wearline.schema import CHANNELS, CYCLE, LOG_FIELDS, ROLLING_WIDTH, VARIANCE_THRESHOLD, mean_col, norm_col
-from wearline.session import checkpoint_clustered
+from wearline.schema import CHANNELS, CYCLE, LOG_FIELDS, ROLLING_WIDTH, VARIANCE_THRESHOLD
+from wearline.session import checkpoint_clustered, scratch_path
 from wearline.sources.log_files import (
     GOOD_SENSOR_LINE,
     GOOD_TRUTH_LINE,
@@ -27,7 +28,7 @@ from wearline.sources.log_files import (
     read_landed_folder,
     sensor_rows,
 )
-from wearline.sources.tables import Tables
+from wearline.sources.tables import Tables, saved
 
 LOG_UNIT = ["subset", "split", "engine"]
 SENSOR_COLUMNS = ["subset", "split"] + LOG_FIELDS + ["file_name", "line_no"]
@@ -96,7 +97,7 @@ def validation_report(lines: DataFrame) -> DataFrame:
     c = classify_lines(lines)
     per_file = c.groupBy("file_name", "role").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("line_class") == "empty").alias("n_empty"),
+        F.count_if(F.col("_text") == "").alias("n_empty"),
         F.count_if(F.col("line_class") == "bad_fields").alias("n_bad_fields"),
         F.count_if(F.col("line_class") == "bad_token").alias("n_bad_tokens"),
     )
@@ -111,18 +112,14 @@ def validation_report(lines: DataFrame) -> DataFrame:
     data = F.col("role").isin("train", "test")
     truth = F.col("role") == "truth"
 
-    def counted(name, truth_value=None):
-        value = F.col(name) if truth_value is None else F.lit(truth_value)
-        return F.when(data, F.col(name)).when(truth, value).cast("long")
-
     n_good = F.col("n_lines") - F.col("n_empty") - F.col("n_bad_fields") - F.col("n_bad_tokens")
     return out.select(
         "file_name",
         "role",
         "n_lines",
-        counted("n_empty", None).alias("n_empty"),
+        "n_empty",
         F.when(data, F.col("n_bad_fields")).when(truth, F.lit(0)).cast("long").alias("n_bad_fields"),
-        counted("n_bad_tokens").alias("n_bad_tokens"),
+        F.when(data | truth, F.col("n_bad_tokens")).alias("n_bad_tokens"),
         F.when(data, F.coalesce(F.col("n_repeated"), F.lit(0))).when(truth, F.lit(0)).cast("long").alias("n_repeated"),
         F.when(data | truth, n_good).cast("long").alias("n_good"),
     )
@@ -143,12 +140,12 @@ LOG_LINE_VALIDATION_REPORT_SQL = (
 rep AS (SELECT file_name, sum(n - 1) AS n_repeated FROM (
           SELECT file_name, engine, cycle_time, count(*) AS n FROM good GROUP BY ALL) GROUP BY file_name),
 f AS (SELECT file_name, role, count(*) AS n_lines,
-             count(*) FILTER (WHERE line_class = 'empty') AS n_empty,
+             count(*) FILTER (WHERE text_ = '') AS n_empty,
              count(*) FILTER (WHERE line_class = 'bad_fields') AS n_bad_fields,
              count(*) FILTER (WHERE line_class = 'bad_token') AS n_bad_tokens
       FROM classified GROUP BY file_name, role)
 SELECT file_name, role, n_lines,
-       CASE WHEN role <> 'other' THEN n_empty END AS n_empty,
+       n_empty,
        CASE WHEN role IN ('train', 'test') THEN n_bad_fields WHEN role = 'truth' THEN 0 END AS n_bad_fields,
        CASE WHEN role <> 'other' THEN n_bad_tokens END AS n_bad_tokens,
        CAST(CASE WHEN role IN ('train', 'test') THEN coalesce(n_repeated, 0) WHEN role = 'truth' THEN 0 END AS BIGINT)
@@ -169,9 +166,20 @@ def typed_sensor_log(lines: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(key)).where("_rank = 1").select(*SENSOR_COLUMNS)
 
 
-def ingest_sensor_logs(spark: SparkSession, root: str) -> DataFrame:
+def quarantined_lines(lines: DataFrame, *roles: str) -> DataFrame:
+    """Bad lines of files with these roles: file_name, line_no, line and reason."""
+    return quarantine(classify_lines(lines).where(F.col("role").isin(*roles)))
+
+
+def saved_sensor_log(lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """The typed log, saved below ``path`` beside the quarantine of bad lines."""
+    saved(quarantined_lines(lines, "train", "test"), f"{path}/quarantine", mode=mode)
+    return saved(typed_sensor_log(lines), f"{path}/typed", "split", mode=mode)
+
+
+def ingest_sensor_logs(spark: SparkSession, root: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Typed rows keyed by subset, split, engine and cycle from landed train and test files."""
-    return typed_sensor_log(_lines(spark, root))
+    return saved_sensor_log(_lines(spark, root), path or scratch_path(spark, "sensor_logs"), mode)
 
 
 _TYPED_SQL = (
@@ -225,9 +233,15 @@ def truth_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rul_truth(spark: SparkSession, root: str) -> DataFrame:
+def saved_truth(lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """The truth table, saved below ``path`` beside the quarantine of lines without an integer."""
+    saved(quarantined_lines(lines, "truth"), f"{path}/quarantine", mode=mode)
+    return saved(truth_table(lines), f"{path}/truth", mode=mode)
+
+
+def ingest_rul_truth(spark: SparkSession, root: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Remaining life per (subset, engine) from keyless truth files, by line position."""
-    return truth_table(_lines(spark, root))
+    return saved_truth(_lines(spark, root), path or scratch_path(spark, "rul_truth"), mode)
 
 
 INGEST_RUL_TRUTH_SQL = (
@@ -246,11 +260,6 @@ WHERE t.line_class = 'good'
 )
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Bad lines of data and truth files with file_name, line_no, line and reason."""
-    return quarantine(classify_lines(lines))
-
-
 # ---------------------------------------------------------------- features
 
 def log_feature_rows(lines: DataFrame, threshold: float = VARIANCE_THRESHOLD, width: int = ROLLING_WIDTH):
@@ -280,12 +289,24 @@ def log_feature_rows(lines: DataFrame, threshold: float = VARIANCE_THRESHOLD, wi
     return wide, kept, dropped
 
 
-def prepare_features(spark: SparkSession, root: str) -> DataFrame:
+LOG_KEYS = [*LOG_UNIT, CYCLE, "rul", "classification"]
+
+
+def saved_log_features(lines: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> tuple[DataFrame, list[str]]:
+    """The wide feature table of landed logs and its channels, saved below ``path``
+    beside the dropped channels and the quarantine."""
+    wide, kept, dropped = log_feature_rows(lines)
+    saved(quarantined_lines(lines, "train", "test", "truth"), f"{path}/quarantine", mode=mode)
+    return saved_features(wide.select(*LOG_KEYS, *wide_feature_columns(kept)), dropped, path, fmt, mode), kept
+
+
+def prepare_features(
+    spark: SparkSession, root: str, path: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
+) -> DataFrame:
     """From landed log and truth files to feature rows in long form, one
     row per (subset, split, engine, cycle) and kept channel."""
-    wide, kept, _ = log_feature_rows(_lines(spark, root))
-    keys = ["subset", "split", "engine", CYCLE, "rul", "classification"]
-    return to_long(wide, keys, kept)
+    wide, kept = saved_log_features(_lines(spark, root), path or scratch_path(spark, "log_features"), fmt, mode)
+    return to_long(wide, LOG_KEYS, kept)
 
 
 def _prepare_features_sql() -> str:
@@ -323,33 +344,14 @@ PREPARE_FEATURES_SQL = _prepare_features_sql()
 
 # -------------------------------------------------------- batch entry points
 
-def write_log_tables(lines: DataFrame, output: str) -> None:
-    """Write the typed log, the truth table and the quarantine under
-    ``output`` as Parquet (``sensor_log``, ``rul_truth``, ``quarantine``)."""
-    base = output.rstrip("/")
-    typed_sensor_log(lines).write.mode("overwrite").partitionBy("split").parquet(f"{base}/sensor_log")
-    truth_table(lines).write.mode("overwrite").parquet(f"{base}/rul_truth")
-    quarantined_lines(lines).write.mode("overwrite").parquet(f"{base}/quarantine")
-
-
-def ingest_folder(spark: SparkSession, input_folder: str, output: str) -> None:
+def ingest_folder(spark: SparkSession, input_folder: str, output: str, mode: str = "errorifexists") -> None:
     """Batch entry point: landed files in ``input_folder`` to typed tables in ``output``."""
-    write_log_tables(read_landed_folder(spark, input_folder), output)
+    lines = read_landed_folder(spark, input_folder)
+    saved_sensor_log(lines, f"{output}/sensor_logs", mode)
+    saved_truth(lines, f"{output}/rul_truth", mode)
 
 
-def features_from_folder(spark: SparkSession, input_folder: str, output: str, fmt: str = "csv") -> None:
-    """Batch entry point: landed files to wide feature tables of both
-    splits with one schema; CSV with a header by default, overwriting."""
-    lines = read_landed_folder(spark, input_folder)
-    wide, kept, dropped = log_feature_rows(lines)
-    cols = ["subset", "split", "engine", CYCLE] + [x for c in kept for x in (c, mean_col(c), norm_col(c))]
-    cols += ["rul", "classification"]
-    base = output.rstrip("/")
-    for split in ("train", "test"):
-        part = wide.where(F.col("split") == split).select(*cols)
-        writer = part.write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(f"{base}/{split}_preprocessed")
-        else:
-            writer.parquet(f"{base}/{split}_preprocessed")
-    dropped.write.mode("overwrite").parquet(f"{base}/dropped_channels")
+def features_from_folder(spark: SparkSession, input_folder: str, output: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
+    """Batch entry point: landed files to the wide feature table of both
+    splits, the dropped channels and the quarantine; CSV with a header by default."""
+    saved_log_features(read_landed_folder(spark, input_folder), output, fmt, mode)

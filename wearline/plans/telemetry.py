@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import fleet_code, split_name
 from wearline.operators.curation import current_readings, current_truth
+from wearline.operators.features import to_long
 from wearline.operators.labels import attach_unit_info
 from wearline.operators.ordering import ordered_positions
 from wearline.operators.profile import describe_columns as describe
@@ -24,13 +25,13 @@ from wearline.plans.feature_chain import (
     LABEL_KEYS,
     feature_rows,
     labelled_readings,
+    saved_features,
     sensor4_alarm_onset,
-    write_feature_table,
 )
 from wearline.plans.sql_parts import CURRENT_READINGS, CURRENT_TRUTH, FEATURES_LONG, LABELLED, clean, long_channels
 from wearline.schema import CHANNELS, CYCLE, TABLES, UNIT, mean_col, norm_col
 from wearline.session import scratch_path
-from wearline.sources.tables import Tables
+from wearline.sources.tables import Tables, saved
 
 READING_COLUMNS = list(TABLES["cycle_readings"].fieldNames())
 ENDURANCE_UNIT = 7700000000000001
@@ -45,10 +46,10 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
 LABELLED_READINGS_SQL = LABELLED
 
 
-def label_readings(spark: SparkSession, root: str) -> DataFrame:
+def label_readings(spark: SparkSession, root: str, path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Current readings of registered train and test units with remaining
-    useful life and alarm zone."""
-    return labelled_readings(spark, root)
+    useful life and alarm zone, saved as a table partitioned by split."""
+    return saved(labelled_readings(spark, root), path or scratch_path(spark, "labelled_readings"), "split", mode=mode)
 
 
 def unit_total_life(spark: SparkSession, root: str) -> DataFrame:
@@ -73,25 +74,27 @@ FROM truth t LEFT JOIN life l USING (unit_id)
 
 # -------------------------------------------------------------- features
 
-def prepare_features_telemetry(spark: SparkSession, root: str) -> DataFrame:
+def prepare_features_telemetry(
+    spark: SparkSession, root: str, path: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
+) -> DataFrame:
     """Feature rows in long form: one row per labelled reading and kept
     channel with the raw value, its 4-reading mean and the per-unit scaled
-    mean."""
-    return feature_rows(spark, root).long()
+    mean.  They come from the wide feature table, which is saved first."""
+    features = feature_rows(spark, root)
+    wide = saved_features(features.table(), features.dropped, path or scratch_path(spark, "features"), fmt, mode)
+    return to_long(wide, LABEL_KEYS, features.kept, features.width)
 
 
 FEATURE_ROWS_SQL = FEATURES_LONG
 
 
-def export_feature_table(spark: SparkSession, root: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+def export_feature_table(
+    spark: SparkSession, root: str, path: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
+) -> DataFrame:
     """Write the wide feature table of both splits with one schema and
     return it as read back from storage."""
     features = feature_rows(spark, root)
-    target = path or scratch_path(spark, "feature_table")
-    write_feature_table(features, target, fmt)
-    reader = spark.read.option("header", True).option("inferSchema", True) if fmt == "csv" else spark.read
-    table = reader.csv(target) if fmt == "csv" else reader.parquet(target)
-    return table.select(*LABEL_KEYS, *features.feature_columns)
+    return saved_features(features.table(), features.dropped, path or scratch_path(spark, "feature_table"), fmt, mode)
 
 
 def alarm_onset_per_unit(spark: SparkSession, root: str) -> DataFrame:

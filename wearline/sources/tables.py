@@ -35,9 +35,14 @@ class Tables:
         raise AttributeError(name)
 
 
-def read_feature_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read an exported feature table written as CSV with a header; the
-    schema is inferred unless given (giving it avoids a second pass)."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+def saved(df: DataFrame, path: str, *partitions: str, fmt: str = "parquet", mode: str = "errorifexists") -> DataFrame:
+    """``df`` written to ``path`` and read back, with the same columns.
+
+    ``fmt`` is ``parquet`` or ``csv`` (with a header).  An existing table stops the
+    job unless the caller asks for ``mode="overwrite"``.
+    """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown format {fmt!r}")
+    options = {"header": True} if fmt == "csv" else {}
+    df.write.mode(mode).partitionBy(*partitions).format(fmt).options(**options).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).options(**options).load(path).select(df.columns)
