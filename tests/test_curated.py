@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 from wearline.plans import curated as C
 from wearline.sources.tables import read_table
+from wearline.sources.versioned import VersionedTable
 
 
 @pytest.mark.parametrize("folder_name", ["sf01", "odd"])
@@ -35,3 +36,28 @@ def test_readings_batches_and_reruns_agree(spark, odd, tmp_path):
     cols = whole.columns
     assert again.select(*cols).exceptAll(whole).count() == 0
     assert whole.exceptAll(again.select(*cols)).count() == 0
+
+
+def test_a_merge_leaves_other_units_files_alone(spark, odd, tmp_path):
+    readings = read_table(spark, odd, "cycle_readings")
+    path = str(tmp_path / "t")
+    before = C.apply_readings(spark, path, readings)
+    unit = before.first()["unit_id"]
+    files = set(before.inputFiles())
+    after = C.apply_readings(spark, path, readings.where(F.col("unit_id") == unit))
+    assert after.exceptAll(before).count() == 0 and after.count() == before.count()
+    assert files & set(after.inputFiles()) and files - set(after.inputFiles())
+
+
+def test_buckets_may_lose_all_rows(spark, tmp_path):
+    rows = spark.range(40).select(F.col("id").alias("k"))
+    table = VersionedTable(spark, str(tmp_path / "t"), {"data": ["k"]})
+    assert table.read() is None
+    table.commit({"data": rows})
+    table.read("data", rows.where("k < 5"))
+    table.commit({"data": rows.where("k < 0")})
+    left = {r["k"] for r in VersionedTable(spark, str(tmp_path / "t"), {"data": ["k"]}, n_buckets=3).read().collect()}
+    assert left < set(range(5, 40))
+    table.read("data", rows)
+    table.commit({"data": rows.where("k < 0")})
+    assert table.read().columns == ["k"] and table.read().count() == 0

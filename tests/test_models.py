@@ -33,7 +33,7 @@ def test_cross_validation_with_fewer_units_than_folds(spark):
 
 
 def test_every_test_row_gets_an_alarm_row(spark, features):
-    rows = TR.alarm_predictions(features, "tree")
+    rows = TR.alarm_predictions(features, TR.tune_alarm_model(features, "tree", folds=2).model)
     test = features.wide.where("split = 'test'")
     assert rows.count() == test.count()
     missing = test.where(~F.coalesce(ML.is_complete(TR.CLS_FEATURES), F.lit(False))).count()
@@ -65,11 +65,15 @@ def test_tuning_picks_the_best_mean_auc_and_probabilities_are_valid(spark, featu
 
 
 def test_linear_fit_reports_three_terms_and_saves_model(spark, sf001, tmp_path):
-    path = str(tmp_path / "model")
-    terms = TR.fit_linear_rul(spark, sf001, model_path=path).collect()
+    path = str(tmp_path / "models")
+    assert ML.load_model(spark, path) is None
+    terms = TR.fit_linear_rul(spark, sf001, path).collect()
     assert [t["term"] for t in terms] == ["intercept"] + TR.REG_FEATURES
-    model = TR.load_model(path)
+    model = ML.load_model(spark, path)
     assert model.stages[0].getInputCols() == TR.REG_FEATURES
+    scored, refitted = (sorted(tuple(r) for r in TR.predict_rul(spark, sf001, m).select("unit_id", "cycle_time", "prediction").collect()) for m in (path, None))
+    assert [r[:2] for r in scored] == [r[:2] for r in refitted]
+    assert [r[2] for r in scored] == pytest.approx([r[2] for r in refitted])
 
 
 def test_collinear_features_give_no_coefficients(spark):

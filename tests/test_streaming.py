@@ -88,10 +88,10 @@ def test_refresh_only_touched_chunks_is_exact(spark):
     rows = [(1, c, float(c % 7)) for c in range(1, 60)] + [(2, c, float(c)) for c in range(1, 9)]
     base = spark.createDataFrame(rows, "unit_id long, cycle_time int, sensor1 double")
     late = spark.createDataFrame([(1, 5, 100.0), (1, 60, 1.0), (2, 9, 3.0)], "unit_id long, cycle_time int, sensor1 double")
-    first = S.refresh_rolling(base, None, base, ["sensor1"], chunk_cycles=8)
+    first = S.refreshed_chunks(base, base, ["sensor1"], chunk_cycles=8)
     current = base.join(late.select("unit_id", "cycle_time"), ["unit_id", "cycle_time"], "left_anti").unionByName(late)
-    second = S.refresh_rolling(current, first, late, ["sensor1"], chunk_cycles=8)
-    expected = S.refresh_rolling(current, None, current, ["sensor1"], chunk_cycles=8)
+    second = S.with_refreshed(first, S.refreshed_chunks(current, late, ["sensor1"], chunk_cycles=8))
+    expected = S.refreshed_chunks(current, current, ["sensor1"], chunk_cycles=8)
     got = {(r["unit_id"], r["cycle_time"]): r["sensor1_rollingmean_4"] for r in second.collect()}
     want = {(r["unit_id"], r["cycle_time"]): r["sensor1_rollingmean_4"] for r in expected.collect()}
     assert set(got) == set(want)

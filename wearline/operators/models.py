@@ -13,14 +13,16 @@ from dataclasses import dataclass
 from math import nan
 from multiprocessing.pool import ThreadPool
 from statistics import fmean, pstdev
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.schema import UNIT
@@ -96,6 +98,27 @@ def linear_terms(model: PipelineModel, columns: list[str]) -> list[tuple[str, fl
     return [("intercept", float(lr.intercept))] + [(c, float(w)) for c, w in zip(columns, lr.coefficients)]
 
 
+# ----------------------------------------------------------- kept models
+
+def save_model(model: PipelineModel, folder: str) -> None:
+    """Keep a fitted pipeline, its feature list included, in ``folder``, beside earlier ones."""
+    spark = SparkSession.active()
+    path = f"{folder}/{uuid4().hex}"
+    model.save(path)
+    # a model counts once it is listed, so one that was cut short is never loaded
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+    entry.write.mode("append").parquet(f"{folder}/saved")
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The pipeline that ``save_model`` kept last in ``folder``, None without one."""
+    try:
+        saved = spark.read.parquet(f"{folder}/saved")
+    except AnalysisException:
+        return None
+    return PipelineModel.load(saved.agg(F.max_by("path", "saved_at")).first()[0])
+
+
 # -------------------------------------------------------- classification
 
 def logistic_estimator(label: str = "label", max_iter: int = 10) -> LogisticRegression:

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.operators.curation import merge_readings, merge_truth
+from wearline.operators.curation import chunk_of, merge_readings, merge_truth
 from wearline.plans.sql_parts import CURRENT_TRUTH
-from wearline.schema import TABLES
+from wearline.schema import TABLES, UNIT
 from wearline.session import scratch_path
 from wearline.sources.tables import Tables
 from wearline.sources.versioned import VersionedTable
@@ -19,13 +19,14 @@ READING_COLUMNS = list(TABLES["cycle_readings"].fieldNames())
 
 
 def readings_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ("data", "ledger"))
+    key = [UNIT, chunk_of()]
+    return VersionedTable(spark, path, {"data": key, "ledger": key})
 
 
 def apply_readings(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge one batch of deliveries into the curated readings at ``path``."""
     table = readings_table(spark, path)
-    current, ledger = merge_readings(table.read("data"), table.read("ledger"), batch)
+    current, ledger = merge_readings(table.read("data", batch), table.read("ledger", batch), batch)
     table.commit({"data": current.select(*READING_COLUMNS, "n_deliveries"), "ledger": ledger})
     return table.read("data")
 
@@ -46,13 +47,13 @@ WHERE rn_ = 1
 
 
 def truth_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ("data", "ledger"))
+    return VersionedTable(spark, path, {"data": [UNIT], "ledger": [UNIT]})
 
 
 def apply_truth(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge one batch of truth reports into the current truth at ``path``."""
     table = truth_table(spark, path)
-    current, ledger = merge_truth(table.read("data"), table.read("ledger"), batch)
+    current, ledger = merge_truth(table.read("data", batch), table.read("ledger", batch), batch)
     table.commit({"data": current, "ledger": ledger})
     return table.read("data")
 

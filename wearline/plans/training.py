@@ -18,7 +18,7 @@ from wearline.operators import models as ML
 from wearline.plans.feature_chain import FeatureRows, feature_rows
 from wearline.plans.sql_parts import FEATURES_LONG
 from wearline.schema import CLASSIFICATION_CHANNELS, CYCLE, REGRESSION_CHANNELS, UNIT, mean_col, norm_col
-from wearline.session import scratch_path
+from wearline.session import checkpoint_root
 
 REG_FEATURES = [norm_col(c) for c in REGRESSION_CHANNELS]
 CLS_FEATURES = [norm_col(c) for c in CLASSIFICATION_CHANNELS]
@@ -85,9 +85,15 @@ def fit_linear_model(features: FeatureRows, reg_param: float = 0.0, elastic_net:
     return ML.linear_pipeline(columns, "rul", reg_param, elastic_net).fit(train), train
 
 
-def fit_linear_rul(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def models_folder(spark: SparkSession, kind: str) -> str:
+    """Where models of this kind are kept unless the caller names a folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/wearline/models/{kind}"
+
+
+def fit_linear_rul(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Least-squares coefficients of remaining life on the scaled, smoothed
-    sensor12 and sensor7; the fitted pipeline is saved for scoring."""
+    sensor12 and sensor7.  The fitted pipeline is kept in the folder ``models``
+    for ``predict_rul``."""
     features = feature_rows(spark, root)
     model, train = fit_linear_model(features)
     schema = "term string, coefficient double, n_rows long"
@@ -97,7 +103,7 @@ def fit_linear_rul(spark: SparkSession, root: str, model_path: str | None = None
     if model is None:
         rows = [(t, None, n) for t in ["intercept"] + REG_FEATURES]
     else:
-        model.write().overwrite().save(model_path or scratch_path(spark, "models/linear_rul"))
+        ML.save_model(model, models or models_folder(spark, "linear_rul"))
         rows = [(t, w, n) for t, w in ML.linear_terms(model, REG_FEATURES)]
     release(features)
     return spark.createDataFrame(rows, schema)
@@ -131,16 +137,16 @@ def sweep_linear_rul(spark: SparkSession, root: str, grid: list[dict] | None = N
     return spark.createDataFrame(out, schema)
 
 
-def predict_rul(spark: SparkSession, root: str) -> DataFrame:
+def predict_rul(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """The linear model's remaining-life prediction for every complete test row, unclipped.
 
-    No row is complete when a feature was pruned.  A model that the train rows do
+    The model is the latest in the folder ``models``, or fitted anew without one.  No row is complete when a feature was pruned.  A model that the train rows do
     not determine predicts NULL.
     """
     features = feature_rows(spark, root)
-    model, _ = fit_linear_model(features)
     if not _has(features, REG_FEATURES):
         return spark.createDataFrame([], f"{UNIT} long, {CYCLE} int, rul int, prediction double")
+    model = ML.load_model(spark, models) if models else fit_linear_model(features)[0]
     test = _rows(features, "test", REG_FEATURES, label=None)
     if model is None:
         return test.select(UNIT, CYCLE, "rul", F.lit(None).cast("double").alias("prediction"))
@@ -267,28 +273,28 @@ def _tuning_report(spark: SparkSession, kind: str, result: ML.TuningResult | Non
     return spark.createDataFrame(rows, schema)
 
 
-def _fit_alarm(spark: SparkSession, root: str, kind: str, model_path: str | None) -> DataFrame:
+def _fit_alarm(spark: SparkSession, root: str, kind: str, models: str | None) -> DataFrame:
     features = feature_rows(spark, root)
     result = tune_alarm_model(features, kind)
     if result is not None:
-        result.model.write().overwrite().save(model_path or scratch_path(spark, f"models/alarm_{kind}"))
+        ML.save_model(result.model, models or models_folder(spark, f"alarm_{kind}"))
     release(features)
     return _tuning_report(spark, kind, result)
 
 
-def fit_logistic_alarm(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def fit_logistic_alarm(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Binomial logistic alarm model tuned over penalty 0.1 and 0.3 by 10-fold AUC."""
-    return _fit_alarm(spark, root, "logistic", model_path)
+    return _fit_alarm(spark, root, "logistic", models)
 
 
-def fit_tree_alarm(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def fit_tree_alarm(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Classification tree tuned over max depth 4 and 5 by 5-fold AUC."""
-    return _fit_alarm(spark, root, "tree", model_path)
+    return _fit_alarm(spark, root, "tree", models)
 
 
-def fit_forest_alarm(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def fit_forest_alarm(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Random forest tuned over 10 and 20 trees by 5-fold AUC."""
-    return _fit_alarm(spark, root, "forest", model_path)
+    return _fit_alarm(spark, root, "forest", models)
 
 
 def cross_validate_grid(spark: SparkSession, root: str, kind: str = "tree", folds: int = 5) -> DataFrame:
@@ -300,22 +306,29 @@ def cross_validate_grid(spark: SparkSession, root: str, kind: str = "tree", fold
     return report
 
 
-def predict_alarm(spark: SparkSession, root: str, kind: str = "logistic") -> DataFrame:
-    """Alarm probability and predicted zone of the tuned classifier for every test row,
-    NULL where a feature is missing or was pruned."""
-    return alarm_predictions(feature_rows(spark, root), kind)
+def predict_alarm(spark: SparkSession, root: str, kind: str = "logistic", models: str | None = None) -> DataFrame:
+    """Alarm probability and predicted zone of a classifier for every test row,
+    NULL where a feature is missing or was pruned.
 
+    The classifier is the latest in the folder ``models``, or tuned anew without one.
+    """
+    features = feature_rows(spark, root)
+    if models:
+        return alarm_predictions(features, ML.load_model(spark, models))
+    result = tune_alarm_model(features, kind)
+    release(features)
+    return alarm_predictions(features, result and result.model)
 
-def alarm_predictions(features: FeatureRows, kind: str) -> DataFrame:
-    """Tune the classifier and score every test row of ``features``."""
+
+def alarm_predictions(features: FeatureRows, model: PipelineModel | None) -> DataFrame:
+    """Every test row of ``features`` with the classifier's output."""
     columns = [UNIT, CYCLE, "rul", "classification", "alarm_probability", "predicted_alarm"]
-    result = tune_alarm_model(features, kind)
     test = features.wide.where(F.col("split") == "test")
     none = {"alarm_probability": F.lit(None).cast("double"), "predicted_alarm": F.lit(None).cast("int")}
-    if result is None:
+    if model is None or not _has(features, CLS_FEATURES):
         return test.withColumns(none).select(columns)
     present = F.coalesce(ML.is_complete(CLS_FEATURES), F.lit(False))
-    scored = ML.alarm_probability(result.model.transform(test.where(present)))
+    scored = ML.alarm_probability(model.transform(test.where(present)))
     return scored.select(columns).unionByName(test.where(~present).withColumns(none).select(columns))
 
 
@@ -357,11 +370,6 @@ def compare_alarm_models(spark: SparkSession, root: str, folds: dict | None = No
     return out
 
 
-def load_model(path: str) -> PipelineModel:
-    """A saved pipeline (assembler and model) for scoring."""
-    return PipelineModel.load(path)
-
-
 def _linear_sql_parts() -> str:
     x1, x2 = REGRESSION_CHANNELS
     return f"""

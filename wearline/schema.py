@@ -23,10 +23,6 @@ VARIANCE_THRESHOLD = 0.05
 REGRESSION_CHANNELS = ["sensor12", "sensor7"]
 CLASSIFICATION_CHANNELS = ["sensor3", "sensor4", "sensor7", "sensor12", "sensor17"]
 
-# Names of the stored models in model_scores, by kind.
-REGRESSOR_MODELS = ["rul_lin_v3", "rul_tree_v1"]
-CLASSIFIER_MODELS = ["alarm_logit_v2", "alarm_forest_v1"]
-
 
 def mean_col(channel: str, width: int = ROLLING_WIDTH) -> str:
     """Name of the rolling-mean column of a channel."""

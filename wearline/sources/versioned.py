@@ -1,53 +1,87 @@
-"""A table kept as numbered Parquet snapshots, committed by an append-only log.
-
-Each merge writes the complete next snapshot of every part (for example
-the current rows and a ledger of seen deliveries) and then appends one
-row to the commit log.  Readers take the greatest committed version, so a
-merge that dies half-way leaves the previous version current, and its
-partial files are ignored.  Only Spark reads and writes are used, so the
-table lives on any storage the cluster can reach.
+"""A keyed table kept as Parquet files, where a merge rewrites only what it touches.
+
+The rows of every part (for example the current rows and a ledger of seen
+deliveries) are dealt into buckets by a hash of the part's key.  A merge reads the
+buckets that a batch falls into, writes them anew to a folder of its own and then
+appends rows to the commit log that say where each of these buckets now lives.  All
+other files stay as they are.  A merge that dies half-way has no log rows, so its
+files are never read.  Only Spark reads and writes are used, so the table lives on
+any storage that the cluster can reach.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BUCKET = "_bucket"
+_LOG = "version long, part string, bucket int, folder string, n_buckets int, schema string"
+#: The log row that stands for a part as a whole.
+_WHOLE = -1
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, parts: tuple[str, ...] = ("data",)):
+    """``parts`` maps each part to the key columns that deal its rows into buckets.
+
+    ``n_buckets`` counts for a new table only; a table keeps the number it began with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, parts: dict[str, list[str | Column]], n_buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.parts = parts
+        self.n_buckets = n_buckets
+        self.open: dict[str, set[int]] = {part: set() for part in parts}
 
-    def _commits(self) -> str:
-        return f"{self.path}/_commits"
-
-    def version(self) -> int | None:
-        """The greatest committed version, None for a new table."""
+    def _log(self) -> list:
+        """Where each bucket lives; as many rows as there are parts and buckets."""
         try:
-            row = self.spark.read.parquet(self._commits()).agg(F.max("version").alias("v")).first()
+            log = self.spark.read.schema(_LOG).parquet(f"{self.path}/_commits")
         except AnalysisException:
-            return None
-        return None if row is None or row["v"] is None else int(row["v"])
+            return []
+        facts = F.struct("version", "folder", "n_buckets", "schema")
+        rows = log.groupBy("part", "bucket").agg(F.max_by(facts, "version").alias("latest")).select("part", "bucket", "latest.*").collect()
+        if rows:
+            self.n_buckets = rows[0]["n_buckets"]
+        return rows
 
-    def part_path(self, part: str, version: int) -> str:
-        return f"{self.path}/{part}/v={version:08d}"
+    def _bucket(self, part: str) -> Column:
+        return F.pmod(F.xxhash64(*self.parts[part]), F.lit(self.n_buckets)).cast("int")
 
-    def read(self, part: str = "data") -> DataFrame | None:
-        """The committed snapshot of one part, None for a new table."""
-        v = self.version()
-        if v is None:
+    def read(self, part: str = "data", near: DataFrame | None = None) -> DataFrame | None:
+        """The committed rows of one part, None for a new table.
+
+        With ``near``, only the buckets that its rows fall into; the next commit
+        replaces all of these.
+        """
+        places = {r["bucket"]: r for r in self._log() if r["part"] == part}
+        if near is not None:
+            self.open[part] = {r[0] for r in near.select(self._bucket(part)).distinct().collect()}
+        if not places:
             return None
-        return self.spark.read.parquet(self.part_path(part, v))
-
-    def commit(self, frames: dict[str, DataFrame]) -> int:
-        """Write every part as the next version, then record the commit."""
-        current = self.version()
-        nxt = 0 if current is None else current + 1
-        for part in self.parts:
-            frames[part].write.mode("overwrite").parquet(self.part_path(part, nxt))
-        log = self.spark.range(1).select(F.lit(nxt).alias("version"), F.current_timestamp().alias("committed_at"))
-        log.write.mode("append").parquet(self._commits())
-        return nxt
+        schema = StructType.fromJson(json.loads(places.pop(_WHOLE)["schema"]))
+        wanted = [r for r in places.values() if r["folder"] and (near is None or r["bucket"] in self.open[part])]
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{r['folder']}/{BUCKET}={r['bucket']}" for r in wanted))
+
+    def commit(self, frames: dict[str, DataFrame]) -> None:
+        """Replace the buckets last read by ``near`` and those of the given rows, in all parts at once."""
+        version = max((r["version"] for r in self._log()), default=-1) + 1
+        log = []
+        for part, frame in frames.items():
+            folder = f"{self.path}/{part}/{uuid.uuid4().hex}"
+            # even files, also where one bucket is far larger than the rest
+            rows = frame.withColumn(BUCKET, self._bucket(part)).hint("rebalance", F.col(BUCKET))
+            rows.write.partitionBy(BUCKET).parquet(folder)
+            stored = self.spark.read.schema(rows.schema).parquet(folder)
+            written = {r[0] for r in stored.select(BUCKET).distinct().collect()}
+            places = dict.fromkeys(self.open[part] | {_WHOLE}) | dict.fromkeys(written, folder)
+            log += [(version, part, bucket, place, self.n_buckets, frame.schema.json()) for bucket, place in places.items()]
+            self.open[part] = set()
+        self.spark.createDataFrame(log, _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
