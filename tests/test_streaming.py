@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 from wearline.operators.curation import current_readings
+from wearline.operators.models import load_model
 from wearline.plans import curated as C
 from wearline.plans import logs as L
 from wearline.sources.tables import read_table
@@ -76,6 +77,7 @@ def test_stream_alarm_scoring_gives_one_row_per_unit(spark, sf001, tmp_path):
     got = S.stream_alarm_scoring(spark, sf001, table=str(tmp_path / "t"), checkpoint=str(tmp_path / "p"))
     rows = got.collect()
     assert rows
+    assert load_model(spark, str(tmp_path / "t/model")) is not None
     assert len({r["unit_id"] for r in rows}) == len(rows)
     for r in rows:
         assert 0.0 <= r["alarm_probability"] <= 1.0
