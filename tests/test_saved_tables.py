@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from tests.conftest import duck_for
 from wearline.plans import logs as L
 from wearline.plans import telemetry as T
+from wearline.plans import training as TR
+from wearline.plans.feature_chain import read_features
 from wearline.schema import CHANNELS
 
 
@@ -45,6 +47,14 @@ def test_exported_table_holds_both_splits(spark, sf001, tmp_path):
     assert table.fillna(-1.0).exceptAll(text.fillna(-1.0)).count() == 0
 
 
+def test_models_train_from_an_exported_table(spark, sf001, tmp_path):
+    T.export_feature_table(spark, sf001, str(tmp_path), "csv")
+    fitted = TR.fit_linear_rul(spark, sf001, features=read_features(spark, str(tmp_path), "csv")).collect()
+    direct = TR.fit_linear_rul(spark, sf001).collect()
+    assert [r["term"] for r in fitted] == [r["term"] for r in direct]
+    assert [r["coefficient"] for r in fitted] == pytest.approx([r["coefficient"] for r in direct])
+
+
 def test_bad_lines_are_saved_beside_the_typed_tables(spark, sf01, tmp_path):
     typed = L.ingest_sensor_logs(spark, sf01, str(tmp_path / "log"))
     truth = L.ingest_rul_truth(spark, sf01, str(tmp_path / "truth"))

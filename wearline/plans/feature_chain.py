@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.functions.columns import cast_columns
 from wearline.operators.curation import CHUNK, current_readings, current_truth, registered_units
 from wearline.operators.features import smooth_and_scale, to_long, wide_feature_columns
 from wearline.operators.labels import label_readings
@@ -82,6 +83,18 @@ def saved_features(table: DataFrame, dropped: DataFrame, path: str, fmt: str = "
     return saved(table, f"{path}/features", "split", fmt=fmt, mode=mode)
 
 
+def read_features(spark: SparkSession, path: str, fmt: str = "parquet") -> FeatureRows:
+    """The features that ``saved_features`` left below ``path``, ready for training.
+
+    The types of CSV columns are inferred, which reads the files once more."""
+    options = {"header": True, "inferSchema": True} if fmt == "csv" else {}
+    wide = spark.read.format(fmt).options(**options).load(f"{path}/features")
+    kept = [c for c in CHANNELS if norm_col(c) in wide.columns]
+    # a column without any value is inferred as text
+    wide = cast_columns(wide, double_cols=wide_feature_columns(kept))
+    return FeatureRows(wide, kept, spark.read.parquet(f"{path}/dropped_channels"), ROLLING_WIDTH)
+
+
 def sensor4_alarm_onset(features: FeatureRows) -> DataFrame:
     """Per unit with alarm rows: first alarm cycle, number of alarm rows and
     the mean scaled, smoothed sensor4 over them."""

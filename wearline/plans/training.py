@@ -90,11 +90,12 @@ def models_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/wearline/models/{kind}"
 
 
-def fit_linear_rul(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+def fit_linear_rul(spark: SparkSession, root: str, models: str | None = None, features: FeatureRows | None = None) -> DataFrame:
     """Least-squares coefficients of remaining life on the scaled, smoothed
     sensor12 and sensor7.  The fitted pipeline is kept in the folder ``models``
-    for ``predict_rul``."""
-    features = feature_rows(spark, root)
+    for ``predict_rul``.  ``features`` from a saved table (``read_features``) take
+    the place of the readings under ``root``."""
+    features = features or feature_rows(spark, root)
     model, train = fit_linear_model(features)
     schema = "term string, coefficient double, n_rows long"
     if train is None:
@@ -273,8 +274,8 @@ def _tuning_report(spark: SparkSession, kind: str, result: ML.TuningResult | Non
     return spark.createDataFrame(rows, schema)
 
 
-def _fit_alarm(spark: SparkSession, root: str, kind: str, models: str | None) -> DataFrame:
-    features = feature_rows(spark, root)
+def _fit_alarm(spark: SparkSession, root: str, kind: str, models: str | None, features: FeatureRows | None) -> DataFrame:
+    features = features or feature_rows(spark, root)
     result = tune_alarm_model(features, kind)
     if result is not None:
         ML.save_model(result.model, models or models_folder(spark, f"alarm_{kind}"))
@@ -282,19 +283,19 @@ def _fit_alarm(spark: SparkSession, root: str, kind: str, models: str | None) ->
     return _tuning_report(spark, kind, result)
 
 
-def fit_logistic_alarm(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+def fit_logistic_alarm(spark: SparkSession, root: str, models: str | None = None, features: FeatureRows | None = None) -> DataFrame:
     """Binomial logistic alarm model tuned over penalty 0.1 and 0.3 by 10-fold AUC."""
-    return _fit_alarm(spark, root, "logistic", models)
+    return _fit_alarm(spark, root, "logistic", models, features)
 
 
-def fit_tree_alarm(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+def fit_tree_alarm(spark: SparkSession, root: str, models: str | None = None, features: FeatureRows | None = None) -> DataFrame:
     """Classification tree tuned over max depth 4 and 5 by 5-fold AUC."""
-    return _fit_alarm(spark, root, "tree", models)
+    return _fit_alarm(spark, root, "tree", models, features)
 
 
-def fit_forest_alarm(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+def fit_forest_alarm(spark: SparkSession, root: str, models: str | None = None, features: FeatureRows | None = None) -> DataFrame:
     """Random forest tuned over 10 and 20 trees by 5-fold AUC."""
-    return _fit_alarm(spark, root, "forest", models)
+    return _fit_alarm(spark, root, "forest", models, features)
 
 
 def cross_validate_grid(spark: SparkSession, root: str, kind: str = "tree", folds: int = 5) -> DataFrame:
