@@ -1,18 +1,19 @@
-"""Perplexity by an interpolated, modified Kneser-Ney bigram model.
+"""Perplexity by an interpolated, modified Kneser-Ney model of word sequences.
 
-1. Tasks count the word pairs of their texts and send each distinct pair once to
-   the task that owns its first word's hash range.
+1. Tasks count the runs of ``order`` words of their texts and send each distinct run
+   once to the task that owns the hash range of its context, the words before the last.
 2. The owners add the counts up and write them as sorted hash arrays, one set of
-   files per range, to the shared scratch folder.  They pass on, for every second
-   word, how many different words it follows.
-3. Owners of word ranges write the vocabulary in the same way.
+   files per range, to the shared scratch folder.  They pass on, for every run without
+   its first word, how many different words it follows.
+3. The owners of these shorter runs do the same, and so on down to single words.
 4. Scoring tasks map the files into memory.  The operating system shares and drops
    pages as needed, so a model may be far larger than an executor's memory.
 
-A pair's probability is its discounted count, plus the mass that discounting freed
-times the word's own probability.  That one rests on the number of different words
-before it rather than on its count, and falls back to an equal share for every word
-and for all unknown ones together.
+A run's probability is its discounted count, plus the mass that discounting freed
+times the probability of the run without its first word.  Shorter runs rest on the
+number of different words before them rather than on their counts, except at the start
+of a text, where nothing else can stand before them.  Single words fall back to an equal
+share for every word and for all unknown ones together.
 
 Null and empty texts are one token, the end.  Rows without an id are training rows.
 Rows that repeat an id are scored, and learned from, row by row.  The scratch folder
@@ -39,18 +40,21 @@ from wearline.session import local_path, scratch_path
 BEFORE, AFTER = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 
 _FLUSH_TOKENS = 1 << 21
-_PAIRS = pa.schema([("owner", pa.int32()), ("first", pa.binary()), ("followers", pa.binary()), ("second", pa.binary()), ("counts", pa.binary())])
+_RUNS = pa.schema([("owner", pa.int32()), ("contexts", pa.binary()), ("followers", pa.binary()), ("last", pa.binary()), ("counts", pa.binary()), ("totals", pa.binary()), ("sizes", pa.list_(pa.int64()))])
+_RUNS_SQL = "owner int, contexts binary, followers binary, last binary, counts binary, totals binary, sizes array<long>"
 _SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens before and at each place of all texts, and where texts end."""
+def _tokens(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The last ``order`` tokens up to each place of all texts, and where texts end."""
     words = list(hash_texts(text.lower() for text in texts))
     ends = np.cumsum([len(own) + 1 for own in words])
-    at = np.concatenate([x for own in words for x in (own, [AFTER])]) if words else np.empty(0, np.uint64)
-    before = np.roll(at, 1)
-    before[np.r_[0, ends[:-1]][: len(words)]] = BEFORE
-    return before, at, ends
+    run = [np.concatenate([x for own in words for x in (own, [AFTER])]) if words else np.empty(0, np.uint64)]
+    while len(run) < order:
+        before = np.roll(run[0], 1)
+        before[np.r_[0, ends[:-1]][: len(words)]] = BEFORE
+        run.insert(0, before)
+    return run, ends
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...], most: int) -> Iterator[list[tuple]]:
@@ -72,33 +76,61 @@ def _borders(hashes: np.ndarray, bits: int) -> np.ndarray:
     return np.searchsorted(hashes, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else np.empty(0, np.int64)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    """Hashes of pairs that start with the first word's owner."""
-    owner = first >> np.uint64(64 - bits) << np.uint64(64 - bits) if bits else np.uint64(0)
-    return owner | (mix(mix(first) + second) >> np.uint64(bits))
+def chained(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for each run of words; a single word's is its own."""
+    whole = words[0]
+    for word in words[1:]:
+        whole = mix(mix(whole) + word)
+    return whole
 
 
-def _count_pairs(bits: int):
+def run_keys(run: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs that start with their context's owner, and hashes of the contexts.
+
+    A single word is its own context.
+    """
+    context = chained(run[:-1] or run)
+    owner = context >> np.uint64(64 - bits) << np.uint64(64 - bits) if bits else np.uint64(0)
+    return owner | (mix(mix(context) + run[-1]) >> np.uint64(bits)), context
+
+
+def _parcels(run: list[np.ndarray], counts: np.ndarray, totals: np.ndarray | None, bits: int, sizes: list[int]) -> list[tuple]:
+    """The distinct runs with their summed counts, in one row for each owner.
+
+    A context is named once for all words that follow it.  ``totals`` are left out where
+    they equal the counts.  The first row carries ``sizes``.
+    """
+    keys, context = run_keys(run, bits)
+    _, where, which = np.unique(keys, return_index=True, return_inverse=True)
+    order = np.argsort(context[where], kind="stable")
+    where, sums = where[order], [np.bincount(which, weights=x).astype(np.int64)[order] for x in (counts, totals) if x is not None]
+    words, context = np.stack(run)[:, where], context[where]
+    borders = np.r_[0, _borders(context, bits), len(context)]
+    rows = []
+    for owner in np.flatnonzero(np.diff(borders)):
+        own = slice(borders[owner], borders[owner + 1])
+        _, first, followers = np.unique(context[own], return_index=True, return_counts=True)
+        sent = [words[:-1, own][:, first], followers.astype(np.uint32), words[-1, own], *(x[own] for x in sums)]
+        rows.append((int(owner), *(x.tobytes() for x in sent), *([b""] * (totals is None)), [0] * len(sizes) if rows else sizes))
+    return rows
+
+
+def _count_runs(order: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _grouped(batches, ("data",), 6 * _FLUSH_TOKENS):
-            first, second, _ = _tokens([text for (text,) in group])
-            _, where, counts = np.unique(pair_keys(first, second, bits), return_index=True, return_counts=True)
-            order = np.argsort(first[where], kind="stable")
-            first, second, counts = first[where][order], second[where][order], counts[order].astype(np.uint32)
-            borders = _borders(first, bits)
-            rows = []
-            for owner, (a, b, n) in enumerate(zip(*(np.split(x, borders) for x in (first, second, counts)), strict=True)):
-                if len(a):
-                    names, followers = np.unique(a, return_counts=True)
-                    rows.append((owner, names.tobytes(), followers.astype(np.uint32).tobytes(), b.tobytes(), n.tobytes()))
-            yield record_batch(_PAIRS, list(zip(*rows, strict=True)))
+            words, _ = _tokens([text for (text,) in group], order)
+            yield record_batch(_RUNS, list(zip(*_parcels(words, np.ones(len(words[0])), None, bits, []), strict=True)))
 
     return run
 
 
-def _save(folder: str, kind: str, owner: int, keys: np.ndarray, values: np.ndarray) -> None:
-    """Two files that appear whole or not at all, also when a task is repeated."""
-    for name, array in (("keys", keys), ("values", values)):
+def _save(folder: str, kind: str, owner: int, keys: np.ndarray, columns: list[np.ndarray]) -> None:
+    """Files that appear whole or not at all, also when a task is repeated.
+
+    Few values differ, so each distinct row of them is stored once, and its number by key.
+    """
+    _, where, which = np.unique(chained([x.astype(np.uint64) for x in columns]), return_index=True, return_inverse=True)
+    for name, array in (("keys", keys), ("rows", which.astype(np.min_scalar_type(len(where)))), ("values", np.stack(columns, axis=1)[where])):
         path = f"{folder}/{kind}-{owner}-{name}.npy"
         unfinished = f"{path}.{uuid.uuid4().hex}"
         with open(unfinished, "wb") as file:
@@ -115,38 +147,39 @@ def _by_size(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
-def _store_pairs(folder: str, bits: int):
+def _store_runs(folder: str, length: int, bits: int):
     def run(sent: pa.Table) -> pa.Table:
         owner = sent["owner"][0].as_py()
-        first = np.repeat(_joined(sent["first"], np.uint64), _joined(sent["followers"], np.uint32))
-        second, counts = _joined(sent["second"], np.uint64), _joined(sent["counts"], np.uint32)
-        keys, where, which = np.unique(pair_keys(first, second, bits), return_index=True, return_inverse=True)
+        contexts = np.concatenate([np.frombuffer(x, np.uint64).reshape(length - 1, -1) for x in sent["contexts"].to_pylist()], axis=1)
+        words = [*np.repeat(contexts, _joined(sent["followers"], np.uint32), axis=1), _joined(sent["last"], np.uint64)]
+        counts, totals = _joined(sent["counts"], np.int64), _joined(sent["totals"], np.int64)
+        keys, where, which = np.unique(run_keys(words, bits)[0], return_index=True, return_inverse=True)
         counts = np.bincount(which, weights=counts).astype(np.int64)
-        first, second = first[where], second[where]
-        _save(folder, "pairs", owner, keys, counts.astype(np.uint32))
-        names, context = np.unique(first, return_inverse=True)
-        sums = [np.bincount(context, weights=w) for w in (counts, counts == 1, counts == 2, counts > 2)]
-        _save(folder, "contexts", owner, names, np.stack(sums, axis=1))
-        words, word = np.unique(second, return_inverse=True)
-        before, total = np.bincount(word).astype(np.uint32), np.bincount(word, weights=counts).astype(np.int64)
-        parts = [np.split(x, _borders(words, bits)) for x in (words, before, total)]
-        rows = [(k, *(x.tobytes() for x in own)) for k, own in enumerate(zip(*parts, strict=True)) if len(own[0])]
-        sizes = pa.array([_by_size(counts)] + [[0] * 4] * (len(rows) - 1), pa.list_(pa.int64()))
-        columns = [pa.array(x) for x in zip(*rows, strict=True)]
-        return pa.table([columns[0].cast(pa.int32()), *columns[1:], sizes], names=["owner", "words", "before", "total", "sizes"])
+        totals = np.bincount(which, weights=totals).astype(np.int64) if len(totals) else counts
+        words = [x[where] for x in words]
+        _save(folder, f"runs-{length}", owner, keys, [counts])
+        names, context = np.unique(chained(words[:-1]), return_inverse=True)
+        _save(folder, f"contexts-{length}", owner, names, [np.bincount(context, weights=w) for w in (counts, counts == 1, counts == 2, counts > 2)])
+        # only the start of a text stands before the start of a text
+        before = np.where(words[1] == BEFORE, counts, 1)
+        sizes = [*_summed(sent["sizes"]), *_by_size(counts)]
+        return pa.Table.from_batches([record_batch(_RUNS, list(zip(*_parcels(words[1:], before, totals, bits, sizes), strict=True)))])
 
     return run
 
 
+def _summed(sizes: pa.ChunkedArray) -> list[int]:
+    return np.sum(sizes.to_pylist(), axis=0).astype(int).tolist()
+
+
 def _store_words(folder: str):
     def run(sent: pa.Table) -> pa.Table:
         owner = sent["owner"][0].as_py()
-        words, which = np.unique(_joined(sent["words"], np.uint64), return_inverse=True)
-        before = np.bincount(which, weights=_joined(sent["before"], np.uint32))
-        total = np.bincount(which, weights=_joined(sent["total"], np.int64))
-        _save(folder, "words", owner, words, np.stack([total, before], axis=1))
+        words, which = np.unique(_joined(sent["last"], np.uint64), return_inverse=True)
+        before, total = (np.bincount(which, weights=_joined(sent[x], np.int64)) for x in ("counts", "totals"))
+        _save(folder, "words", owner, words, [total, before])
         facts = {"n_words": len(words), "n_tokens": int(total.sum()), "n_pairs": int(before.sum())}
-        return pa.table({k: [v] for k, v in facts.items()} | {"sizes": pa.array([_by_size(before)], pa.list_(pa.int64()))})
+        return pa.table({k: [v] for k, v in facts.items()} | {"sizes": pa.array([[*_summed(sent["sizes"]), *_by_size(before)]], pa.list_(pa.int64()))})
 
     return run
 
@@ -167,11 +200,11 @@ def discounts(sizes: list[int]) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def _mapped(folder: str, kind: str, owner: int) -> tuple[np.ndarray, np.ndarray] | None:
+def _mapped(folder: str, kind: str, owner: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     path = f"{folder}/{kind}-{owner}"
     if not os.path.exists(f"{path}-keys.npy"):
         return None
-    return np.load(f"{path}-keys.npy", mmap_mode="r"), np.load(f"{path}-values.npy", mmap_mode="r")
+    return np.load(f"{path}-keys.npy", mmap_mode="r"), np.load(f"{path}-rows.npy", mmap_mode="r"), np.load(f"{path}-values.npy")
 
 
 def _look_up(folder: str, kind: str, hashes: np.ndarray, bits: int, width: int) -> np.ndarray:
@@ -184,32 +217,41 @@ def _look_up(folder: str, kind: str, hashes: np.ndarray, bits: int, width: int)
             own = distinct[borders[owner] : borders[owner + 1]]
             place = np.minimum(np.searchsorted(stored[0], own), len(stored[0]) - 1)
             hit = stored[0][place] == own
-            values[np.flatnonzero(hit) + borders[owner]] = stored[1][place[hit]].reshape(-1, width)
+            values[np.flatnonzero(hit) + borders[owner]] = stored[2][stored[1][place[hit]]]
     return values[which]
 
 
-class PairModel:
-    """The stored counts, and the few numbers that turn them into probabilities."""
+class RunModel:
+    """The stored counts, and the few numbers that turn them into probabilities.
 
-    def __init__(self, folder: str, bits: int, n_words: int, n_tokens: int, n_pairs: int, pair_sizes: list[int], word_sizes: list[int], freed: float) -> None:
-        self.folder, self.bits = folder, bits
+    ``sizes`` has the numbers of counts of 1 to 4 for single words, pairs and so on.
+    """
+
+    def __init__(self, folder: str, bits: int, n_words: int, n_tokens: int, n_pairs: int, sizes: list[list[int]]) -> None:
+        self.folder, self.bits, self.order = folder, bits, len(sizes)
         self.n_words, self.n_tokens, self.n_pairs = n_words, n_tokens, n_pairs
-        self.pair_discounts, self.word_discounts, self.freed = discounts(pair_sizes), discounts(word_sizes), freed
-
-    def probabilities(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each second word's probability after the first, and its plain count."""
-        total, before = _look_up(self.folder, "words", second, self.bits, 2).T
-        off = self.word_discounts[np.minimum(before, 3).astype(int)]
-        own = (before - off + self.freed / (self.n_words + 1)) / self.n_pairs if self.n_pairs else np.ones(len(second))
-        count = _look_up(self.folder, "pairs", pair_keys(first, second, self.bits), self.bits, 1)[:, 0]
-        context = _look_up(self.folder, "contexts", first, self.bits, 4)
-        seen = np.maximum(context[:, 0], 1)
-        rest = np.where(context[:, 0] > 0, context[:, 1:] @ self.pair_discounts[1:] / seen, 1.0)
-        return (count - self.pair_discounts[np.minimum(count, 3).astype(int)]) / seen + rest * own, total
-
-
-def train(docs: DataFrame) -> PairModel:
-    """The model of all texts in ``docs``."""
+        self.discounts = [discounts(own) for own in sizes]
+        self.freed = float(self.discounts[0][1:] @ [*sizes[0][:2], n_words - sum(sizes[0][:2])])
+
+    def probabilities(self, *run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each last word's probability after the ones before it, and its plain count."""
+        total, before = _look_up(self.folder, "words", run[-1], self.bits, 2).T
+        off = self.discounts[0][np.minimum(before, 3).astype(int)]
+        likely = (before - off + self.freed / (self.n_words + 1)) / self.n_pairs if self.n_pairs else np.ones(len(before))
+        for length, taken in enumerate(self.discounts[1 : len(run)], 2):
+            keys, names = run_keys(list(run[-length:]), self.bits)
+            count = _look_up(self.folder, f"runs-{length}", keys, self.bits, 1)[:, 0]
+            context = _look_up(self.folder, f"contexts-{length}", names, self.bits, 4)
+            seen = np.maximum(context[:, 0], 1)
+            rest = np.where(context[:, 0] > 0, context[:, 1:] @ taken[1:] / seen, 1.0)
+            likely = (count - taken[np.minimum(count, 3).astype(int)]) / seen + rest * likely
+        return likely, total
+
+
+def train(docs: DataFrame, order: int = 3) -> RunModel:
+    """The model of all runs of up to ``order`` words, two at least, in ``docs``."""
+    if order < 2:
+        raise ValueError("a model needs runs of two words at least")
     spark = docs.sparkSession
     path = scratch_path(spark, "language-model")
     if "://" in path and not path.startswith("file:"):
@@ -217,30 +259,24 @@ def train(docs: DataFrame) -> PairModel:
     folder = local_path(path)
     os.makedirs(folder, exist_ok=True)
     bits = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")) - 1, 1).bit_length(), 12)
-    pairs = id_and_bytes(docs).select("data").mapInArrow(_count_pairs(bits), "owner int, first binary, followers binary, second binary, counts binary")
-    followed = written(pairs.groupBy("owner").applyInArrow(_store_pairs(folder, bits), "owner int, words binary, before binary, total binary, sizes array<long>"), "followed")
-    words = followed.drop("sizes").groupBy("owner").applyInArrow(_store_words(folder), "n_words long, n_tokens long, n_pairs long, sizes array<long>")
-    words = written(words, "words")
-
-    def sizes(df: DataFrame) -> list[int]:
-        return [x or 0 for x in df.agg(*(F.sum(F.col("sizes")[k]) for k in range(4))).first()]
-
-    n_words, n_tokens, n_pairs = (x or 0 for x in words.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_pairs")).first())
-    word_sizes = sizes(words)
-    more = n_words - sum(word_sizes[:2])
-    freed = float(discounts(word_sizes)[1:] @ [*word_sizes[:2], more])
-    return PairModel(folder, bits, n_words, n_tokens, n_pairs, sizes(followed), word_sizes, freed)
+    runs = id_and_bytes(docs).select("data").mapInArrow(_count_runs(order, bits), _RUNS_SQL)
+    for length in range(order, 1, -1):
+        runs = runs.groupBy("owner").applyInArrow(_store_runs(folder, length, bits), _RUNS_SQL)
+    words = written(runs.groupBy("owner").applyInArrow(_store_words(folder), "n_words long, n_tokens long, n_pairs long, sizes array<long>"), "words")
+    facts = words.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_pairs"), *(F.sum(F.col("sizes")[k]) for k in range(4 * order))).first()
+    n_words, n_tokens, n_pairs, *sizes = (x or 0 for x in facts)
+    return RunModel(folder, bits, n_words, n_tokens, n_pairs, [sizes[k : k + 4] for k in range(4 * order - 4, -1, -4)])
 
 
-def score(docs: DataFrame, model: PairModel, held_out: Column) -> DataFrame:
+def score(docs: DataFrame, model: RunModel, held_out: Column) -> DataFrame:
     """Per text: its tokens, those the model knows, and log10 probabilities by plain
     add-one word counts (``base_score``) and by the model (``score``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _grouped(batches, ("data", "doc_id", "held_out"), 1 << 22):
             texts, ids, held = zip(*group, strict=True)
-            first, second, ends = _tokens(list(texts))
-            likely, count = model.probabilities(first, second)
+            words, ends = _tokens(list(texts), model.order)
+            likely, count = model.probabilities(*words)
             starts = np.r_[0, ends[:-1]]
             base = np.log10((count + 1) / (model.n_tokens + model.n_words + 1))
             sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, np.log10(likely))]
