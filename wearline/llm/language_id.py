@@ -47,8 +47,8 @@ def _letter_vectors(letters: np.ndarray) -> np.ndarray:
     return (2 * bits.astype(np.int8) - 1).astype(np.int8)
 
 
-def text_vectors(texts: list[str]) -> np.ndarray:
-    """One unit vector for each text; zeros for one without letters."""
+def _letter_triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letter triples of all texts, and which text each is from."""
     codes, owners = [], []
     for k, text in enumerate(texts):
         points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -60,9 +60,19 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     triples = np.concatenate([np.lib.stride_tricks.sliding_window_view(x, 3) for x in codes if len(x) > 2] or [np.empty((0, 3), np.uint32)])
     owner = np.concatenate(owners)
     some = (triples > 0).any(axis=1)
-    triples, owner = triples[some].astype(np.uint64), owner[some]
+    return triples[some].astype(np.uint64), owner[some]
+
+
+def text_vectors(texts: list[str]) -> np.ndarray:
+    """One unit vector for each text; zeros for one without letters."""
+    return _vectors_and_triples(texts)[0]
+
+
+def _vectors_and_triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's unit vector and its number of letter triples."""
+    triples, owner = _letter_triples(texts)
     if not len(triples):
-        return np.zeros((len(texts), DIMENSIONS), np.float32)
+        return np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), int)
     packed = triples @ np.array([1 << 42, 1 << 21, 1], np.uint64)
     kinds, kind = np.unique(packed, return_inverse=True)
     names = [(kinds >> np.uint64(shift)) & np.uint64((1 << 21) - 1) for shift in (42, 21, 0)]
@@ -76,7 +86,7 @@ def text_vectors(texts: list[str]) -> np.ndarray:
         here = (kind >= start) & (kind < start + 4096)
         counts = np.bincount(owner[here] * 4096 + kind[here] - start, minlength=len(texts) * 4096).reshape(-1, 4096)[:, : len(bound)]
         total += counts.astype(np.float32) @ bound.astype(np.float32)
-    return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
+    return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9), np.bincount(owner, minlength=len(texts))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[tuple]]:
@@ -135,11 +145,21 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], held_out: Column)
     return texts.mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_score: float = 0.1, short: int = 200) -> DataFrame:
+def least_scores(n_triples: np.ndarray, most: float = 0.1) -> np.ndarray:
+    """The cosine that a text of so many letter triples must reach to be in a language.
+
+    Sentences of n triples have cosines around the root of n / (n + 200) with their
+    language's profile.  Half of that is asked for, less three standard deviations of
+    unrelated vectors' cosines, and never more than ``most``.
+    """
+    return np.minimum(np.sqrt(n_triples / (n_triples + 200)) / 2 - 3 / np.sqrt(DIMENSIONS), most)
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_score: float = 0.1) -> DataFrame:
     """The rows of ``docs`` whose text has letters and resembles a profile a little.
 
-    Unrelated vectors have cosines around 0.03, and real sentences pass 0.2.  Texts of
-    fewer than ``short`` characters say too little to be judged, and stay.
+    Longer texts have to resemble one more, up to a cosine of ``least_score``.  Without
+    profiles there is nothing to compare with, and every text that has letters stays.
     """
     matrix = np.array(list(profiles.values()), np.float32).reshape(-1, DIMENSIONS).T
 
@@ -147,9 +167,9 @@ def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_sc
         for batch in batches:
             known = []
             for group in _groups([batch], "text"):
-                vectors = text_vectors([text or "" for (text,) in group])
-                best = (vectors @ matrix).max(axis=1, initial=0)
-                known += [row.any() and (len(text) < short or score >= least_score) for (text,), row, score in zip(group, vectors, best, strict=True)]
+                vectors, n_triples = _vectors_and_triples([text or "" for (text,) in group])
+                alike = (vectors @ matrix).max(axis=1) >= least_scores(n_triples, least_score) if profiles else True
+                known += ((n_triples > 0) & alike).tolist()
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
