@@ -10,8 +10,9 @@ decided neighbour.  The borders of an article count as decided neighbours, so a
 of short lines keeps them all.  At equal distance the block stays.  If a page marks
 its article, nothing outside it stays.
 
-A null page counts as empty, and a page without text gives an empty text.  Markup that
-is never closed ends with its container.  Repeated rows are treated alike.
+A null page counts as empty, and a page without text gives an empty text.  Markup Markup that
+is never closed ends with its container, and a head with the first thing that cannot
+stand in it.  Repeated rows are treated alike.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ _BLOCK_TAGS = frozenset(
     "legend li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 _UNSEEN_TAGS = frozenset("head script style noscript template iframe object svg canvas math audio video select textarea button".split())
+_HEAD_TAGS = frozenset("base link meta title style script noscript template".split())
 _FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 _FURNITURE_NAMES = re.compile(
@@ -83,6 +85,8 @@ class Blocks(HTMLParser):
         self.linked, self.links = 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open[-1].tag == "head" and tag not in _HEAD_TAGS):
+            self._close({"head"}, set())
         if tag in _BLOCK_TAGS:
             self.finish()
         elif tag == "br":
@@ -120,6 +124,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close({"head"}, set())
         if not self.open[-1].unseen:
             self.parts.append(data)
             if self.links:
