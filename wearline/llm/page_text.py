@@ -3,7 +3,10 @@
 A page is cut into blocks at its block-level tags.  The first pass decides the clear
 ones.  Page furniture goes: menus, headers, footers, sidebars, forms, notices, adverts
 and comments, as their tags, roles and class names say, and blocks that are mostly
-links.  Long blocks with the stop-word density of prose stay.
+links.  Long blocks with the stop-word density of prose stay.  They also disprove names
+such as ``sidebar`` or ``widget`` on the elements around them, which often wrap the main
+text; its short blocks are then unclear.  Names such as ``comments`` or ``cookies``
+hold against prose, unless the element is also named as content.
 
 The second pass settles the short and unclear blocks: each inherits from the nearest
 decided neighbour.  The borders of an article count as decided neighbours, so a page
@@ -44,10 +47,16 @@ _UNSEEN_TAGS = frozenset("head script style noscript template iframe object svg
 _HEAD_TAGS = frozenset("base link meta title style script noscript template".split())
 _FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
-    r"popup|privacy|promo\w*|related|replies|reply|responses|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+#: Names of parts that are text themselves, but not the page's own.
+_FOREIGN_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|consent|cookies?|copyright|disqus|footer|gdpr|modal|newsletter|notice|popup|privacy|promo\w*|related|replies|reply|responses|"
+    r"sponsor\w*|subscribe)(?:$|[\s_-])"
 )
+#: Names of parts that hold no prose, if they are what they say.
+_LAYOUT_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|breadcrumbs?|login|masthead|menu|nav|navbar|navigation|share|sharing|sidebar|signup|social|toolbar|widget)(?:$|[\s_-])")
+#: Names that tell what a page has or lacks, not what the element is.
+_STATE_NAMES = re.compile(r"(?<!\S)(?:(?:no|has|with|without)-\S+|\S+-(?:open|closed|enabled|disabled))(?!\S)")
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Blocks of fewer words are never decided by their words alone.
@@ -59,12 +68,21 @@ KEEP, DROP, UNCLEAR = 1, -1, 0
 _WHITE = re.compile(r"\s+")
 
 
+@dataclass
+class Part:
+    """An element with a layout name, which prose in it disproves."""
+
+    above: Part | None
+    prose: bool = False
+
+
 @dataclass
 class Element:
     tag: str
     furniture: bool
     unseen: bool
     article: bool
+    part: Part | None = None
 
 
 @dataclass
@@ -72,6 +90,7 @@ class Block:
     text: str
     verdict: int
     article: bool
+    part: Part | None
 
 
 class Blocks(HTMLParser):
@@ -97,12 +116,17 @@ class Blocks(HTMLParser):
             self._close({tag}, {"ul", "ol", "table", "dl", "div", "article", "section", "main", "body", "aside", "nav", "form", "footer", "header", "blockquote"})
         above, given = self.open[-1], {name: (value or "").lower() for name, value in attrs}
         article = tag in ("article", "main") or given.get("role") in ("article", "main")
-        names = f"{given.get('class', '')} {given.get('id', '')}"
+        names = _STATE_NAMES.sub("", f"{given.get('class', '')} {given.get('id', '')}")
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
         furniture = tag in _FURNITURE_TAGS or (tag == "header" and not above.article) or given.get("role") in _FURNITURE_ROLES
+        part = above.part
         if tag not in ("html", "body", "main"):
-            furniture = furniture or _FURNITURE_NAMES.search(names) is not None
-        self.open.append(Element(tag, above.furniture or furniture, above.unseen or hidden or tag in _UNSEEN_TAGS, (above.article or article) and not furniture))
+            foreign = _FOREIGN_NAMES.search(names) is not None
+            content = foreign and not _CONTENT_NAMES.isdisjoint(names.split())
+            furniture = furniture or (foreign and not content)
+            if content or _LAYOUT_NAMES.search(names):
+                part = Part(above.part)
+        self.open.append(Element(tag, above.furniture or furniture, above.unseen or hidden or tag in _UNSEEN_TAGS, (above.article or article) and not furniture, part))
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -137,7 +161,10 @@ class Blocks(HTMLParser):
             raw = "".join(self.parts)
             if text := _WHITE.sub(" ", raw).strip():
                 place = self.open[-1]
-                self.blocks.append(Block(text, self._first_verdict(text, self.linked / len(raw), place), place.article))
+                verdict, part = self._first_verdict(text, self.linked / len(raw), place), place.part
+                self.blocks.append(Block(text, verdict, place.article, part))
+                while verdict == KEEP and part and not part.prose:
+                    part.prose, part = True, part.above
         self.parts, self.linked = [], 0
 
     @staticmethod
@@ -172,6 +199,9 @@ def main_text(page: str) -> str:
     parser.close()
     parser.finish()
     blocks = parser.blocks
+    for block in blocks:
+        if block.part and not block.part.prose:
+            block.verdict = DROP
     if any(block.article and block.verdict != DROP for block in blocks):
         blocks = [block for block in blocks if block.article and block.verdict != DROP]
         # the article's borders are decided neighbours
