@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.helpers import ODD, documents, prose
 from wearline.llm import decontaminate, exact_dedup, near_dedup, substring_dedup
@@ -105,6 +106,17 @@ def test_contamination_counts_covered_words(spark):
     assert [found[k] for k in (1, 2, 3, 6, 7, 8)] == [(0, [], False)] * 6
 
 
+def test_contamination_is_reported_row_by_row_for_any_number_of_items(spark, monkeypatch):
+    first, second = prose(21, 20), prose(22, 20)
+    docs = documents(spark, [first, second, f"{first} {second}", prose(23, 30)]).withColumn("doc_id", F.expr("if(doc_id < 3, null, 3L)"))
+    items = spark.createDataFrame([(1, first), (2, second)], "item_id long, text string")
+    expected = [(3, 0, []), (3, 40, ["1", "2"]), (None, 20, ["1"]), (None, 20, ["2"])]
+    for words in (decontaminate.BLOCK_WORDS, 1):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", words)
+        found = [(r["doc_id"], r["n_hit"], r["items"]) for r in decontaminate.contamination(docs, items).collect()]
+        assert sorted(found, key=str) == expected
+
+
 def test_proximity_search_allows_moved_words(spark):
     docs = documents(spark, ["one two extra three four", "four one"])
     wanted = decontaminate.phrases([("q", b"one two three four")], 13)

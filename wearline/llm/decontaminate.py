@@ -182,15 +182,15 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, one_in: i
     A document is contaminated when a window of an item occurs in it and at
     least one in ``one_in`` of its words lies in such windows.
     """
-    texts = id_and_bytes(docs)
+    # ids may be null or repeated; written keys stay the same for every block
+    rows = written(id_and_bytes(docs).withColumn("row", F.monotonically_increasing_id()), "texts")
+    texts = rows.select(F.col("row").alias("doc_id"), "data")
     queries = items.select(F.col("item_id").cast("string").alias("item"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
     found = []
     for wanted in _blocks(queries, window):
         found.append(search(build_index(texts, wanted.terms, gap=window), wanted))
-    whole = found[0]
-    if len(found) > 1:
-        merged = [F.max("n_words").alias("n_words"), *(F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items"))]
-        whole = reduce(DataFrame.union, found).groupBy("doc_id").agg(*merged)
+    merged = [F.max("n_words").alias("n_words"), *(F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items"))]
+    whole = reduce(DataFrame.union, found).groupBy(F.col("doc_id").alias("row")).agg(*merged).join(rows.select("row", "doc_id"), "row")
     hit = covered_words(F.col("spans"), F.col("n_words"))
     names = F.array_sort(F.array_distinct("items"))
     judged = whole.select("doc_id", "n_words", hit.alias("n_hit"), names.alias("items"))
