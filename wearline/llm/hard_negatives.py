@@ -109,14 +109,14 @@ def _best_in_windows(anchors: dict, rows: dict, k: int, share: int) -> Iterator[
     """For each positive, the ``k`` best rows of other labels that score at most as
     high as it does, and at least ``share`` percent of that."""
     index, items = Index(rows["x"]), rows["item"]
-    tops = anchors["positives"]  # from the highest score down; missing ones are NaN
-    left = np.flatnonzero(np.nanmax(tops, axis=1, initial=-1) >= 0)
-    lowest = np.nanmin(np.where(tops >= 0, tops, np.nan)[left], axis=1) if len(left) else np.empty(0)
+    tops = anchors["positives"]  # missing ones are -1; below 0, no score is in a window
+    left = np.flatnonzero(tops.max(axis=1) >= 0)
+    lowest = np.where(tops >= 0, tops, tops.max(axis=1, keepdims=True))[left].min(axis=1).astype(float)
     for step in (0.97, 0.9, share / 100):
         if not len(left):
             break
         last = step == share / 100
-        least = np.ceil(share * lowest / 100) if last else step * lowest
+        least = step * lowest * (1 - 1e-9)
         i, j, score = index.search(anchors["x"][left], least)
         other = rows["label"][j] != anchors["label"][left[i]]
         i, j, score = i[other], j[other], score[other]
@@ -142,11 +142,11 @@ def _met(find: Callable[[dict, dict], Iterator[tuple]], scale: int) -> Callable[
             sides = []
             for t in (anchors, rows):
                 sides.append({"item": t["item"].to_numpy(), "label": t["label"].to_numpy(), "x": _whole_numbers(t["embedding"], width, scale)})
+            if "positives" in anchors.column_names:
+                sides[0]["positives"] = np.array(anchors["positives"].to_pylist())
             if np.abs(sides[0]["x"]).max(initial=0) * np.abs(sides[1]["x"]).max(initial=0) * width >= 2.0**53:
                 for side in sides:  # beyond what doubles hold exactly
-                    side["x"] = np.vectorize(int, otypes=[object])(side["x"])
-            if "positives" in anchors.column_names:
-                sides[0]["positives"] = np.array(anchors["positives"].to_pylist(), float)
+                    side |= {c: np.vectorize(int, otypes=[object])(side[c]) for c in ("x", "positives") if c in side}
             few = max(1, (1 << 22) // rows.num_rows)
             for start in range(0, anchors.num_rows, few):
                 found += find({name: column[start : start + few] for name, column in sides[0].items()}, sides[1])
@@ -192,14 +192,15 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, n_positives: int = 5, n_n
     best = best.withColumn("place", F.row_number().over(Window.partitionBy("anchor").orderBy(*order))).where(F.col("place") <= n_positives)
     best = written(best, "positives")
 
-    scores = best.groupBy("anchor").agg(F.map_from_entries(F.collect_list(F.struct("place", F.col("score").cast("double")))).alias("by_place"))
-    tops = F.array(*(F.coalesce(F.try_element_at("by_place", F.lit(k + 1)), F.lit(float("nan"))) for k in range(n_positives)))
+    scores = best.groupBy("anchor").agg(F.map_from_entries(F.collect_list(F.struct("place", "score"))).alias("by_place"))
+    tops = F.array(*(F.coalesce(F.try_element_at("by_place", F.lit(k + 1)), F.lit(-1)) for k in range(n_positives)))
     with_tops = anchors.join(scores.select(F.col("anchor").alias("item"), tops.alias("positives")), "item")
     near = written(_joined(with_tops, rows, blocks, lambda a, r: _best_in_windows(a, r, n_negatives, share), scale), "negatives")
 
     negatives = near.select("anchor", F.col("item").alias("negative_id"), F.col("score").alias("negative_score"))
     pairs = best.select("anchor", F.col("item").alias("positive_id"), F.col("score").alias("positive_score")).join(negatives, "anchor")
-    pairs = pairs.where((F.lit(share) * F.col("positive_score") <= 100 * F.col("negative_score")) & (F.col("negative_score") <= F.col("positive_score")))
+    low, high = (F.col(c).cast("decimal(20,0)") for c in ("negative_score", "positive_score"))
+    pairs = pairs.where((share * high <= 100 * low) & (low <= high))
     by_score = Window.partitionBy("anchor", "positive_id").orderBy(F.col("negative_score").desc(), "negative_id")
     ranked = pairs.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= n_negatives)
     return ranked.select(F.col("anchor").alias("anchor_id"), "positive_id", "rank", "negative_id", "positive_score", "negative_score")
