@@ -163,16 +163,18 @@ def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least_sc
     """
     matrix = np.array(list(profiles.values()), np.float32).reshape(-1, DIMENSIONS).T
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = []
-            for group in _groups([batch], "text"):
+    @F.arrow_udf("boolean")
+    def known(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            kept = []
+            for group in _groups([pa.RecordBatch.from_arrays([batch], ["text"])], "text"):
                 vectors, n_triples = _vectors_and_triples([text or "" for (text,) in group])
                 alike = (vectors @ matrix).max(axis=1) >= least_scores(n_triples, least_score) if profiles else True
-                known += ((n_triples > 0) & alike).tolist()
-            yield batch.filter(pa.array(known, pa.bool_()))
+                kept += ((n_triples > 0) & alike).tolist()
+            yield pa.array(kept, pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    # only the text goes to Python, and one answer a row comes back
+    return docs.where(known("text"))
 
 
 def is_held_out(key: str = "doc_id") -> Column:
