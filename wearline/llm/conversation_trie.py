@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.llm.tables import read, record_batch, with_facts, written
+from wearline.llm.tables import read, record_batch, written
+from wearline.operators.joins import with_facts
 from wearline.operators.ordering import ordered_positions
 
 BLOCK = 4

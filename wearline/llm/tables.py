@@ -45,15 +45,3 @@ def record_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``rejected``; a row without an id stays."""
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-
-
-def with_facts(rows: DataFrame, facts: DataFrame, keys: list[str], weight: str, total: int) -> DataFrame:
-    """``rows`` with the columns of ``facts``, which has one row for each key; null without one.
-
-    ``weight`` says how many rows have the key, ``total`` how many rows there are.  At most
-    a thousand keys can have over a thousandth of all rows.  These are broadcast, so that
-    their rows stay where they are; all others meet their facts by key.
-    """
-    hot = F.broadcast(facts.where(F.col(weight) * 1000 > total))
-    spread = rows.join(hot, keys)
-    return spread.unionByName(rows.join(hot.select(*keys), keys, "left_anti").join(facts, keys, "left"))
