@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearline.operators import metrics as M
 from wearline.operators.curation import clustered_by_chunk, current_readings, current_truth
-from wearline.operators.features import minmax_per_unit, rolling_means
+from wearline.operators.features import minmax_per_unit, rolling_means, smooth_and_scale
 from wearline.operators.labels import alarm_zone, label_readings
 from wearline.operators.ordering import exact_median, ordered_positions
 from wearline.operators.profile import equal_width_histogram, missing_counts
@@ -315,3 +315,14 @@ def test_row_folds_cover_all_folds(spark):
     df = spark.range(0, 500).select((F.col("id") % 5).alias("unit_id"), F.col("id").alias("cycle_time"))
     folds = {r["fold"] for r in row_folds(df, 4).select("fold").distinct().collect()}
     assert folds == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("value", [0.1, 0.7])
+def test_a_constant_unit_has_no_scaled_values(spark, value):
+    """Sums of equal readings round, which must not look like a change; also across chunks."""
+    rows = [(unit, c // 5 if unit == 2 else 0, c, None if c == 7 else value) for unit in (1, 2) for c in range(1, 30)]
+    df = spark.createDataFrame(rows, "unit_id long, chunk int, cycle_time int, x double")
+    got = smooth_and_scale(df, ["x"]).collect()
+    assert len(got) == len(rows)
+    assert {r["x_rollingmean_4"] for r in got} == {value}
+    assert {r["x_rollingmean_4_norm"] for r in got} == {None}

@@ -17,7 +17,7 @@ unscaled means instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,34 +67,41 @@ def rolling_means(
         raise ValueError("width must be at least 1")
     keys = list(keys or [UNIT])
     order = Window.partitionBy(*keys, CHUNK).orderBy(CYCLE)
-    frame = order.rowsBetween(-(width - 1), 0)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = df.withColumns({f"_v_{c}": present(c) for c in channels})
     step = step.withColumns(
-        {"_rn": F.row_number().over(order), "_cnt": F.count(F.lit(1)).over(whole)}
-        | {f"_s_{c}": F.sum(f"_v_{c}").over(frame) for c in channels}
-        | {f"_n_{c}": F.count(f"_v_{c}").over(frame) for c in channels}
+        {"_rn": F.row_number().over(order)}
+        | {f"_p{j}_{c}": F.lag(f"_v_{c}", j).over(order) for c in channels for j in range(1, width)}
     )
-    if width == 1:
-        means = {mean_col(c, width): F.col(f"_v_{c}") for c in channels}
-        return step.withColumns(means).drop(*[c for c in step.columns if c.startswith("_") and c not in df.columns])
-
-    halo = _halo(df, channels, width, keys)
-    joined = step.join(halo.hint("shuffle_hash"), [*keys, CHUNK], "left")
-    # The j-th last borrowed reading (j = 1 is the latest) belongs to the
-    # frame of the chunk's rows 1 .. width - j.
-    borrowed = [F.try_element_at(F.col("_halo"), F.lit(-j)) for j in range(1, width)]
-    means = {}
-    for c in channels:
-        total = F.coalesce(F.col(f"_s_{c}"), F.lit(0.0))
-        count = F.col(f"_n_{c}")
-        for j, h in enumerate(borrowed, start=1):
-            inside = F.col("_rn") <= width - j
-            total = total + F.when(inside, F.coalesce(h[c], F.lit(0.0))).otherwise(F.lit(0.0))
-            count = count + F.when(inside & h[c].isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        means[mean_col(c, width)] = F.when(count > 0, total / count).cast(T.DoubleType())
-    helpers = [c for c in joined.columns if c.startswith("_") and c not in df.columns]
-    return joined.withColumns(means).drop(*helpers)
+    if width > 1:
+        step = step.join(_halo(df, channels, width, keys).hint("shuffle_hash"), [*keys, CHUNK], "left")
+        # The j-th reading before the chunk's n-th one is a borrowed one if n <= j;
+        # the latest of these is the array's last element.
+        step = step.withColumns(
+            {
+                f"_p{j}_{c}": F.coalesce(
+                    f"_p{j}_{c}", F.try_element_at("_halo", F.when(F.col("_rn") <= j, F.col("_rn") - 1 - j))[c]
+                )
+                for c in channels
+                for j in range(1, width)
+            }
+        )
+    means = {mean_col(c, width): frame_mean([F.col(f"_v_{c}"), *(F.col(f"_p{j}_{c}") for j in range(1, width))]) for c in channels}
+    helpers = [c for c in step.columns if c.startswith("_") and c not in df.columns]
+    return step.withColumns(means).drop(*helpers)
+
+
+def frame_mean(values: list[Column]) -> Column:
+    """The mean of the non-NULL values; NULL without any.
+
+    Equal values are their own mean.  Their sum divided by their number can differ
+    from them in the last digit, and scaling would stretch that to 0 and 1.
+    """
+    if len(values) == 1:
+        return values[0]
+    total = sum((F.coalesce(v, F.lit(0.0)) for v in values[1:]), F.coalesce(values[0], F.lit(0.0)))
+    count = sum((v.isNotNull().cast("int") for v in values[1:]), values[0].isNotNull().cast("int"))
+    least = F.least(*values)
+    return F.when(least == F.greatest(*values), least).when(count > 0, total / count).cast(T.DoubleType())
 
 
 def spanning_chunks(df: DataFrame, keys: list[str]) -> DataFrame:

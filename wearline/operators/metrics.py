@@ -143,6 +143,30 @@ def exact_auc(df: DataFrame, group_cols: list[str], label: str = "label", score:
     )
 
 
+def roc_points(df: DataFrame, group_cols: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """One row per group and distinct score: how many rows score at least as high
+    (``n_alarms``), and the ``tpr``, ``fpr`` and ``precision`` of raising an alarm for them.
+
+    A rate is NULL when the group has no row of its class.  Counts add up from the
+    highest score down by a distributed running sum.
+    """
+    y = F.col(label)
+    per_score = df.groupBy(*group_cols, F.col(score).alias("threshold")).agg(
+        F.count_if(y == 1).alias("pos"), F.count_if(y != 1).alias("neg")
+    )
+    ranked = ordered_positions(per_score.withColumn("_down", -F.col("threshold")), ["_down"], group_cols, running=["pos", "neg"])
+    totals = per_score.groupBy(*group_cols).agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    n_alarms = F.col("pos__sum") + F.col("neg__sum")
+    return ranked.join(totals, group_cols).select(
+        *group_cols,
+        "threshold",
+        n_alarms.cast("long").alias("n_alarms"),
+        safe_ratio(F.col("pos__sum"), F.col("_pos")).alias("tpr"),
+        safe_ratio(F.col("neg__sum"), F.col("_neg")).alias("fpr"),
+        safe_ratio(F.col("pos__sum"), n_alarms).alias("precision"),
+    )
+
+
 def won_share(wins: Column, n_pos: Column, n_neg: Column) -> Column:
     """The share of all pairs that were won; the number of pairs may pass a long."""
     return F.when((n_pos > 0) & (n_neg > 0), wins / n_pos.cast("double") / n_neg.cast("double"))

@@ -8,6 +8,8 @@ Inputs are the landed lines ``(file_name, line_no, line)``: the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from wearline.operators.labels import alarm_zone, build_side
 from wearline.operators.ordering import ordered_positions
 from wearline.operators.selection import channels_to_keep
 from wearline.plans.feature_chain import saved_features
-from wearline.plans.sql_parts import clean, long_channels
+from wearline.plans.sql_parts import clean, long_channels, rolling_mean
 from wearline.schema import CHANNELS, CYCLE, LOG_FIELDS, ROLLING_WIDTH, VARIANCE_THRESHOLD
 from wearline.session import checkpoint_clustered, scratch_path
 from wearline.sources.log_files import (
@@ -38,6 +40,21 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).log_lines
 
 
+# -------------------------------------------------------------------- scan
+
+def scan_delimited_text(spark: SparkSession, root: str, separator: str = " ") -> DataFrame:
+    """Every landed line split on a literal separator, with all empty pieces kept.
+
+    Joining ``fields`` with the separator gives back the line."""
+    if not separator:
+        raise ValueError("the separator must not be empty")
+    fields = F.split("line", re.escape(separator), -1)
+    return _lines(spark, root).select("file_name", "line_no", fields.alias("fields"))
+
+
+SCAN_DELIMITED_TEXT_SQL = "SELECT file_name, line_no, string_split(line, ' ') AS fields FROM log_lines"
+
+
 # --------------------------------------------------------------- inventory
 
 def split_files(lines: DataFrame) -> DataFrame:
@@ -262,13 +279,11 @@ WHERE t.line_class = 'good'
 
 # ---------------------------------------------------------------- features
 
-def log_feature_rows(lines: DataFrame, threshold: float = VARIANCE_THRESHOLD, width: int = ROLLING_WIDTH):
-    """Labelled, pruned, smoothed and scaled rows of landed logs.
+def labelled_log(lines: DataFrame) -> DataFrame:
+    """The typed log with ``rul``, ``classification`` and ``chunk``, clustered by unit and chunk.
 
-    Returns ``(wide, kept_channels, dropped_report)``; a unit is (subset,
-    split, engine)."""
-    typed = typed_sensor_log(lines)
-    rows = typed.withColumn(CHUNK, chunk_of(CYCLE)).repartition(*LOG_UNIT, CHUNK)
+    A unit is a (subset, split, engine)."""
+    rows = typed_sensor_log(lines).withColumn(CHUNK, chunk_of(CYCLE)).repartition(*LOG_UNIT, CHUNK)
     chunks = rows.groupBy(*LOG_UNIT, CHUNK).agg(F.max(CYCLE).alias("_chunk_last"))
     life = chunks.groupBy(*LOG_UNIT).agg(F.max("_chunk_last").alias("_last"))
     truth = truth_values(lines).withColumn("split", F.lit("test")).select("subset", "split", "engine", F.col("rul").alias("_truth"))
@@ -277,13 +292,19 @@ def log_feature_rows(lines: DataFrame, threshold: float = VARIANCE_THRESHOLD, wi
         F.when(F.col("split") == "train", F.col("_last")).otherwise(F.col("_truth") + F.col("_last")).alias("_life"),
     )
     chunk_info = chunks.select(*LOG_UNIT, CHUNK).join(info, LOG_UNIT)
-    labelled = (
+    return (
         rows.join(build_side(chunk_info), [*LOG_UNIT, CHUNK])
         .withColumn("rul", (F.col("_life") - F.col(CYCLE)).cast("int"))
         .withColumn("classification", alarm_zone("rul"))
         .select(*LOG_UNIT, CYCLE, "rul", "classification", CHUNK, *CHANNELS)
     )
-    labelled = checkpoint_clustered(labelled)
+
+
+def log_feature_rows(lines: DataFrame, threshold: float = VARIANCE_THRESHOLD, width: int = ROLLING_WIDTH):
+    """Labelled, pruned, smoothed and scaled rows of landed logs.
+
+    Returns ``(wide, kept_channels, dropped_report)``."""
+    labelled = checkpoint_clustered(labelled_log(lines))
     kept, dropped = channels_to_keep(labelled, CHANNELS, threshold)
     wide = smooth_and_scale(labelled, kept, width, keys=LOG_UNIT)
     return wide, kept, dropped
@@ -328,8 +349,7 @@ long_ AS ({long_channels('lab2', 'subset, split, engine, cycle_time, rul, classi
 var_ AS (SELECT split, channel, var_samp({clean('value')}) AS v, count({clean('value')}) AS n FROM long_ GROUP BY ALL),
 flat AS (SELECT DISTINCT channel FROM var_ WHERE n < 2 OR v <= 0.05),
 kept AS (SELECT * FROM long_ WHERE channel NOT IN (SELECT channel FROM flat)),
-rolled AS (SELECT *, avg({clean('value')}) OVER (PARTITION BY subset, split, engine, channel ORDER BY cycle_time
-                                                 ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS mean4 FROM kept),
+rolled AS (SELECT *, {rolling_mean('subset, split, engine, channel')} AS mean4 FROM kept),
 b AS (SELECT *, min(mean4) OVER (PARTITION BY subset, split, engine, channel) AS lo_,
                 max(mean4) OVER (PARTITION BY subset, split, engine, channel) AS hi_ FROM rolled)
 SELECT subset, split, engine, cycle_time, rul, classification, channel, value, mean4,

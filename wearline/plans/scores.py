@@ -54,6 +54,7 @@ def classifier_rows(spark: SparkSession, root: str) -> DataFrame:
         F.col("classification").alias("label"),
         F.col("predicted_alarm").alias("pred"),
         F.col("alarm_probability").alias("score"),
+        "rul",
     )
 
 
@@ -69,7 +70,7 @@ scored AS (SELECT s.*, lab.rul, lab.classification FROM s
 reg AS (SELECT model_name, unit_id, cycle_time, CAST(rul AS DOUBLE) AS y, predicted_rul AS p
         FROM scored WHERE predicted_rul IS NOT NULL),
 cls AS (SELECT model_name, unit_id, cycle_time, classification AS label, predicted_alarm AS pred,
-               alarm_probability AS score FROM scored WHERE alarm_probability IS NOT NULL)
+               alarm_probability AS score, rul FROM scored WHERE alarm_probability IS NOT NULL)
 """
 
 
@@ -375,3 +376,47 @@ SELECT model_name, horizon, horizon * 30 AS rul_from, (horizon + 1) * 30 - 1 AS
 FROM h GROUP BY model_name, horizon
 """
 )
+
+
+# ------------------------------------------------------------ alarm behaviour
+
+def alarm_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """How early each alarm classifier warns about each test unit.
+
+    ``lead_cycles`` are left at the first alarm; over 30 means a false alarm.
+    ``delay_cycles`` pass between the start of the alarm zone and the first alarm in it."""
+    cycle, alarm, in_zone = F.col(CYCLE), F.col("pred") == 1, F.col("label") == 1
+    firsts = classifier_rows(spark, root).groupBy(MODEL, UNIT).agg(
+        F.min(F.when(alarm, cycle)).alias("first_alarm_cycle"),
+        F.min_by("rul", F.when(alarm, cycle)).alias("lead_cycles"),
+        F.min(F.when(in_zone, cycle)).alias("zone_start_cycle"),
+        F.min(F.when(in_zone & alarm, cycle)).alias("_caught"),
+    )
+    return firsts.withColumn("delay_cycles", F.col("_caught") - F.col("zone_start_cycle")).drop("_caught")
+
+
+ALARM_LEAD_TIME_SQL = SCORED_SQL + """
+SELECT model_name, unit_id, min(cycle_time) FILTER (WHERE pred = 1) AS first_alarm_cycle,
+       arg_min(rul, cycle_time) FILTER (WHERE pred = 1) AS lead_cycles,
+       min(cycle_time) FILTER (WHERE label = 1) AS zone_start_cycle,
+       min(cycle_time) FILTER (WHERE label = 1 AND pred = 1) - min(cycle_time) FILTER (WHERE label = 1) AS delay_cycles
+FROM cls GROUP BY model_name, unit_id
+"""
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Alarms, true and false positive rate and precision of each alarm classifier at every
+    probability it has given, to choose the one from which it should raise an alarm."""
+    return M.roc_points(classifier_rows(spark, root), [MODEL])
+
+
+ROC_CURVE_SQL = SCORED_SQL + """
+, ps AS (SELECT model_name, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+         FROM cls GROUP BY model_name, score),
+c AS (SELECT model_name, score, sum(pos) OVER w AS pos, sum(neg) OVER w AS neg,
+             sum(pos) OVER m AS all_pos, sum(neg) OVER m AS all_neg
+      FROM ps WINDOW w AS (PARTITION BY model_name ORDER BY score DESC), m AS (PARTITION BY model_name))
+SELECT model_name, score AS threshold, CAST(pos + neg AS BIGINT) AS n_alarms, pos / nullif(all_pos, 0) AS tpr,
+       neg / nullif(all_neg, 0) AS fpr, pos / (pos + neg) AS precision
+FROM c
+"""

@@ -12,6 +12,13 @@ def clean(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
 
 
+def rolling_mean(keys: str, value: str = "value") -> str:
+    """The mean of a reading's value and the three before it; equal values are their own mean."""
+    v = clean(value)
+    frame = f"OVER (PARTITION BY {keys} ORDER BY cycle_time ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN min({v}) {frame} = max({v}) {frame} THEN min({v}) {frame} ELSE avg({v}) {frame} END"
+
+
 CURRENT_READINGS = """
 SELECT * EXCLUDE (rn_) FROM (
   SELECT *, row_number() OVER (PARTITION BY unit_id, cycle_time
@@ -63,8 +70,7 @@ var_ AS (SELECT split, channel, var_samp({clean('value')}) AS v, count({clean('v
 flat AS (SELECT DISTINCT channel FROM var_ WHERE n < 2 OR v <= 0.05),
 kept AS (SELECT * FROM long_ WHERE channel NOT IN (SELECT channel FROM flat)),
 rolled AS (
-  SELECT *, avg({clean('value')}) OVER (PARTITION BY unit_id, channel ORDER BY cycle_time
-                                        ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS mean4
+  SELECT *, {rolling_mean('unit_id, channel')} AS mean4
   FROM kept),
 bounds AS (
   SELECT *, min(mean4) OVER (PARTITION BY unit_id, channel) AS lo_,

@@ -19,7 +19,7 @@ from wearline.operators.ordering import ordered_positions
 from wearline.operators.profile import describe_columns as describe
 from wearline.operators.profile import equal_width_histogram
 from wearline.operators.profile import missing_counts as missing
-from wearline.operators.selection import channel_variances, correlation_matrix as corr_matrix
+from wearline.operators.selection import channel_variances, channels_to_keep, correlation_matrix as corr_matrix
 from wearline.operators.selection import low_variance, target_correlations as target_corr, top_correlated
 from wearline.plans.feature_chain import (
     LABEL_KEYS,
@@ -29,8 +29,8 @@ from wearline.plans.feature_chain import (
     sensor4_alarm_onset,
 )
 from wearline.plans.sql_parts import CURRENT_READINGS, CURRENT_TRUTH, FEATURES_LONG, LABELLED, clean, long_channels
-from wearline.schema import CHANNELS, CYCLE, TABLES, UNIT, mean_col, norm_col
-from wearline.session import scratch_path
+from wearline.schema import CHANNELS, CYCLE, TABLES, UNIT, VARIANCE_THRESHOLD, mean_col, norm_col
+from wearline.session import checkpoint_clustered, scratch_path
 from wearline.sources.tables import Tables, saved
 
 READING_COLUMNS = list(TABLES["cycle_readings"].fieldNames())
@@ -320,6 +320,29 @@ def low_variance_report(spark: SparkSession, root: str) -> DataFrame:
     return low_variance(channel_variances(lab, CHANNELS)).select("split", "channel", "variance")
 
 
+def drop_low_variance(spark: SparkSession, root: str, threshold: float = VARIANCE_THRESHOLD, path: str | None = None) -> DataFrame:
+    """The labelled train readings without their nearly constant channels, in long form.
+
+    Only train rows decide.  The dropped channels and their variances are saved as
+    ``dropped_channels`` below ``path``."""
+    train = checkpoint_clustered(labelled_readings(spark, root).where(F.col("split") == "train"))
+    kept, dropped = channels_to_keep(train, CHANNELS, threshold)
+    saved(dropped, f"{path or scratch_path(spark, 'low_variance')}/dropped_channels")
+    keys = [UNIT, CYCLE, "rul", "classification"]
+    if not kept or train.isEmpty():
+        return spark.createDataFrame([], f"{UNIT} long, {CYCLE} int, rul int, classification int, channel string, value double")
+    return train.select(*keys, F.inline(F.array(*(F.struct(F.lit(c).alias("channel"), F.col(c).alias("value")) for c in kept))))
+
+
+DROP_LOW_VARIANCE_SQL = f"""
+WITH lab AS ({LABELLED}),
+train AS ({long_channels("(SELECT * FROM lab WHERE split = 'train')", 'unit_id, cycle_time, rul, classification')}),
+flat AS (SELECT channel FROM train GROUP BY channel
+         HAVING count({clean('value')}) < 2 OR var_samp({clean('value')}) <= 0.05)
+SELECT * FROM train WHERE channel NOT IN (SELECT channel FROM flat)
+"""
+
+
 def _variance_sql(source: str, group: str, extra: str = "") -> str:
     return f"""
 SELECT {group}, channel, v AS variance{extra} FROM (
