@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 from wearline.plans import curated as C
 from wearline.sources.tables import read_table
-from wearline.sources.versioned import VersionedTable
+from wearline.sources.bucketed import BucketedTable, replace
 
 
 @pytest.mark.parametrize("folder_name", ["sf01", "odd"])
@@ -41,23 +41,30 @@ def test_readings_batches_and_reruns_agree(spark, odd, tmp_path):
 def test_a_merge_leaves_other_units_files_alone(spark, odd, tmp_path):
     readings = read_table(spark, odd, "cycle_readings")
     path = str(tmp_path / "t")
-    before = C.apply_readings(spark, path, readings)
-    unit = before.first()["unit_id"]
-    files = set(before.inputFiles())
-    after = C.apply_readings(spark, path, readings.where(F.col("unit_id") == unit))
-    assert after.exceptAll(before).count() == 0 and after.count() == before.count()
+    stored = C.apply_readings(spark, path, readings)
+    before, files = stored.collect(), set(stored.inputFiles())
+    after = C.apply_readings(spark, path, readings.where(F.col("unit_id") == before[0]["unit_id"]))
+    assert sorted(map(str, after.collect())) == sorted(map(str, before))
     assert files & set(after.inputFiles()) and files - set(after.inputFiles())
 
 
-def test_buckets_may_lose_all_rows(spark, tmp_path):
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
     rows = spark.range(40).select(F.col("id").alias("k"))
-    table = VersionedTable(spark, str(tmp_path / "t"), {"data": ["k"]})
+    path = str(tmp_path / "t")
+    table = BucketedTable(spark, path, ["k"], n_buckets=4)
+    assert table.read() is None
+    replace((table, rows.where("k < 0")))
     assert table.read() is None
-    table.commit({"data": rows})
-    table.read("data", rows.where("k < 5"))
-    table.commit({"data": rows.where("k < 0")})
-    left = {r["k"] for r in VersionedTable(spark, str(tmp_path / "t"), {"data": ["k"]}, n_buckets=3).read().collect()}
-    assert left < set(range(5, 40))
-    table.read("data", rows)
-    table.commit({"data": rows.where("k < 0")})
-    assert table.read().columns == ["k"] and table.read().count() == 0
+    replace((table, rows))
+    again = BucketedTable(spark, path, ["k"], n_buckets=3)
+    near = again.read(rows.where("k = 7"))
+    assert again.n_buckets == 4 and 0 < near.count() < 40
+    replace((again, near.withColumn("k", F.col("k"))))
+    assert sorted(r["k"] for r in table.read().collect()) == list(range(40))
+
+
+def test_unreadable_files_are_not_taken_for_a_new_table(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "x.txt").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet|schema"):
+        BucketedTable(spark, str(tmp_path / "t"), ["k"]).read()

@@ -5,6 +5,7 @@ import glob
 import os
 import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wearline.operators.curation import current_readings
 from wearline.operators.models import load_model
 from wearline.plans import curated as C
 from wearline.plans import logs as L
+from wearline.plans.sql_parts import CURRENT_READINGS, LABELLED, rolling_mean
 from wearline.sources.tables import read_table
 from wearline.streaming import jobs as S
 
@@ -90,10 +92,15 @@ def test_refresh_only_touched_chunks_is_exact(spark):
     rows = [(1, c, float(c % 7)) for c in range(1, 60)] + [(2, c, float(c)) for c in range(1, 9)]
     base = spark.createDataFrame(rows, "unit_id long, cycle_time int, sensor1 double")
     late = spark.createDataFrame([(1, 5, 100.0), (1, 60, 1.0), (2, 9, 3.0)], "unit_id long, cycle_time int, sensor1 double")
-    first = S.refreshed_chunks(base, base, ["sensor1"], chunk_cycles=8)
+
+    def refreshed(current, batch):
+        chunks = current.select("unit_id", S.chunk_of("cycle_time", 8).alias("chunk")).distinct()
+        return S.refreshed_means(current, S.chunks_to_refresh(chunks, batch, chunk_cycles=8), ["sensor1"], chunk_cycles=8)
+
+    first = refreshed(base, base)
     current = base.join(late.select("unit_id", "cycle_time"), ["unit_id", "cycle_time"], "left_anti").unionByName(late)
-    second = S.with_refreshed(first, S.refreshed_chunks(current, late, ["sensor1"], chunk_cycles=8))
-    expected = S.refreshed_chunks(current, current, ["sensor1"], chunk_cycles=8)
+    second = S.with_refreshed(first, refreshed(current, late))
+    expected = refreshed(current, current)
     got = {(r["unit_id"], r["cycle_time"]): r["sensor1_rollingmean_4"] for r in second.collect()}
     want = {(r["unit_id"], r["cycle_time"]): r["sensor1_rollingmean_4"] for r in expected.collect()}
     assert set(got) == set(want)
@@ -111,3 +118,39 @@ def test_a_silent_sensor_leaves_the_last_complete_reading_scored(spark, sf001):
     after = {r["unit_id"]: r["last_cycle"] for r in S.latest_alarm_state(muted, model).collect()}
     current.unpersist()
     assert after == before | {unit: last - 1}
+
+
+def exact_scores(folder):
+    """The fixed alarm model and its scores with numpy, by Newton steps to the optimum."""
+    channels = ["sensor3", "sensor4", "sensor7", "sensor12", "sensor17"]
+    mean4 = ", ".join(f"{rolling_mean('unit_id', c)} AS {c}" for c in channels)
+    con = duck_for(folder)
+    rows = con.sql(f"SELECT unit_id, cycle_time, {mean4} FROM ({CURRENT_READINGS}) ORDER BY unit_id, cycle_time").df()
+    units = rows.groupby("unit_id")[channels]
+    low, high = units.transform("min"), units.transform("max")
+    rows[channels] = (rows[channels] - low) / (high - low).where(high > low)
+    labels = con.sql(f"SELECT unit_id, cycle_time, classification FROM ({LABELLED}) WHERE split = 'train'").df()
+    train = rows.merge(labels, on=["unit_id", "cycle_time"]).dropna(subset=channels)
+    x, y = train[channels].to_numpy(), train["classification"].to_numpy()
+    spread = x.std(axis=0, ddof=1)
+    z = np.c_[np.ones(len(x)), x / spread]
+    penalty = np.diag([0] + [0.1] * 5)
+    w = np.zeros(6)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z @ w))
+        w -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z / len(z) + penalty, z.T @ (p - y) / len(z) + penalty @ w)
+    last = rows.dropna(subset=channels).groupby("unit_id").tail(1)
+    p = 1 / (1 + np.exp(-np.c_[np.ones(len(last)), last[channels] / spread] @ w))
+    found = {u: (c, q) for u, c, q in zip(last["unit_id"], last["cycle_time"], p, strict=True)}
+    return {u: found.get(u, (None, None)) for u in rows["unit_id"].unique()}
+
+
+def test_exact_alarm_scores_in_any_batches(spark, odd, landed_readings, tmp_path):
+    got = _run_in_two_steps(S.stream_alarm_scoring_exact, spark, odd, landed_readings, tmp_path).collect()
+    want = exact_scores(odd)
+    assert {r["unit_id"] for r in got} == set(want) and len(got) == len(want)
+    for r in got:
+        cycle, p = want[r["unit_id"]]
+        assert r["cycle_time"] == cycle
+        assert r["alarm_probability"] == (None if p is None else pytest.approx(p, abs=1e-6))
+        assert r["alarm"] == (None if p is None else int(p > 0.5))

@@ -1,6 +1,6 @@
 """Curated tables kept up to date by merges: current readings and current truth.
 
-``upsert_*`` merge a batch into a persistent versioned table and return
+``upsert_*`` merge a batch into a table that stays and return
 the table's current content; reruns with the same input change nothing.
 """
 
@@ -12,23 +12,25 @@ from wearline.operators.curation import chunk_of, merge_readings, merge_truth
 from wearline.plans.sql_parts import CURRENT_TRUTH
 from wearline.schema import TABLES, UNIT
 from wearline.session import scratch_path
+from wearline.sources.bucketed import BucketedTable, replace
 from wearline.sources.tables import Tables
-from wearline.sources.versioned import VersionedTable
 
 READING_COLUMNS = list(TABLES["cycle_readings"].fieldNames())
 
 
-def readings_table(spark: SparkSession, path: str) -> VersionedTable:
-    key = [UNIT, chunk_of()]
-    return VersionedTable(spark, path, {"data": key, "ledger": key})
+def readings_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The current readings; ``ledger`` beside it knows the deliveries seen."""
+    return BucketedTable(spark, f"{path}/data", [UNIT, chunk_of()])
 
 
 def apply_readings(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge one batch of deliveries into the curated readings at ``path``."""
-    table = readings_table(spark, path)
-    current, ledger = merge_readings(table.read("data", batch), table.read("ledger", batch), batch)
-    table.commit({"data": current.select(*READING_COLUMNS, "n_deliveries"), "ledger": ledger})
-    return table.read("data")
+    data, seen = readings_table(spark, path), BucketedTable(spark, f"{path}/ledger", [UNIT, chunk_of()])
+    current, ledger = merge_readings(data.read(batch), seen.read(batch), batch)
+    current = current.select(*READING_COLUMNS, "n_deliveries")
+    replace((data, current), (seen, ledger))
+    stored = data.read()
+    return current if stored is None else stored
 
 
 def upsert_readings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -46,16 +48,13 @@ WHERE rn_ = 1
 """
 
 
-def truth_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, {"data": [UNIT], "ledger": [UNIT]})
-
-
 def apply_truth(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge one batch of truth reports into the current truth at ``path``."""
-    table = truth_table(spark, path)
-    current, ledger = merge_truth(table.read("data", batch), table.read("ledger", batch), batch)
-    table.commit({"data": current, "ledger": ledger})
-    return table.read("data")
+    data, seen = BucketedTable(spark, f"{path}/data", [UNIT]), BucketedTable(spark, f"{path}/ledger", [UNIT])
+    current, ledger = merge_truth(data.read(batch), seen.read(batch), batch)
+    replace((data, current), (seen, ledger))
+    stored = data.read()
+    return current if stored is None else stored
 
 
 def upsert_rul_truth(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
