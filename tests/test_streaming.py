@@ -19,6 +19,7 @@ from wearline.plans import logs as L
 from wearline.plans.sql_parts import CURRENT_READINGS, LABELLED, rolling_mean
 from wearline.sources.tables import read_table
 from wearline.streaming import jobs as S
+from wearline.streaming.sessions import stream_operating_sessions
 
 
 def _land(df, folder, parts, order):
@@ -154,3 +155,21 @@ def test_exact_alarm_scores_in_any_batches(spark, odd, landed_readings, tmp_path
         assert r["cycle_time"] == cycle
         assert r["alarm_probability"] == (None if p is None else pytest.approx(p, abs=1e-6))
         assert r["alarm"] == (None if p is None else int(p > 0.5))
+
+
+def test_operating_sessions(spark, odd, landed_readings, tmp_path):
+    got = _run_in_two_steps(stream_operating_sessions, spark, odd, landed_readings, tmp_path)
+    con = duck_for(odd)
+    gaps = dict(con.sql("""SELECT unit_id, 1.5 * mean_cycle_hours * 3600 FROM fleet_units u
+                           JOIN fleet_catalog c ON upper(trim(u.fleet_code)) = c.fleet_code""").fetchall())
+    want, last = [], None
+    for unit, at, _ in con.sql("SELECT DISTINCT unit_id, recorded_at, reading_id FROM cycle_readings ORDER BY ALL").fetchall():
+        if unit in gaps:
+            if last and last[0] == unit and (at - last[2]).total_seconds() <= gaps[unit]:
+                last[2:] = [at, last[3] + 1]
+            else:
+                last = [unit, at, at, 1]
+                want.append(last)
+    assert sorted([r[0], r[1].replace(tzinfo=None), r[2].replace(tzinfo=None), r[3]] for r in got.collect()) == [
+        [u, a.replace(tzinfo=None), b.replace(tzinfo=None), n] for u, a, b, n in want
+    ]
