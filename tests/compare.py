@@ -4,6 +4,7 @@ Missing values (NULL, NaN, NA) compare equal to each other; numbers
 compare with a relative tolerance.
 """
 
+import datetime
 import math
 
 import pandas as pd
@@ -18,6 +19,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     return v
 
 
