@@ -3,18 +3,22 @@
 A page is cut into blocks at its block-level tags.  The first pass decides the clear
 ones.  Page furniture goes: menus, headers, footers, sidebars, forms, notices, adverts
 and comments, as their tags, roles and class names say, and blocks that are mostly
-links.  Long blocks with the stop-word density of prose stay.  They also disprove names
-such as ``sidebar`` or ``widget`` on the elements around them, which often wrap the main
-text; its short blocks are then unclear.  Names such as ``comments`` or ``cookies``
-hold against prose, unless the element is also named as content.
+links.  Long blocks of prose stay.  Prose has the stop words of a few common languages, or
+in any language ends like a sentence.
+
+Names can mislead when they stand on what wraps the page.  Prose disproves names such as
+``sidebar`` or ``widget`` on the elements around it; its short blocks are then unclear.
+Forms, and names such as ``comments`` or ``notice``, hold against prose, unless the
+element is also named as content, holds all main headings of the page, or stands
+directly in the body of a page that has no other text.
 
 The second pass settles the short and unclear blocks: each inherits from the nearest
 decided neighbour.  The borders of an article count as decided neighbours, so a page
 of short lines keeps them all.  At equal distance the block stays.  If a page marks
-its article, nothing outside it stays.
+its article, nothing outside it stays, unless there is more prose there than text in the article.
 
-A null page counts as empty, and a page without text gives an empty text.  Markup Markup that
-is never closed ends with its container, and a head with the first thing that cannot
+A null page counts as empty, and a page without text gives an empty text.  Markup that is
+never closed ends with its container, and a head with the first thing that cannot
 stand in it.  Repeated rows are treated alike.
 """
 
@@ -45,8 +49,8 @@ _BLOCK_TAGS = frozenset(
 )
 _UNSEEN_TAGS = frozenset("head script style noscript template iframe object svg canvas math audio video select textarea button".split())
 _HEAD_TAGS = frozenset("base link meta title style script noscript template".split())
-_FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
-_FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+_FURNITURE_TAGS = frozenset("nav aside footer menu dialog".split())
+_FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 #: Names of parts that are text themselves, but not the page's own.
 _FOREIGN_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|consent|cookies?|copyright|disqus|footer|gdpr|modal|newsletter|notice|popup|privacy|promo\w*|related|replies|reply|responses|"
@@ -61,19 +65,32 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 
 #: Blocks of fewer words are never decided by their words alone.
 LONG_BLOCK = 15
+#: The same for scripts that are written without spaces.
+LONG_TEXT = 80
 PROSE_DENSITY = 0.15
 LINK_DENSITY = 0.5
 
 KEEP, DROP, UNCLEAR = 1, -1, 0
+_SENTENCE_END = re.compile(r"[.!?…。！？।؟][\"'”»)\]]*$")
 _WHITE = re.compile(r"\s+")
 
 
 @dataclass
 class Part:
-    """An element with a layout name, which prose in it disproves."""
+    """An element that is page furniture by its name, until ``content`` proves otherwise.
+
+    Prose in it is proof enough, unless it is a form or ``foreign`` text."""
 
     above: Part | None
-    prose: bool = False
+    foreign: bool = False
+    outermost: bool = False
+    content: bool = False
+
+    def dropped(self) -> bool:
+        return not self.content or bool(self.above and self.above.in_foreign())
+
+    def in_foreign(self) -> bool:
+        return (self.foreign and not self.content) or bool(self.above and self.above.in_foreign())
 
 
 @dataclass
@@ -102,6 +119,8 @@ class Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked, self.links = 0, 0
+        #: What the main headings stand in.
+        self.headed: list[Part | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (self.open[-1].tag == "head" and tag not in _HEAD_TAGS):
@@ -123,9 +142,12 @@ class Blocks(HTMLParser):
         if tag not in ("html", "body", "main"):
             foreign = _FOREIGN_NAMES.search(names) is not None
             content = foreign and not _CONTENT_NAMES.isdisjoint(names.split())
-            furniture = furniture or (foreign and not content)
-            if content or _LAYOUT_NAMES.search(names):
+            if tag == "form" or given.get("role") == "form" or (foreign and not content):
+                part = Part(above.part, foreign=True, outermost=above.tag in ("", "html", "body"))
+            elif not article and (content or _LAYOUT_NAMES.search(names)):
                 part = Part(above.part)
+        if tag in ("h1", "main"):
+            self.headed.append(part)
         self.open.append(Element(tag, above.furniture or furniture, above.unseen or hidden or tag in _UNSEEN_TAGS, (above.article or article) and not furniture, part))
         self.links += tag == "a"
 
@@ -161,10 +183,7 @@ class Blocks(HTMLParser):
             raw = "".join(self.parts)
             if text := _WHITE.sub(" ", raw).strip():
                 place = self.open[-1]
-                verdict, part = self._first_verdict(text, self.linked / len(raw), place), place.part
-                self.blocks.append(Block(text, verdict, place.article, part))
-                while verdict == KEEP and part and not part.prose:
-                    part.prose, part = True, part.above
+                self.blocks.append(Block(text, self._first_verdict(text, self.linked / len(raw), place), place.article, place.part))
         self.parts, self.linked = [], 0
 
     @staticmethod
@@ -172,8 +191,11 @@ class Blocks(HTMLParser):
         if place.furniture or (link_density > LINK_DENSITY and not place.article):
             return DROP
         words = text.lower().split()
-        if len(words) < LONG_BLOCK or link_density > LINK_DENSITY:
+        long = len(words) >= LONG_BLOCK or sum(map(str.isalpha, text)) >= LONG_TEXT
+        if not long or link_density > LINK_DENSITY:
             return UNCLEAR
+        if _SENTENCE_END.search(text):
+            return KEEP
         common = sum(word.strip(".,;:!?()\"'") in STOP_WORDS for word in words)
         return KEEP if common >= PROSE_DENSITY * len(words) else UNCLEAR
 
@@ -192,17 +214,35 @@ def settle(verdicts: list[int]) -> list[int]:
     return nearest
 
 
+def judge_parts(blocks: list[Block], headed: list[Part | None]) -> None:
+    """Drops the blocks of all parts that nothing proves to be content."""
+    if headed and all(part and part.in_foreign() for part in headed):
+        for part in headed:
+            while part:
+                part.content, part = part.content or part.foreign, part.above
+    if all(block.verdict == DROP or (block.part and block.part.in_foreign()) for block in blocks):
+        for block in blocks:
+            if block.verdict == KEEP and block.part and block.part.outermost:
+                block.part.content = True
+    for block in blocks:
+        part = block.part
+        while block.verdict == KEEP and part and not part.foreign:
+            part.content, part = True, part.above
+    for block in blocks:
+        if block.part and block.part.dropped():
+            block.verdict = DROP
+
+
 def main_text(page: str) -> str:
     """The kept blocks, parted by an empty line."""
     parser = Blocks()
     parser.feed(page)
     parser.close()
     parser.finish()
+    judge_parts(parser.blocks, parser.headed)
     blocks = parser.blocks
-    for block in blocks:
-        if block.part and not block.part.prose:
-            block.verdict = DROP
-    if any(block.article and block.verdict != DROP for block in blocks):
+    article = sum(len(block.text) for block in blocks if block.article and block.verdict != DROP)
+    if article and article >= sum(len(block.text) for block in blocks if not block.article and block.verdict == KEEP):
         blocks = [block for block in blocks if block.article and block.verdict != DROP]
         # the article's borders are decided neighbours
         verdicts = settle([KEEP, *(block.verdict for block in blocks), KEEP])[1:-1]
