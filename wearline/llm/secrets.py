@@ -7,10 +7,13 @@ Other keys have no form but look random.  Two Markov models of characters, one o
 random strings and one of ordinary identifiers, say how likely each next character is.
 A run of key characters counts as a secret when the first model explains it far better:
 the log-likelihood ratio has to pass a sum and a mean per character.  Both models learn
-from labelled samples: the values that the patterns find, and all other runs.
+from labelled samples.  Random strings are the values that the patterns find, and strings
+drawn from the alphabets that keys are commonly written in.  Identifiers are all other runs,
+and what results from joining the corpus's words by the usual habits: ``snake_case``,
+``camelCase``, ``UPPER_CASE``, paths, dotted names, and numbers between words.
 
 Positions are code points.  A null text counts as empty.  An empty text has no spans.
-Without samples both models are equal and only the patterns find anything.  Rows that
+Without texts to learn from both models are equal and only the patterns find anything.  Rows that
 repeat an id are reported row by row.
 """
 
@@ -39,10 +42,19 @@ _NUMBER = np.zeros(256, np.int64)
 _NUMBER[list(_KEY_CHARACTERS)] = np.arange(1, len(_KEY_CHARACTERS) + 1)
 _STATES = len(_KEY_CHARACTERS) + 1
 
+_UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+#: What keys are written in: hexadecimal digits, letters and digits, and Base64.
+ALPHABETS = (
+    _DIGITS + "abcdef", _DIGITS + "ABCDEF", _DIGITS + _LOWER, _DIGITS + _UPPER, _DIGITS + _UPPER + _LOWER,
+    _DIGITS + _UPPER + _LOWER + "+/", _DIGITS + _UPPER + _LOWER + "-_",
+)
+#: Characters drawn from each alphabet.
+SAMPLE_LENGTH = 100_000
+
 #: The shortest random string, and the evidence asked for in all and per character.
 LEAST_LENGTH = 20
 LEAST_RATIO = 12.0
-LEAST_MEAN_RATIO = 0.4
+LEAST_MEAN_RATIO = 1.0
 
 _COUNTS = pa.schema([("step", pa.int64()), ("secret", pa.int64()), ("ordinary", pa.int64())])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])
@@ -83,6 +95,40 @@ def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield record_batch(_COUNTS, [used, secret[used], (every - secret)[used]])
 
 
+def sample_steps() -> np.ndarray:
+    """How often each step occurs in random strings, one for each alphabet, drawn alike every time."""
+    pick = np.random.default_rng(0)
+    strings = ("".join(pick.choice(list(alphabet), SAMPLE_LENGTH)) for alphabet in ALPHABETS)
+    return sum(np.bincount(_steps(string), minlength=_STATES * _STATES) for string in strings)
+
+
+def identifier_steps(ordinary: np.ndarray) -> np.ndarray:
+    """How often each step would occur if the corpus's words were joined to identifiers.
+
+    ``ordinary`` counts its steps; those from and to state 0 begin and end words."""
+    of = {letter: int(_NUMBER[ord(letter)]) for letter in _UPPER + _LOWER + _DIGITS + "_-./="}
+    lower, upper, digits = ([of[c] for c in letters] for letters in (_LOWER, _UPPER, _DIGITS))
+    starts, ends, inside = ordinary[0, lower], ordinary[lower, 0], ordinary[np.ix_(lower, lower)]
+    n = max(ends.sum(), 1.0)
+    steps = np.zeros_like(ordinary)
+    for sign in (of[c] for c in "_-./"):
+        for letters in (lower, upper):
+            steps[letters, sign] += ends
+            steps[sign, letters] += starts
+        steps[sign, digits] += n / 50
+        steps[digits, sign] += n / 50
+    for sign in (of[c] for c in "_-./="):
+        steps[sign, sign] += n / 5  # ruled lines
+    steps[np.ix_(lower, upper)] += np.outer(ends, starts) / n
+    steps[np.ix_(upper, lower)] += inside * (starts / np.maximum(inside.sum(axis=1), 1))[:, None]
+    steps[np.ix_(upper, upper)] += inside
+    for letters in (lower, upper):
+        steps[np.ix_(letters, digits)] += ends[:, None] / 500
+        steps[np.ix_(digits, letters)] += starts / 500
+    steps[np.ix_(digits, digits)] += n / 100
+    return steps
+
+
 def learn(docs: DataFrame) -> np.ndarray:
     """The log-likelihood ratio of every step between two characters.
 
@@ -93,10 +139,11 @@ def learn(docs: DataFrame) -> np.ndarray:
     counts = np.zeros((2, _STATES, _STATES))
     for step, secret, ordinary in sums:
         counts[:, step // _STATES, step % _STATES] = secret, ordinary
+    if not counts.any():
+        return np.zeros(_STATES * _STATES)
+    counts += sample_steps().reshape(_STATES, _STATES), identifier_steps(counts[1])
     # steps into and out of a run say where it stands, not what it is
     counts[:, 0, :] = counts[:, :, 0] = 0
-    if not counts[0].any():
-        return np.zeros(_STATES * _STATES)
     likely = (counts + 0.5) / (counts + 0.5).sum(axis=2, keepdims=True)
     ratio = np.log(likely[0] / likely[1])
     ratio[0, :] = ratio[:, 0] = 0
