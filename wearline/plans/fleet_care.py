@@ -36,7 +36,9 @@ def maintenance_schedule(spark: SparkSession, root: str, model_name: str = "rul_
     due = F.unix_micros("recorded_at") + F.round(hours * 3.6e9).cast("long")
     rows = latest.select(UNIT, "s.*").join(units, UNIT).withColumn("due", due)
     placed = ordered_positions(rows, ["due", UNIT], ["site_name"])
-    return placed.select("site_name", F.col("position").cast("int"), UNIT, "last_cycle", "predicted_rul", F.to_date(F.timestamp_micros("due")).alias("due_on"))
+    # the UTC date, whatever the session's time zone
+    due_on = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("due") / 86_400_000_000).cast("int"))
+    return placed.select("site_name", F.col("position").cast("int"), UNIT, "last_cycle", "predicted_rul", due_on.alias("due_on"))
 
 
 MAINTENANCE_SCHEDULE_SQL = f"""
