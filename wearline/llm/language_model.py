@@ -40,8 +40,8 @@ from wearline.session import local_path, scratch_path
 BEFORE, AFTER = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 
 _FLUSH_TOKENS = 1 << 21
-_RUNS = pa.schema([("owner", pa.int32()), ("contexts", pa.binary()), ("followers", pa.binary()), ("last", pa.binary()), ("counts", pa.binary()), ("totals", pa.binary()), ("sizes", pa.list_(pa.int64()))])
-_RUNS_SQL = "owner int, contexts binary, followers binary, last binary, counts binary, totals binary, sizes array<long>"
+_RUNS = pa.schema([("owner", pa.int32()), ("vocabulary", pa.binary()), ("contexts", pa.binary()), ("followers", pa.binary()), ("last", pa.binary()), ("counts", pa.binary()), ("totals", pa.binary()), ("sizes", pa.list_(pa.int64()))])
+_RUNS_SQL = "owner int, vocabulary binary, contexts binary, followers binary, last binary, counts binary, totals binary, sizes array<long>"
 _SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
@@ -94,23 +94,33 @@ def run_keys(run: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
     return owner | (mix(mix(context) + run[-1]) >> np.uint64(bits)), context
 
 
+def _number_type(n_words: int) -> np.dtype:
+    return np.min_scalar_type(max(n_words - 1, 0))
+
+
 def _parcels(run: list[np.ndarray], counts: np.ndarray, totals: np.ndarray | None, bits: int, sizes: list[int]) -> list[tuple]:
     """The distinct runs with their summed counts, in one row for each owner.
 
-    A context is named once for all words that follow it.  ``totals`` are left out where
-    they equal the counts.  The first row carries ``sizes``.
+    Each row names its words once and then refers to them by number, and a context is
+    named once for all words that follow it.  ``totals`` are left out where they equal
+    the counts.  The first row carries ``sizes``.
     """
     keys, context = run_keys(run, bits)
     _, where, which = np.unique(keys, return_index=True, return_inverse=True)
     order = np.argsort(context[where], kind="stable")
     where, sums = where[order], [np.bincount(which, weights=x).astype(np.int64)[order] for x in (counts, totals) if x is not None]
     words, context = np.stack(run)[:, where], context[where]
+    vocabulary, numbers = np.unique(words, return_inverse=True)
+    numbers = numbers.reshape(words.shape)
     borders = np.r_[0, _borders(context, bits), len(context)]
     rows = []
     for owner in np.flatnonzero(np.diff(borders)):
         own = slice(borders[owner], borders[owner + 1])
         _, first, followers = np.unique(context[own], return_index=True, return_counts=True)
-        sent = [words[:-1, own][:, first], followers.astype(np.uint32), words[-1, own], *(x[own] for x in sums)]
+        used = np.zeros(len(vocabulary), dtype=bool)
+        used[numbers[:, own]] = True
+        local = (np.cumsum(used) - 1).astype(_number_type(int(used.sum())))[numbers[:, own]]
+        sent = [vocabulary[used], local[:-1][:, first], followers.astype(np.uint32), local[-1], *(x[own] for x in sums)]
         rows.append((int(owner), *(x.tobytes() for x in sent), *([b""] * (totals is None)), [0] * len(sizes) if rows else sizes))
     return rows
 
@@ -124,13 +134,46 @@ def _count_runs(order: int, bits: int):
     return run
 
 
-def _save(folder: str, kind: str, owner: int, keys: np.ndarray, columns: list[np.ndarray]) -> None:
+def _sent_words(sent: pa.Table, length: int) -> list[np.ndarray]:
+    """The words of all runs that an owner received."""
+    runs = []
+    for vocabulary, contexts, followers, last in zip(*(sent[x].to_pylist() for x in ("vocabulary", "contexts", "followers", "last")), strict=True):
+        words = np.frombuffer(vocabulary, np.uint64)
+        kind = _number_type(len(words))
+        times = np.frombuffer(followers, np.uint32)
+        before = np.frombuffer(contexts, kind).reshape(length - 1, len(times))
+        runs.append(words[np.vstack([np.repeat(before, times, axis=1), np.frombuffer(last, kind)])])
+    return list(np.concatenate(runs, axis=1))
+
+
+def _slot_bits(n_keys: int) -> int:
+    """Leading bits that tell sorted keys apart to about eight a slot."""
+    return max(n_keys.bit_length() - 4, 0)
+
+
+def _slots_and_rests(keys: np.ndarray, bits: int, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each key after its owner's: the slot, and the 32 bits that follow."""
+    keys = keys << np.uint64(bits)
+    slots = (keys >> np.uint64(64 - slot_bits)).astype(np.int64) if slot_bits else np.zeros(len(keys), np.int64)
+    return slots, ((keys << np.uint64(slot_bits)) >> np.uint64(32)).astype(np.uint32)
+
+
+def _save(folder: str, kind: str, owner: int, keys: np.ndarray, columns: list[np.ndarray], bits: int) -> None:
     """Files that appear whole or not at all, also when a task is repeated.
 
-    Few values differ, so each distinct row of them is stored once, and its number by key.
+    Sorted keys share their leading bits, so these are stored once a slot, as the place
+    where the slot starts, and by key only the 32 bits after them.  A run that was never
+    seen passes for another with a chance of about two in a billion.  Single words, whose
+    counts are reported, keep whole hashes.  Few values differ, so each distinct row of
+    them is stored once, and its number by key.
     """
     _, where, which = np.unique(chained([x.astype(np.uint64) for x in columns]), return_index=True, return_inverse=True)
-    for name, array in (("keys", keys), ("rows", which.astype(np.min_scalar_type(len(where)))), ("values", np.stack(columns, axis=1)[where])):
+    starts = np.zeros(0, np.int64)
+    if kind != "words":
+        slot_bits = _slot_bits(len(keys))
+        slots, keys = _slots_and_rests(keys, bits, slot_bits)
+        starts = np.searchsorted(slots, np.arange((1 << slot_bits) + 1)).astype(np.min_scalar_type(len(keys)))
+    for name, array in (("starts", starts), ("keys", keys), ("rows", which.astype(np.min_scalar_type(len(where)))), ("values", np.stack(columns, axis=1)[where])):
         path = f"{folder}/{kind}-{owner}-{name}.npy"
         unfinished = f"{path}.{uuid.uuid4().hex}"
         with open(unfinished, "wb") as file:
@@ -150,16 +193,15 @@ def _by_size(counts: np.ndarray) -> list[int]:
 def _store_runs(folder: str, length: int, bits: int):
     def run(sent: pa.Table) -> pa.Table:
         owner = sent["owner"][0].as_py()
-        contexts = np.concatenate([np.frombuffer(x, np.uint64).reshape(length - 1, -1) for x in sent["contexts"].to_pylist()], axis=1)
-        words = [*np.repeat(contexts, _joined(sent["followers"], np.uint32), axis=1), _joined(sent["last"], np.uint64)]
+        words = _sent_words(sent, length)
         counts, totals = _joined(sent["counts"], np.int64), _joined(sent["totals"], np.int64)
         keys, where, which = np.unique(run_keys(words, bits)[0], return_index=True, return_inverse=True)
         counts = np.bincount(which, weights=counts).astype(np.int64)
         totals = np.bincount(which, weights=totals).astype(np.int64) if len(totals) else counts
         words = [x[where] for x in words]
-        _save(folder, f"runs-{length}", owner, keys, [counts])
+        _save(folder, f"runs-{length}", owner, keys, [counts], bits)
         names, context = np.unique(chained(words[:-1]), return_inverse=True)
-        _save(folder, f"contexts-{length}", owner, names, [np.bincount(context, weights=w) for w in (counts, counts == 1, counts == 2, counts > 2)])
+        _save(folder, f"contexts-{length}", owner, names, [np.bincount(context, weights=w) for w in (counts, counts == 1, counts == 2, counts > 2)], bits)
         # only the start of a text stands before the start of a text
         before = np.where(words[1] == BEFORE, counts, 1)
         sizes = [*_summed(sent["sizes"]), *_by_size(counts)]
@@ -175,9 +217,9 @@ def _summed(sizes: pa.ChunkedArray) -> list[int]:
 def _store_words(folder: str):
     def run(sent: pa.Table) -> pa.Table:
         owner = sent["owner"][0].as_py()
-        words, which = np.unique(_joined(sent["last"], np.uint64), return_inverse=True)
+        words, which = np.unique(_sent_words(sent, 1)[0], return_inverse=True)
         before, total = (np.bincount(which, weights=_joined(sent[x], np.int64)) for x in ("counts", "totals"))
-        _save(folder, "words", owner, words, [total, before])
+        _save(folder, "words", owner, words, [total, before], 0)
         facts = {"n_words": len(words), "n_tokens": int(total.sum()), "n_pairs": int(before.sum())}
         return pa.table({k: [v] for k, v in facts.items()} | {"sizes": pa.array([[*_summed(sent["sizes"]), *_by_size(before)]], pa.list_(pa.int64()))})
 
@@ -200,11 +242,28 @@ def discounts(sizes: list[int]) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def _mapped(folder: str, kind: str, owner: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+def _mapped(folder: str, kind: str, owner: int) -> tuple[np.ndarray, ...] | None:
     path = f"{folder}/{kind}-{owner}"
-    if not os.path.exists(f"{path}-keys.npy"):
+    if not os.path.exists(f"{path}-values.npy"):
         return None
-    return np.load(f"{path}-keys.npy", mmap_mode="r"), np.load(f"{path}-rows.npy", mmap_mode="r"), np.load(f"{path}-values.npy")
+    return *(np.load(f"{path}-{name}.npy", mmap_mode="r") for name in ("starts", "keys", "rows")), np.load(f"{path}-values.npy")
+
+
+def _places(starts: np.ndarray, keys: np.ndarray, wanted: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted hash stands among the stored ones, and whether it does."""
+    if len(starts):
+        slots, wanted = _slots_and_rests(wanted, bits, _slot_bits(len(keys)))
+        low, end = starts[slots].astype(np.int64), starts[slots + 1].astype(np.int64)
+        high = end
+        # all wanted hashes halve their slots together
+        while (open_ := low < high).any():
+            middle = (low + high) // 2
+            less = open_ & (keys[np.minimum(middle, len(keys) - 1)] < wanted)
+            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+    else:
+        low, end = np.searchsorted(keys, wanted), len(keys)
+    place = np.minimum(low, len(keys) - 1)
+    return place, (low < end) & (keys[place] == wanted)
 
 
 def _look_up(folder: str, kind: str, hashes: np.ndarray, bits: int, width: int) -> np.ndarray:
@@ -215,9 +274,9 @@ def _look_up(folder: str, kind: str, hashes: np.ndarray, bits: int, width: int)
     for owner in np.flatnonzero(np.diff(borders)):
         if stored := _mapped(folder, kind, int(owner)):
             own = distinct[borders[owner] : borders[owner + 1]]
-            place = np.minimum(np.searchsorted(stored[0], own), len(stored[0]) - 1)
-            hit = stored[0][place] == own
-            values[np.flatnonzero(hit) + borders[owner]] = stored[2][stored[1][place[hit]]]
+            starts, keys, rows, known = stored
+            place, hit = _places(starts, keys, own, bits)
+            values[np.flatnonzero(hit) + borders[owner]] = known[rows[place[hit]]]
     return values[which]
 
 
