@@ -4,15 +4,17 @@ A given rule names a host and the start of a path, and fits that host with all i
 subdomains.  The longest rule that fits decides.
 
 URLs that no rule fits are judged by what the others have in common with them.  Every
-URL has a few tokens: the ends of its host name, its first folders, its extension and
-its first parameter.  Spark's FP-growth finds the token combinations that are frequent
-among the labelled URLs.  Those that lead to one verdict with enough support and
+label, folder and parameter of a URL is a token.  A URL is looked at through one or more
+views: each shows what kind of host and page it is, and one stretch of its labels,
+folders and parameters.  Spark's FP-growth finds the token combinations that are frequent
+in the same view of the labelled URLs.  Those that lead to one verdict with enough support and
 confidence become rules.  An inverted index from token to rules finds the ones whose
 tokens a URL has; the most confident, then the best supported, decides.  If none
 matches, the more frequent label does.
 
-A URL has at most eight tokens, so at most 256 combinations of tokens times
-``1 / min_support`` can be frequent, however large the table is.
+A view has at most eight tokens, so at most 256 combinations of tokens times
+``1 / min_support`` can be frequent for each view that a URL has on average, however
+large the table is.  Tokens of stretches that lie apart are not combined.
 
 A null URL, or one without ``://``, has an empty host and path and no tokens.  Without
 any labels the verdict is to allow.  Repeated URLs count each time in mining and are
@@ -44,6 +46,7 @@ MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.6
 
 _VERDICT = "verdict="
+_COUNTED = r"^(0:|\d+:(site|subfolder|parameter)=)"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -61,37 +64,53 @@ def fitting_rule(rules: Sequence[tuple[str, str, str]], host: Column, path: Colu
     return fits
 
 
-def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """At most eight tokens that say what kind of page a URL leads to."""
+def url_views(url: Column, host: Column, path: Column) -> Column:
+    """Arrays of at most eight tokens that together name every part of a URL.
+
+    View ``k`` shows the label, the two folders and the parameter at place ``k``.
+    """
     names, folders = F.split(host, r"\."), F.split(path, "/")
-    # the last part of a path names the page, unless it is the only one
-    folder = [F.when(F.size(folders) > k + 1, F.get(folders, F.lit(k))) for k in (1, 2)]
-    parts = {
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^#]*)", 1)
+    parameters = F.filter(F.transform(F.split(query, "&"), lambda x: F.substring_index(x, "=", 1)), lambda x: x != "")
+    kind = {
         "top": F.get(names, F.size(names) - 1),
         "domain": F.get(names, F.size(names) - 2),
-        "site": F.get(names, F.size(names) - 3),
         "first": F.when(F.size(names) > 3, F.get(names, F.lit(0))),
-        "folder": folder[0],
-        "subfolder": folder[1],
         "type": F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})$", 1),
-        "parameter": F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^=&#]+)", 1),
     }
-    tokens = F.array(*(F.when(part != "", F.concat(F.lit(f"{name}="), part)) for name, part in parts.items()))
-    return F.array_compact(tokens)
+
+    def view(k: Column) -> Column:
+        # the last part of a path names the page, unless it is the only one
+        parts = kind | {
+            "site": F.get(names, F.size(names) - 3 - k),
+            "folder": F.when(F.size(folders) > k + 2, F.get(folders, k + 1)),
+            "subfolder": F.when(F.size(folders) > k + 3, F.get(folders, k + 2)),
+            "parameter": F.get(parameters, k),
+        }
+        return F.array_compact(F.array(*(F.when(part != "", F.concat(k.cast("string"), F.lit(f":{name}="), part)) for name, part in parts.items())))
+
+    last = F.greatest(F.size(names) - 3, F.size(folders) - 4, F.size(parameters) - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), view)
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[tuple[frozenset[str], str]]:
     """Token combinations and their verdicts, the strongest first.
 
-    ``labelled`` has ``tokens`` and ``verdict``.  The last rule has no tokens and
+    ``labelled`` has ``views`` and ``verdict``.  The last rule has no tokens and
     gives the most frequent verdict.
     """
     shares = labelled.groupBy("verdict").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "verdict").collect()
     if not shares:
         return [(frozenset(), "allow")]
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT))).collect()
+    n_views = labelled.agg(F.sum(F.size("views"))).first()[0]
+    baskets = labelled.select(F.explode("views").alias("tokens"), "verdict")
+    baskets = baskets.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
+    # support is a share of all URLs, not of all views
+    share = sum(row["n"] for row in shares) / n_views
+    model = FPGrowth(minSupport=min_support * share, minConfidence=min_confidence).fit(baskets)
+    found = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(_VERDICT)))
+    # every URL has the first view; a later one counts all URLs only for the tokens that call for it
+    found = found.where(F.exists("antecedent", lambda token: token.rlike(_COUNTED))).collect()
     ranked = sorted(found, key=lambda rule: (-rule["confidence"], -rule["support"], len(rule["antecedent"]), sorted(rule["antecedent"])))
     rules, kept = [], set()
     for rule in ranked:
@@ -141,11 +160,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> Da
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for every row."""
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    parsed = parsed.select("page_id", "host", "path", url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"), fitting_rule(rules, F.col("host"), F.col("path")).alias("fits"))
-    parsed = parsed.select("page_id", "host", "path", "tokens", F.col("fits.rule").alias("rule"), F.col("fits.verdict").alias("given"))
-    mined = mine_rules(parsed.where("given is not null").select("tokens", F.col("given").alias("verdict")))
+    parsed = parsed.select("page_id", "host", "path", url_views(F.col("url"), F.col("host"), F.col("path")).alias("views"), fitting_rule(rules, F.col("host"), F.col("path")).alias("fits"))
+    parsed = parsed.select("page_id", "host", "path", "views", F.col("fits.rule").alias("rule"), F.col("fits.verdict").alias("given"))
+    mined = mine_rules(parsed.where("given is not null").select("views", F.col("given").alias("verdict")))
     key = pages.schema["page_id"].dataType.simpleString()
-    judged = parsed.mapInArrow(by_mined_rules(mined), f"page_id {key}, host string, path string, rule string, given string, mined string")
+    judged = parsed.select("page_id", "host", "path", "rule", "given", F.flatten("views").alias("tokens")).mapInArrow(by_mined_rules(mined), f"page_id {key}, host string, path string, rule string, given string, mined string")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("given", "mined").alias("verdict"))
 
 
