@@ -80,6 +80,17 @@ def label_readings(
     )
 
 
+def judged_lives(readings: DataFrame, units: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each test unit whose remaining life is known, and its whole ``life`` in cycles.
+
+    Needs only the key columns of ``readings``, in any state of delivery, because copies
+    and corrections do not move a unit's last cycle.
+    """
+    last = readings.where(F.col(CYCLE).isNotNull()).groupBy(UNIT).agg(F.max(CYCLE).alias("_last"))
+    known = units.where(F.col("split") == "test").select(UNIT).join(truth.where(F.col("rul").isNotNull()), UNIT)
+    return known.join(last, UNIT).select(UNIT, (F.col("rul") + F.col("_last")).alias("life"))
+
+
 def attach_unit_info(current: DataFrame, info: DataFrame) -> DataFrame:
     """Add per-unit columns of ``info`` (one row per unit) to readings
     clustered by (unit, chunk), through the small per-chunk table, so the

@@ -1,8 +1,8 @@
 """Quality of the stored model outputs against the labelled test readings.
 
-Scores are deduplicated to the latest per (model, unit, cycle), paired with
-the labelled test readings on (unit, cycle), and reduced by grouped
-aggregates.  Regressors are the rows with a predicted remaining life,
+Scores are deduplicated to the latest per (model, unit, cycle), kept where the
+unit has a reading of that cycle and a known remaining life, and reduced by
+grouped aggregates.  Only the key columns of the readings are read.  Regressors are the rows with a predicted remaining life,
 classifiers the rows with an alarm probability.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import fleet_code
 from wearline.operators import metrics as M
-from wearline.plans.feature_chain import labelled_readings
+from wearline.operators.curation import current_truth, registered_units
+from wearline.operators.labels import alarm_zone, judged_lives
 from wearline.plans.sql_parts import LABELLED
 from wearline.schema import CYCLE, UNIT
 from wearline.sources.tables import Tables
@@ -31,13 +32,12 @@ def latest_scores(model_scores: DataFrame) -> DataFrame:
 
 
 def scored_test_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Latest scores paired with labelled test readings that have a known rul."""
-    labels = (
-        labelled_readings(spark, root)
-        .where((F.col("split") == "test") & F.col("rul").isNotNull())
-        .select(UNIT, CYCLE, "rul", "classification")
-    )
-    return latest_scores(Tables(spark, root).model_scores).join(labels, [UNIT, CYCLE])
+    """Latest scores of test readings that have a known rul, with that and the alarm class."""
+    t = Tables(spark, root)
+    lives = judged_lives(t.cycle_readings, registered_units(t.fleet_units), current_truth(t.rul_truth))
+    scores = latest_scores(t.model_scores).join(t.cycle_readings.select(UNIT, CYCLE), [UNIT, CYCLE], "left_semi")
+    labelled = scores.join(lives, UNIT).withColumn("rul", (F.col("life") - F.col(CYCLE)).cast("int"))
+    return labelled.withColumn("classification", alarm_zone("rul")).drop("life")
 
 
 def regressor_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import fleet_code, split_name
-from wearline.operators.curation import current_readings, current_truth
+from wearline.operators.curation import current_readings, current_truth, registered_units
 from wearline.operators.features import to_long
-from wearline.operators.labels import attach_unit_info
+from wearline.operators.labels import attach_unit_info, judged_lives
+from wearline.operators.labels import label_readings as with_labels
 from wearline.operators.ordering import ordered_positions
 from wearline.operators.profile import describe_columns as describe
 from wearline.operators.profile import equal_width_histogram
@@ -470,9 +471,9 @@ def filter_unit_sql(unit: int = ENDURANCE_UNIT) -> str:
 
 def first_units(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n smallest test units that have a labelled row with known remaining life."""
-    lab = labelled_readings(spark, root)
-    candidates = lab.where((F.col("split") == "test") & F.col("rul").isNotNull()).select(UNIT).distinct()
-    top = candidates.orderBy(UNIT).limit(n)
+    t = Tables(spark, root)
+    lives = judged_lives(t.cycle_readings, registered_units(t.fleet_units), current_truth(t.rul_truth))
+    top = lives.select(UNIT).orderBy(UNIT).limit(n)
     return top.select(F.row_number().over(Window.orderBy(UNIT)).cast("int").alias("position"), UNIT)
 
 
@@ -485,13 +486,17 @@ SELECT CAST(row_number() OVER (ORDER BY unit_id) AS INTEGER) AS position, unit_i
 
 
 def filter_unit_cohort(spark: SparkSession, root: str, cohort: list[int] | None = None) -> DataFrame:
-    """Labelled readings of an evaluation cohort (default: ``first_units``)."""
-    lab = labelled_readings(spark, root)
+    """Labelled readings of an evaluation cohort (default: ``first_units``).
+
+    The cohort's readings are picked first, and only these are cleaned and labelled."""
+    t = Tables(spark, root)
     if cohort is None:
         ids = first_units(spark, root).select(UNIT)
     else:
         ids = spark.createDataFrame([(int(u),) for u in set(cohort)], f"{UNIT} long")
-    return lab.join(ids, UNIT, "left_semi").select(UNIT, "split", CYCLE, "rul", "classification")
+    current = current_readings(t.cycle_readings.join(ids, UNIT, "left_semi"))
+    labelled = with_labels(current, registered_units(t.fleet_units), current_truth(t.rul_truth))
+    return labelled.select(UNIT, "split", CYCLE, "rul", "classification")
 
 
 FILTER_UNIT_COHORT_SQL = f"""
@@ -514,8 +519,13 @@ FROM ({CURRENT_READINGS})
 
 
 def head_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    """The first n current readings in unit and cycle order."""
-    return _current(spark, root).select(*READING_COLUMNS).orderBy(UNIT, CYCLE).limit(n)
+    """The first n current readings in unit and cycle order.
+
+    Their keys are found on two columns; only their deliveries are then read whole."""
+    readings = Tables(spark, root).cycle_readings
+    first = readings.where(F.col(CYCLE).isNotNull()).select(UNIT, CYCLE).distinct().orderBy(UNIT, CYCLE).limit(n)
+    deliveries = readings.join(first, [UNIT, CYCLE], "left_semi")
+    return current_readings(deliveries, keep_chunk=False).select(*READING_COLUMNS).orderBy(UNIT, CYCLE)
 
 
 def head_rows_sql(n: int = 20) -> str:
