@@ -1,5 +1,6 @@
 """Duplicate removal against plain, exhaustive versions."""
 
+import hashlib
 import random
 import re
 
@@ -90,8 +91,17 @@ def test_repeated_passages_match_a_scan(spark, texts):
 def test_exact_duplicates_match_a_dictionary(spark, texts, monkeypatch):
     monkeypatch.setattr(exact_dedup, "BUCKET_KEYS", 3)
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
-    found = sorted(tuple(r)[:4] for r in exact_dedup.duplicates(documents(spark, texts)).collect())
-    assert found == [(k + 1, plain.index(x) + 1, plain.count(x), plain.index(x) == k) for k, x in enumerate(plain)]
+    found = sorted(tuple(r) for r in exact_dedup.duplicates(documents(spark, texts)).collect())
+    digests = [hashlib.sha256(x.encode()).hexdigest() for x in plain]
+    assert found == [(k + 1, plain.index(x) + 1, plain.count(x), plain.index(x) == k, digests[k]) for k, x in enumerate(plain)]
+
+
+def test_texts_that_share_a_key_are_compared_by_their_bytes(spark, monkeypatch):
+    # every text falls on one key, and ids are missing or repeated
+    monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda text: F.length(text) * 0 + F.lit(7).cast("long"))
+    rows = [(1, "a"), (2, "b"), (3, "a"), (3, "c"), (None, "b"), (None, "d")]
+    found = exact_dedup.duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "keep_id", "group_size")
+    assert sorted((tuple(r) for r in found.collect()), key=str) == sorted([(1, 1, 2), (2, 2, 2), (3, 1, 2), (3, 3, 1), (None, 2, 2), (None, None, 1)], key=str)
 
 
 def test_contamination_counts_covered_words(spark):

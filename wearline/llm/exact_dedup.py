@@ -8,11 +8,13 @@ replaced by one space.  Everything here is DataFrame functions.
 2. The directory starts with one bucket for all keys.  While a bucket has more
    distinct keys than it may hold, the directory doubles and the bucket splits by
    the next bit.  The directory has a fixed greatest depth and so a fixed size.
-3. The entries are written again by bucket: each owner task gets whole ranges of
-   keys.  Copies of one text are counted before they move, so that a text which
-   makes up a third of the table is one entry for each task.
-4. A chain of entries under one key is resolved by comparing the texts' bytes.
-   Only texts whose key occurs twice are read for it.
+3. Owner tasks get whole buckets, and so whole ranges of keys.  They follow each key's
+   chain of entries and write its length into the bucket's files.  Copies of one text
+   are counted before they move, so that a text which makes up a third of the table is
+   one entry for each task.
+4. Documents look themselves up in the buckets.  Those alone on their chain are done.
+   The others' texts are fetched by id, which spreads the copies of a common text over
+   all tasks, and their bytes are compared; equal texts are counted before they move.
 
 A null text counts as empty, and empty texts are copies of one another.  Of equal
 texts, the smallest id stays.  Rows that repeat an id count as rows, and all stay
@@ -21,13 +23,14 @@ or go together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.tables import read, written
+from wearline.operators.joins import with_facts
 
 #: Distinct keys that a bucket holds before it splits, and bits of the deepest directory.
-BUCKET_KEYS = 1 << 16
+BUCKET_KEYS = 1 << 12
 DEEPEST = 12
 
 
@@ -60,27 +63,30 @@ def directory(texts: DataFrame) -> list[int]:
 
 
 def build_index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries by document, and the index of distinct texts by bucket."""
+    """The entries by document, and the buckets of distinct texts with their chains' lengths."""
     text = normalised()
     entries = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256")), "entries")
-    texts = entries.groupBy("key", "text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-    texts = written(texts, "texts")
+    texts = written(entries.groupBy("key", "text_sha256").agg(F.count("*").alias("n_rows")), "texts")
     slots = directory(texts)
     depth = (len(slots) - 1).bit_length()
     buckets = docs.sparkSession.createDataFrame(list(enumerate(slots)), "slot int, bucket int")
     # at most 2 ** DEEPEST short rows
     placed = texts.withColumn("slot", _prefix(depth)).join(F.broadcast(buckets), "slot").drop("slot")
-    return entries, written(placed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "buckets")
+    chain = F.sum("n_rows").over(Window.partitionBy("bucket", "key"))
+    return entries, written(placed.repartitionByRange("bucket").withColumn("chain", chain), "buckets")
 
 
 def duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` per row."""
     entries, index = build_index(docs)
-    chained = index.groupBy("key").agg(F.sum("n_rows").alias("n")).where("n > 1").select("key")
+    n_docs, name = entries.count(), ["key", "text_sha256"]
+    located = written(with_facts(entries, index, name, "n_rows", n_docs).select("doc_id", *name, "chain"), "located")
+    chained = located.where("chain > 1").select(F.col("doc_id").alias("_id"), F.col("key").alias("_key"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(normalised()).alias("key"), normalised().alias("text"))
-    links = texts.join(chained, "key", "left_semi").groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    links = links.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    found = entries.join(links, ["key", "text_sha256"], "left")
+    texts = texts.join(chained, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left_semi")
+    equal = texts.groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    equal = written(equal.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "equal")
+    found = with_facts(located, equal, name, "group_size", n_docs)
     keep = F.coalesce("keep_id", "doc_id")
     size = F.coalesce("group_size", F.lit(1).cast("long"))
     return found.select("doc_id", keep.alias("keep_id"), size.alias("group_size"), F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
