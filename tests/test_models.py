@@ -32,6 +32,12 @@ def test_cross_validation_with_fewer_units_than_folds(spark):
     assert alone.n_folds == 0 and alone.mean_auc[0] != alone.mean_auc[0]
 
 
+def test_models_are_fitted_from_files_written_once(spark, features):
+    """Not from the plan of the features, which every task of every fit would carry along."""
+    train, test = (TR._rows(features, split, TR.CLS_FEATURES) for split in ("train", "test"))
+    assert train.inputFiles() and {f.split("/split=")[0] for f in train.inputFiles()} == {f.split("/split=")[0] for f in test.inputFiles()}
+
+
 def test_every_test_row_gets_an_alarm_row(spark, features):
     rows = TR.alarm_predictions(features, TR.tune_alarm_model(features, "tree", folds=2).model)
     test = features.wide.where("split = 'test'")
