@@ -70,6 +70,15 @@ def test_a_crowded_bucket_is_compared_in_blocks(spark):
     assert sorted(got) == sorted([len(vectors) - 1, 0, len(vectors)])
 
 
+def test_links_do_not_depend_on_how_many_other_rows_there_are(spark):
+    """With a single bucket for each vector, so that many links are missed: always the same ones."""
+    few = table(spark, clusters(5, [2] * 300, width=8, noise=0.05).tolist(), [1] * 600)
+    others = spark.range(1_000_000, 2_200_000).selectExpr(
+        "id vec_id", "cast(null as array<float>) embedding", "cast(null as int) label", "'i' item", "'n' n", "'c' copies")
+    alone, among = (sorted(tuple(r) for r in near_vectors(rows, probes=1).where("vec_id < 600").collect()) for rows in (few, few.union(others)))
+    assert alone == among
+
+
 def test_no_vectors(spark):
     none = table(spark, [], [])
     assert near_vectors(none).count() == 0

@@ -11,8 +11,9 @@ pairs, except for those so close to the limit that 16 bits a component cannot de
 Those few are computed anew from the full vectors.
 
 With four buckets a vector, 99.6 % of the pairs with a cosine of exactly 0.93 share one, and
-more of the closer ones.  Above 8 million vectors of 64 components, buckets are named by the
-axes of two rotations, so that they stay small, and each vector joins sixteen.
+more of the closer ones.  Whether two vectors meet depends on nothing but these two, so a link
+found in a small table is found in any larger one.  Buckets can also be named by the axes of
+several ``rotations``: they are smaller then, but miss more links.
 
 Vectors that are null, empty, all zero or hold a null or non-finite component are near to
 nothing, and neither are those without a label.  Vectors of different lengths are never
@@ -164,14 +165,11 @@ def _cosine(a: str, b: str) -> Column:
     return dot(a, b) / F.sqrt(dot(a, a)) / F.sqrt(dot(b, b))
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.93, probes: int = 4) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.93, probes: int = 4, rotations: int = 1) -> DataFrame:
     """For every row its ``vec_id``, the number of other vectors that are near to it
     (``n_links``), the smallest id that links lead to (``component_id``) and whether that
     is its own (``kept``)."""
     total = vectors.count()
-    some = vectors.where("label is not null").where(comparable()).select(F.size("embedding").alias("n")).agg(F.min("n")).first()[0] or 1
-    # a bucket takes one in (2 * width) ** rotations of the vectors
-    rotations = 1 + int(np.log(max(total / 65536, 1)) / np.log(2 * max(some, 2)))
     key = [F.xxhash64("label", "embedding").alias("key_a"), F.xxhash64(F.lit(1), "label", "embedding").alias("key_b")]
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), "embedding")
     members = rows.select("vec_id", *(F.when(F.col("label").isNotNull() & comparable(), k).alias(n) for k, n in zip(key, ["key_a", "key_b"], strict=True)))
