@@ -149,6 +149,18 @@ def test_sample_variance_threshold_and_pruning_across_splits(spark):
     assert kept == ["v"]
 
 
+def test_target_correlations_read_their_rows_once(spark, tmp_path):
+    """Ranking them, also twice, starts from the finished numbers."""
+    rows = [("train", i, float(i % 7), None if i % 3 else float(-i), 5.0) for i in range(40)]
+    spark.createDataFrame(rows, "split string, rul int, a double, b double, flat double").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    got = target_correlations(df, "rul", ["a", "b", "flat"])
+    assert got.inputFiles() == []
+    matrix = {r["var_b"]: r["corr"] for r in correlation_matrix(df, ["rul", "a", "b", "flat"]).where("var_a = 'rul'").collect()}
+    assert {r["variable"]: r["corr"] for r in got.collect()} == pytest.approx({v: matrix[v] for v in ("a", "b", "flat")})
+    assert matrix["b"] == pytest.approx(-1.0) and matrix["flat"] is None
+
+
 def test_equal_correlations_keep_both_names(spark):
     df = spark.createDataFrame([("s", float(i), float(i), float(i)) for i in range(5)], "split string, rul double, b double, a double")
     got = target_correlations(df, "rul", ["b", "a"]).orderBy("rank").collect()

@@ -3,8 +3,7 @@
 Variances of all channels of all splits come from one grouped aggregate,
 so the pruning decision costs one pass over the data and returns a
 bounded list of names to the driver.  Correlations are aggregated on the
-executors too: target correlations as one wide aggregate, the full matrix
-from per-partition Gram matrices that are summed as vectors.
+executors too, from per-partition Gram matrices that are summed as vectors.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wearline.functions.columns import pearson, present
+from wearline.functions.columns import present
 from wearline.schema import VARIANCE_THRESHOLD
 
 
@@ -76,17 +75,20 @@ def drop_low_variance(
     return df.drop(*dropped), dropped
 
 
-def target_correlations(df: DataFrame, target: str, variables: list[str], group: str = "split") -> DataFrame:
+def target_correlations(
+    df: DataFrame, target: str, variables: list[str], group: str = "split", shifts: dict | None = None
+) -> DataFrame:
     """``(group, variable, corr, rank)``: Pearson correlation of each variable
     with the target over rows where both are present; ``rank`` orders
-    ascending, ties by name, NULL correlations unranked."""
+    ascending, ties by name, NULL correlations unranked.
+
+    It is the target's row of ``correlation_matrix``, and the rows are read once, however
+    often the result is used."""
     if not variables:
         schema = f"{group} string, variable string, corr double, rank int"
         return df.sparkSession.createDataFrame([], schema)
-    y = present(F.col(target).cast("double"))
-    wide = df.groupBy(group).agg(*[pearson(y, present(F.col(v).cast("double"))).alias(f"c__{v}") for v in variables])
-    entries = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(f"c__{v}").alias("corr")) for v in variables])
-    long = wide.select(group, F.inline(entries))
+    matrix = correlation_matrix(df, [target, *(v for v in variables if v != target)], group, shifts, n_rows=1)
+    long = matrix.where(F.col("var_b").isin(variables)).select(group, F.col("var_b").alias("variable"), "corr")
     ranked = long.where(F.col("corr").isNotNull()).withColumn(
         "rank", F.row_number().over(Window.partitionBy(group).orderBy("corr", "variable")).cast("int")
     )
@@ -107,9 +109,10 @@ def top_correlated(correlations: DataFrame, k: int = 5, group: str = "split") ->
     return both.select(group, "direction", F.col("position").cast("int"), "variable", "corr")
 
 
-def _gram_partials(group: str, variables: list[str], shifts: dict):
+def _gram_partials(group: str, variables: list[str], shifts: dict, n_rows: int):
     """Per partition and group: the Gram matrix of ``[x, x^2, 1{x present}]``
-    with x shifted by its group mean and missing values set to 0."""
+    with x shifted by its group mean and missing values set to 0, with rows for
+    the first ``n_rows`` variables."""
     def run(batches):
         acc: dict = {}
         for pdf in batches:
@@ -118,8 +121,8 @@ def _gram_partials(group: str, variables: list[str], shifts: dict):
                 shift = np.array([shifts.get((g, v)) or 0.0 for v in variables])
                 ind = ~np.isnan(x)
                 xs = np.where(ind, x - shift, 0.0)
-                z = np.hstack([xs, xs * xs, ind.astype("float64")])
-                gram = z.T @ z
+                parts = [xs, xs * xs, ind.astype("float64")]
+                gram = np.hstack([p[:, :n_rows] for p in parts]).T @ np.hstack(parts)
                 acc[g] = acc[g] + gram if g in acc else gram
         for g, gram in acc.items():
             yield pd.DataFrame({group: [g], "gram": [gram.reshape(-1)]})
@@ -128,10 +131,11 @@ def _gram_partials(group: str, variables: list[str], shifts: dict):
 
 
 def correlation_matrix(
-    df: DataFrame, variables: list[str], group: str = "split", shifts: dict | None = None
+    df: DataFrame, variables: list[str], group: str = "split", shifts: dict | None = None, n_rows: int | None = None
 ) -> DataFrame:
     """``(group, var_a, var_b, corr)`` for every ordered pair, diagonal
-    included, each over the rows where both are present.
+    included, each over the rows where both are present.  With ``n_rows``,
+    ``var_a`` is one of that many first variables.
 
     Executors reduce their rows to one Gram matrix per group (size grows
     with the number of variables, not rows); Spark sums them; the driver
@@ -141,13 +145,14 @@ def correlation_matrix(
     """
     spark: SparkSession = df.sparkSession
     k = len(variables)
+    m = n_rows or k
     cols = [F.col(group)] + [present(F.col(v).cast("double")).alias(v) for v in variables]
     data = df.select(*cols)
     if shifts is None:
         means = data.groupBy(group).agg(*[F.avg(v).alias(v) for v in variables]).collect()
         shifts = {(r[group], v): r[v] for r in means for v in variables}
     schema = T.StructType([df.schema[group], T.StructField("gram", T.ArrayType(T.DoubleType()))])
-    partials = data.mapInPandas(_gram_partials(group, variables, shifts), schema)
+    partials = data.mapInPandas(_gram_partials(group, variables, shifts, m), schema)
     totals = (
         partials.withColumn("gram", array_to_vector("gram"))
         .groupBy(group)
@@ -157,23 +162,21 @@ def correlation_matrix(
     )
     rows = []
     for r in totals:
-        g = np.array(r["gram"]).reshape(3 * k, 3 * k)
-        x, x2, ind = slice(0, k), slice(k, 2 * k), slice(2 * k, 3 * k)
-        n = g[ind, ind]
-        sa = g[x, ind]
-        saa = g[x2, ind]
-        sab = g[x, x]
+        # by what stands for the row's variable, then for the column's
+        g = np.array(r["gram"]).reshape(3, m, 3, k)
+        n = g[2, :, 2]
+        sa, sb = g[0, :, 2], g[2, :, 0]
+        saa, sbb = g[1, :, 2], g[2, :, 1]
         with np.errstate(divide="ignore", invalid="ignore"):
-            cov = sab - sa * sa.T / n
-            va = saa - sa * sa / n
-            vb = va.T
-            corr = cov / np.sqrt(va * vb)
+            va, vb = saa - sa * sa / n, sbb - sb * sb / n
+            corr = (g[0, :, 0] - sa * sb / n) / np.sqrt(va * vb)
         # A constant variable leaves only rounding noise, which grows with the
         # squares that cancel out and with the size of the values themselves.
         scale = np.array([abs(shifts.get((r[group], v)) or 0.0) for v in variables])
-        flat_a = va <= 1e-12 * saa + (1e-10 * scale[:, None]) ** 2 * n
-        ok = (n >= 2) & ~flat_a & ~flat_a.T & np.isfinite(corr)
-        for i, a in enumerate(variables):
+        flat_a = va <= 1e-12 * saa + (1e-10 * scale[:m, None]) ** 2 * n
+        flat_b = vb <= 1e-12 * sbb + (1e-10 * scale) ** 2 * n
+        ok = (n >= 2) & ~flat_a & ~flat_b & np.isfinite(corr)
+        for i, a in enumerate(variables[:m]):
             for j, b in enumerate(variables):
                 value = float(np.clip(corr[i, j], -1.0, 1.0)) if ok[i, j] else None
                 rows.append((r[group], a, b, value))

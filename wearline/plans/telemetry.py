@@ -414,7 +414,7 @@ def _level_shifts(features) -> dict:
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Per split, each feature's correlation with remaining life, ranked ascending."""
     features, variables = _correlation_inputs(spark, root)
-    return target_corr(features.wide, "rul", variables[1:])
+    return target_corr(features.wide, "rul", variables[1:], shifts=_level_shifts(features))
 
 
 def top_correlated_features(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
