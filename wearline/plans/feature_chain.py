@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import cast_columns
-from wearline.operators.curation import CHUNK, current_readings, current_truth, registered_units
+from wearline.operators.curation import CHUNK, chunk_of, current_readings, current_truth, registered_units
 from wearline.operators.features import smooth_and_scale, to_long, wide_feature_columns
-from wearline.operators.labels import label_readings
+from wearline.operators.labels import label_readings, unit_chunks
 from wearline.operators.selection import channels_to_keep
 from wearline.schema import CHANNELS, CYCLE, ROLLING_WIDTH, UNIT, VARIANCE_THRESHOLD, norm_col
 from wearline.session import checkpoint_clustered
@@ -32,7 +32,9 @@ def labelled_readings(spark: SparkSession, root: str, keep_chunk: bool = False)
     ``classification``."""
     t = Tables(spark, root)
     current = current_readings(t.cycle_readings)
-    labelled = label_readings(current, registered_units(t.fleet_units), current_truth(t.rul_truth))
+    # copies and corrections move no cycle, so the chunks come from the keys as delivered
+    delivered = t.cycle_readings.where(F.col(CYCLE).isNotNull()).select(UNIT, CYCLE, chunk_of().alias(CHUNK))
+    labelled = label_readings(current, registered_units(t.fleet_units), current_truth(t.rul_truth), chunks=unit_chunks(delivered))
     cols = LABEL_KEYS + CHANNELS + ([CHUNK] if keep_chunk else [])
     return labelled.select(*cols)
 
