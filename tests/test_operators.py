@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wearline.operators import metrics as M
-from wearline.operators.curation import clustered_by_chunk, current_readings, current_truth
+from wearline.operators.curation import MANY_COPIES, clustered_by_chunk, collapse_copies, current_readings, current_truth
 from wearline.operators.features import minmax_per_unit, rolling_means, smooth_and_scale
 from wearline.operators.labels import alarm_zone, label_readings
 from wearline.operators.ordering import exact_median, ordered_positions
@@ -338,3 +338,12 @@ def test_a_constant_unit_has_no_scaled_values(spark, value):
     assert len(got) == len(rows)
     assert {r["x_rollingmean_4"] for r in got} == {value}
     assert {r["x_rollingmean_4_norm"] for r in got} == {None}
+
+
+def test_only_records_with_very_many_copies_are_collapsed(spark):
+    """All others stay where they are, so that picking current readings shuffles the readings once."""
+    rows = [(1, 10, 5)] * (MANY_COPIES + 1) + [(2, 10, 6)] * 2 + [(3, 11, 5)]
+    readings = spark.createDataFrame(rows, "reading_id long, unit_id long, cycle_time int")
+    got = collapse_copies(readings)
+    assert got.columns == readings.columns
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 10, 5), (2, 10, 6), (2, 10, 6), (3, 11, 5)]
