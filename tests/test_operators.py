@@ -15,6 +15,7 @@ from wearline.operators.labels import alarm_zone, label_readings
 from wearline.operators.ordering import exact_median, ordered_positions
 from wearline.operators.profile import equal_width_histogram, missing_counts
 from wearline.operators.selection import channels_to_keep, correlation_matrix, target_correlations
+from wearline.plans.as_scored import means_known_at
 from wearline.sources.log_files import classify_lines, sensor_rows
 
 
@@ -347,3 +348,12 @@ def test_only_records_with_very_many_copies_are_collapsed(spark):
     got = collapse_copies(readings)
     assert got.columns == readings.columns
     assert sorted(tuple(r) for r in got.collect()) == [(1, 10, 5), (2, 10, 6), (2, 10, 6), (3, 11, 5)]
+
+
+def test_a_value_missing_in_the_latest_delivery_is_not_taken_from_an_earlier_one(spark):
+    time = [dt.datetime(2025, 1, day) for day in (1, 2, 3)]
+    rows = [(1, 7, 5, time[0], 1.0, 2.0), (2, 7, 5, time[1], None, 4.0)]
+    deliveries = spark.createDataFrame(rows, "reading_id long, unit_id long, cycle_time int, received_at timestamp, x double, y double")
+    moments = spark.createDataFrame([(1, 7, 5, time[0]), (2, 7, 5, time[2])], "key long, unit_id long, cycle_time int, at timestamp")
+    got = means_known_at(deliveries, moments, ["x", "y"]).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1.0, 2.0), (2, None, 4.0)]

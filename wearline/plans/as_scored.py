@@ -37,7 +37,8 @@ def means_known_at(deliveries: DataFrame, moments: DataFrame, channels: list[str
         blocks = deliveries.withColumn("_block", F.floor(F.col("_cycle") / length))
         known = asked.join(blocks, [UNIT, "_block"]).where((F.col("_cycle") <= F.col(CYCLE)) & (F.col("received_at") <= F.col("at")))
         version = F.struct("received_at", "reading_id")
-        cycles = known.groupBy("key", CYCLE, "_first", "_cycle").agg(*(F.max_by(c, version).alias(c) for c in channels))
+        latest = F.max_by(F.struct(*channels), version).alias("_latest")  # one version for all channels
+        cycles = known.groupBy("key", CYCLE, "_first", "_cycle").agg(latest).select("key", CYCLE, "_first", "_cycle", "_latest.*")
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("_cycle").desc()))
         frames = cycles.withColumn("_place", place).where(F.col("_place") <= width).groupBy("key", CYCLE, "_first").agg(
             F.count("*").alias("_n"), F.max("_cycle").alias("_latest"),
