@@ -1,6 +1,6 @@
 """From delivered telemetry to labelled and feature rows.
 
-The chain: current readings (record copies collapsed map-side, then one
+The chain: current readings (records with very many copies collapsed, then one
 shuffle of the readings by unit and chunk) -> labels
 (joined on the same key) -> a checkpoint of the labelled rows, which cuts
 lineage and lets the flat-channel decision and the features read them
