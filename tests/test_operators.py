@@ -341,6 +341,21 @@ def test_a_constant_unit_has_no_scaled_values(spark, value):
     assert {r["x_rollingmean_4_norm"] for r in got} == {None}
 
 
+def test_smoothing_sends_flat_columns_to_python(spark):
+    """Array columns would make the time of a batch grow with the square of its rows."""
+    plan = smooth_and_scale(_rolling_frame(spark, [1.0, 2.0, 4.0]), ["x"])
+    sent = plan._jdf.queryExecution().analyzed().children().head().schema().json()
+    assert "array" not in sent and "struct" not in sent.removeprefix('{"type":"struct"')
+
+
+def test_missing_and_infinite_values_across_chunks(spark):
+    """What a chunk borrows from earlier ones keeps missing and infinite values apart."""
+    rows = [(1, 0, 1, None), (1, 0, 2, float("inf")), (1, 0, 3, float("nan")), (1, 1, 4, 2.0), (1, 1, 5, 4.0), (1, 1, 6, 6.0)]
+    df = spark.createDataFrame(rows, "unit_id long, chunk int, cycle_time int, x double")
+    got = [r["x_rollingmean_4"] for r in smooth_and_scale(df, ["x"]).orderBy("cycle_time").collect()]
+    assert got == [None, math.inf, math.inf, math.inf, math.inf, 4.0]
+
+
 def test_only_records_with_very_many_copies_are_collapsed(spark):
     """All others stay where they are, so that picking current readings shuffles the readings once."""
     rows = [(1, 10, 5)] * (MANY_COPIES + 1) + [(2, 10, 6)] * 2 + [(3, 11, 5)]
