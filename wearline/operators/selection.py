@@ -9,7 +9,8 @@ executors too, from per-partition Gram matrices that are summed as vectors.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -115,17 +116,21 @@ def _gram_partials(group: str, variables: list[str], shifts: dict, n_rows: int):
     the first ``n_rows`` variables."""
     def run(batches):
         acc: dict = {}
-        for pdf in batches:
-            for g, part in pdf.groupby(group, sort=False, dropna=False):
-                x = part[variables].to_numpy(dtype="float64", na_value=np.nan)
+        for batch in batches:
+            groups = batch.column(group)
+            kind = groups.type
+            values = np.stack([batch.column(v).to_numpy(zero_copy_only=False) for v in variables])
+            for g in groups.unique().to_pylist():
+                own = groups.is_null() if g is None else pc.equal(groups, g).fill_null(False)
+                x = values[:, own.to_numpy(zero_copy_only=False)]
                 shift = np.array([shifts.get((g, v)) or 0.0 for v in variables])
                 ind = ~np.isnan(x)
-                xs = np.where(ind, x - shift, 0.0)
+                xs = np.where(ind, x - shift[:, None], 0.0)
                 parts = [xs, xs * xs, ind.astype("float64")]
-                gram = np.hstack([p[:, :n_rows] for p in parts]).T @ np.hstack(parts)
+                gram = np.vstack([p[:n_rows] for p in parts]) @ np.vstack(parts).T
                 acc[g] = acc[g] + gram if g in acc else gram
         for g, gram in acc.items():
-            yield pd.DataFrame({group: [g], "gram": [gram.reshape(-1)]})
+            yield pa.RecordBatch.from_pydict({group: pa.array([g], kind), "gram": [gram.reshape(-1)]})
 
     return run
 
@@ -152,7 +157,7 @@ def correlation_matrix(
         means = data.groupBy(group).agg(*[F.avg(v).alias(v) for v in variables]).collect()
         shifts = {(r[group], v): r[v] for r in means for v in variables}
     schema = T.StructType([df.schema[group], T.StructField("gram", T.ArrayType(T.DoubleType()))])
-    partials = data.mapInPandas(_gram_partials(group, variables, shifts, m), schema)
+    partials = data.mapInArrow(_gram_partials(group, variables, shifts, m), schema)
     totals = (
         partials.withColumn("gram", array_to_vector("gram"))
         .groupBy(group)
