@@ -348,6 +348,11 @@ def test_smoothing_sends_flat_columns_to_python(spark):
     assert "array" not in sent and "struct" not in sent.removeprefix('{"type":"struct"')
 
 
+def test_a_mean_of_zeros_has_the_sign_of_its_own_reading(spark):
+    means = rolling_means(_rolling_frame(spark, [0.0, -0.0] * 20), ["x"]).orderBy("cycle_time").collect()
+    assert [math.copysign(1, r["x_rollingmean_4"]) for r in means] == [1, -1] * 20
+
+
 def test_missing_and_infinite_values_across_chunks(spark):
     """What a chunk borrows from earlier ones keeps missing and infinite values apart."""
     rows = [(1, 0, 1, None), (1, 0, 2, float("inf")), (1, 0, 3, float("nan")), (1, 1, 4, 2.0), (1, 1, 5, 4.0), (1, 1, 6, 6.0)]

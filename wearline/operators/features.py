@@ -142,7 +142,9 @@ def frame_means(x: np.ndarray, place: np.ndarray, edges: list[tuple[int, dict]],
     count = sum((~np.isnan(frame)).astype(np.int8) for frame in frames)
     least, most, total = frames[0], frames[0], 0.0
     for frame in frames:
-        least, most, total = np.fmin(least, frame), np.fmax(most, frame), total + np.where(np.isnan(frame), 0.0, frame)
+        # of equal values the first stays, as 0.0 and -0.0 are equal
+        least = np.where((frame < least) | np.isnan(least), frame, least)
+        most, total = np.fmax(most, frame), total + np.where(np.isnan(frame), 0.0, frame)
     with np.errstate(invalid="ignore", divide="ignore"):
         return np.where(least == most, least, total / count), count == 0
 
