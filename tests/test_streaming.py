@@ -17,6 +17,7 @@ from wearline.operators.models import load_model
 from wearline.plans import curated as C
 from wearline.plans import logs as L
 from wearline.plans.sql_parts import CURRENT_READINGS, LABELLED, rolling_mean
+from wearline.session import checkpoint_root
 from wearline.sources.tables import read_table
 from wearline.streaming import jobs as S
 from wearline.streaming.sessions import stream_operating_sessions
@@ -68,6 +69,15 @@ def test_stream_rolling_features(spark, odd, landed_readings, tmp_path):
     assert_same_rows(got, duck_for(odd).sql(S.rolling_features_sql()))
 
 
+def test_first_readings_are_written_once(spark, odd, tmp_path):
+    """Straight to the table of rolling means, which holds the current readings too."""
+    before = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/wearline/merge/*"))
+    S.stream_rolling_features(spark, odd, table=str(tmp_path / "t"), checkpoint=str(tmp_path / "p"))
+    staged = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/wearline/merge/*")) - before
+    assert sorted(os.listdir(tmp_path / "t")) == ["chunks", "features"]
+    assert len(staged) == 1 and "sensor1" not in spark.read.parquet(*staged).columns
+
+
 def test_stream_ingest_equals_batch(spark, odd, tmp_path):
     src = str(tmp_path / "lines_src")
     lines = read_table(spark, odd, "log_lines")
