@@ -44,6 +44,12 @@ def test_tree_sweep_has_every_grid_point(spark, sf001):
         _check_fleet_rows([r for r in rows if (r["max_depth"], r["max_bins"]) == point])
 
 
+@pytest.mark.parametrize("job", [TR.sweep_tree_rul, TR.compare_rul_models])
+def test_reports_do_not_score_the_test_rows_again(spark, sf001, job):
+    """Medians and means are made from the stored metrics of the units."""
+    assert {f.split("/")[-3] for f in job(spark, sf001).inputFiles()} == {"unit_metrics"}
+
+
 def test_regressors_are_compared_on_the_same_units(spark, sf001):
     rows = TR.compare_rul_models(spark, sf001).collect()
     parts = {m: [r for r in rows if r["model"] == m] for m in ("linear", "tree")}
