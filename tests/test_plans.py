@@ -54,3 +54,15 @@ def test_log_features_do_not_reshuffle_lines(spark, sf001):
     plan = _plan(wide)
     assert _raw_shuffles(plan) == []
     assert not any(p in plan for p in PYTHON_NODES)
+
+
+def test_only_the_named_channels_are_kept_for_features(spark, sf001):
+    every, some = feature_rows(spark, sf001), feature_rows(spark, sf001, channels=["sensor3", "sensor1"])
+    assert [c for c in some.labelled.columns if c.startswith("sensor")] == ["sensor3", "sensor1"]
+    assert some.kept == [c for c in ["sensor3", "sensor1"] if c in every.kept]
+    assert some.table().exceptAll(every.table().select(some.table().columns)).isEmpty()
+
+
+def test_features_without_a_channel_that_varies(spark, sf001):
+    features = feature_rows(spark, sf001, threshold=1e9, channels=["sensor3"])
+    assert features.kept == [] and features.table().count() == features.labelled.count() > 0

@@ -207,6 +207,8 @@ def smooth_and_scale(
     df: DataFrame, channels: list[str], width: int = ROLLING_WIDTH, keys: list[str] | None = None
 ) -> DataFrame:
     """Rolling means of the channels, and their per-unit min-max scaling, in one pass."""
+    if not channels:
+        return df
     keys = list(keys or [UNIT])
     spanning = spanning_chunks(df, keys)
     # only units that span chunks are smoothed a second time, for their bounds

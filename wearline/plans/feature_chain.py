@@ -76,13 +76,16 @@ def feature_rows(
     root: str,
     threshold: float = VARIANCE_THRESHOLD,
     width: int = ROLLING_WIDTH,
+    channels: list[str] = CHANNELS,
 ) -> FeatureRows:
     """Labelled readings, flat channels pruned across both splits, rolling
-    means and per-unit scaling of the rest."""
-    labelled = checkpoint_clustered(labelled_readings(spark, root, keep_chunk=True))
-    kept, dropped = channels_to_keep(labelled, CHANNELS, threshold)
-    base = labelled.select(*LABEL_KEYS, CHUNK, *CHANNELS)
-    wide = smooth_and_scale(base, kept, width)
+    means and per-unit scaling of the rest.
+
+    A job that uses only some ``channels`` names them.  Each channel is judged by itself, so
+    the others need not be shuffled and kept for it."""
+    labelled = checkpoint_clustered(labelled_readings(spark, root, keep_chunk=True).select(*LABEL_KEYS, CHUNK, *channels))
+    kept, dropped = channels_to_keep(labelled, channels, threshold)
+    wide = smooth_and_scale(labelled, kept, width)
     return FeatureRows(wide=wide, kept=kept, dropped=dropped, width=width, labelled=labelled)
 
 

@@ -92,7 +92,7 @@ def fit_linear_rul(spark: SparkSession, root: str, models: str | None = None, fe
     sensor12 and sensor7.  The fitted pipeline is kept in the folder ``models``
     for ``predict_rul``.  ``features`` from a saved table (``read_features``) take
     the place of the readings under ``root``."""
-    features = features or feature_rows(spark, root)
+    features = features or feature_rows(spark, root, channels=REGRESSION_CHANNELS)
     model, train = fit_linear_model(features)
     schema = "term string, coefficient double, n_rows long"
     if train is None:
@@ -113,7 +113,7 @@ def _test_fit(scored: DataFrame) -> dict:
 
 def sweep_linear_rul(spark: SparkSession, root: str, grid: list[dict] | None = None) -> DataFrame:
     """Coefficients and held-out error of the linear model at each penalty point."""
-    features = feature_rows(spark, root)
+    features = feature_rows(spark, root, channels=REGRESSION_CHANNELS)
     schema = "reg_param double, elastic_net_param double, intercept double, w_sensor12 double, w_sensor7 double, rmse double, r2 double"
     if not _has(features, REG_FEATURES):
         return spark.createDataFrame([], schema)
@@ -139,7 +139,7 @@ def predict_rul(spark: SparkSession, root: str, models: str | None = None) -> Da
     The model is the latest in the folder ``models``, or fitted anew without one.  No row is complete when a feature was pruned.  A model that the train rows do
     not determine predicts NULL.
     """
-    features = feature_rows(spark, root)
+    features = feature_rows(spark, root, channels=REGRESSION_CHANNELS)
     if not _has(features, REG_FEATURES):
         return spark.createDataFrame([], f"{UNIT} long, {CYCLE} int, rul int, prediction double")
     model = ML.load_model(spark, models) if models else fit_linear_model(features)[0]
@@ -192,7 +192,7 @@ def _test_report(test: DataFrame, models: list[tuple[dict, PipelineModel]]) -> D
 def fit_tree_rul(spark: SparkSession, root: str, max_depth: int = 5, max_bins: int = 32) -> DataFrame:
     """A regression tree of remaining life on the scaled, smoothed sensor12
     and sensor7: its shape, feature importances and held-out error."""
-    features = feature_rows(spark, root)
+    features = feature_rows(spark, root, channels=REGRESSION_CHANNELS)
     schema = ("max_depth int, max_bins int, depth int, num_nodes int, importance_sensor12 double, "
               "importance_sensor7 double, n_train_rows long, test_rmse double, test_r2 double")
     if not _has(features, REG_FEATURES):
@@ -209,7 +209,7 @@ def fit_tree_rul(spark: SparkSession, root: str, max_depth: int = 5, max_bins: i
 def sweep_tree_rul(spark: SparkSession, root: str, grid: list[dict] | None = None) -> DataFrame:
     """Per-unit, median and mean test metrics of regression trees at every
     (max depth, max bins) point, choosing no winner."""
-    features = feature_rows(spark, root)
+    features = feature_rows(spark, root, channels=REGRESSION_CHANNELS)
     if not _has(features, REG_FEATURES):
         schema = "max_depth int, max_bins int, scope string, unit_id long, n_rows long, mse double, rmse double, mae double, r2 double"
         return spark.createDataFrame([], schema)
@@ -226,7 +226,7 @@ def compare_rul_models(spark: SparkSession, root: str, stage: str = "norm") -> D
     """Linear and tree regressors trained on train units: per-unit, median
     and mean test metrics side by side.  ``stage="mean"`` uses the unscaled
     rolling means instead of the per-unit scaled ones."""
-    features = feature_rows(spark, root)
+    features = feature_rows(spark, root, channels=REGRESSION_CHANNELS)
     columns = feature_set(REGRESSION_CHANNELS, stage)
     if not _has(features, columns):
         schema = "model string, scope string, unit_id long, n_rows long, mse double, rmse double, mae double, r2 double"
